@@ -57,14 +57,27 @@ def csv_typed_scan(spark: SparkSession, path: str | Sequence[str], schema: Struc
 
 def csv_inferred_scan(spark: SparkSession, path: str | Sequence[str], infer: bool = True,
                       timestamp_format: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
-    """Read header CSV with inferred types, or everything as text."""
+    """Read header CSV with inferred types, or everything as text.
+
+    Times are wall-clock values: columns inferred as timestamps are read as
+    ``timestamp_ntz``, parsed without any time zone.
+    """
+    from pyspark.sql.types import StructField, TimestampNTZType, TimestampType
+
     paths = [path] if isinstance(path, str) else list(path)
     reader = spark.read.option("header", "true").option("inferSchema", str(infer).lower())
-    if infer:
-        reader = (reader.option("timestampNTZFormat", timestamp_format)
-                  .option("preferDate", "false")
-                  .option("timestampFormat", timestamp_format))
-    return reader.csv(paths)
+    if not infer:
+        return reader.csv(paths)
+    reader = (reader.option("timestampNTZFormat", timestamp_format)
+              .option("timestampFormat", timestamp_format).option("preferDate", "false"))
+    inferred = reader.csv(paths).schema
+    if not any(isinstance(f.dataType, TimestampType) for f in inferred.fields):
+        return reader.csv(paths)
+    wall_clock = StructType([StructField(f.name, TimestampNTZType(), f.nullable)
+                             if isinstance(f.dataType, TimestampType) else f
+                             for f in inferred.fields])
+    return (spark.read.schema(wall_clock).option("header", "true")
+            .option("timestampNTZFormat", timestamp_format).csv(paths))
 
 
 def json_scan(spark: SparkSession, path: str | Sequence[str], multiline: bool = True) -> DataFrame:
@@ -150,3 +163,76 @@ def month_range_scan(spark: SparkSession, path_template: str, services: Sequence
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
     return out
+
+
+def month_range_rows(df: DataFrame, file_col: str, service: str, start, end,
+                     ext: str = "parquet") -> DataFrame:
+    """Rows of the monthly files of one service in a month range.
+
+    For a table that keeps each row's source file name: the filter on the
+    file name reaches the reader, and months without a file simply match no
+    rows.
+    """
+    names = [monthly_file_name(service, y, m, ext) for y, m in months_between(start, end)]
+    return df.filter(F.col(file_col).isin(names))
+
+
+def external_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
+                   schema: StructType | None = None, **options: str) -> DataFrame:
+    """Register files in place as a catalog table (no copy) and return it.
+
+    For CSV pass ``header='true'``; a declared schema binds by position.
+    """
+    spark.catalog.createTable(name, path=path, source=fmt, schema=schema, **options)
+    return spark.table(name)
+
+
+def union_inferred(dfs: Sequence[DataFrame]) -> DataFrame:
+    """Union scans with inferred types by column name, agreeing on one type
+    per column.
+
+    Numeric types widen (int, bigint, double).  A column read as text in one
+    scan but numeric or timestamp in others (typically because it was empty
+    there) is converted to the other type.
+    """
+    from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType,
+                                   TimestampNTZType, TimestampType)
+
+    rank = {IntegerType(): 1, LongType(): 2, DoubleType(): 3}
+    chosen: dict[str, object] = {}
+    order: list[str] = []
+    for df in dfs:
+        for f in df.schema.fields:
+            if f.name not in chosen:
+                chosen[f.name] = f.dataType
+                order.append(f.name)
+                continue
+            cur = chosen[f.name]
+            new = f.dataType
+            if cur == new:
+                continue
+            if isinstance(cur, StringType):
+                chosen[f.name] = new
+            elif isinstance(new, StringType):
+                pass
+            elif cur in rank and new in rank:
+                chosen[f.name] = cur if rank[cur] >= rank[new] else new
+            elif {type(cur), type(new)} == {TimestampType, TimestampNTZType}:
+                chosen[f.name] = TimestampNTZType()
+            else:
+                chosen[f.name] = StringType()
+    aligned = []
+    for df in dfs:
+        cols = []
+        for name in order:
+            dtype = chosen[name]
+            if name in df.columns:
+                cols.append(F.col(name).try_cast(dtype).alias(name)
+                            if df.schema[name].dataType != dtype else F.col(name))
+            else:
+                cols.append(F.lit(None).cast(dtype).alias(name))
+        aligned.append(df.select(*cols))
+    out = aligned[0]
+    for a in aligned[1:]:
+        out = out.unionByName(a)
+    return out
