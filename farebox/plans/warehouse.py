@@ -455,3 +455,41 @@ def _fact_with_surcharge(spark: SparkSession, sf_dir: str) -> DataFrame:
     clean = clean_trips(union_trips(green, yellow))
     fact = build_fact(clean, _zones(spark, sf_dir), extra=carry)
     return fact.withColumn("congestion_surcharge", to_money("congestion_surcharge"))
+
+
+# --------------------------------------------------------------------------
+# Source freshness
+# --------------------------------------------------------------------------
+
+def freshness(df: DataFrame, source: str, ts: str, now, warn_hours: float = 24.0,
+              error_hours: float = 48.0) -> DataFrame:
+    """Age of the newest ``ts`` at ``now`` with a pass, warn or error status.
+
+    An empty table has no newest row and is an error.
+    """
+    from farebox.functions.time import epoch_micros
+
+    now_col = F.lit(str(now)).cast("timestamp_ntz")
+    newest = df.agg(F.max(ts).alias("max_pickup"))
+    age = (epoch_micros(now_col) - epoch_micros("max_pickup")) / F.lit(3_600_000_000.0)
+    return newest.select(
+        F.lit(source).alias("source"), "max_pickup", age.alias("age_hours")
+    ).withColumn("status", F.when(F.col("age_hours").isNull() | (F.col("age_hours") > error_hours),
+                                  F.lit("error"))
+                            .when(F.col("age_hours") > warn_hours, F.lit("warn"))
+                            .otherwise(F.lit("pass")))
+
+
+def source_freshness(spark: SparkSession, sf_dir: str, now=None) -> DataFrame:
+    """Freshness of the newest pickup of each raw trip source.
+
+    ``now`` is a zone-less timestamp; by default the current UTC time.
+    """
+    import datetime as dt
+
+    if now is None:
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    green = read_table(spark, sf_dir, "green_trips", ["lpep_pickup_datetime"])
+    yellow = read_table(spark, sf_dir, "yellow_trips", ["tpep_pickup_datetime"])
+    return (freshness(green, "green_trips", "lpep_pickup_datetime", now)
+            .unionByName(freshness(yellow, "yellow_trips", "tpep_pickup_datetime", now)))
