@@ -48,7 +48,8 @@ clean AS (
                        trip_type ASC NULLS LAST, fare_amount ASC NULLS LAST, extra ASC NULLS LAST,
                        mta_tax ASC NULLS LAST, tip_amount ASC NULLS LAST,
                        tolls_amount ASC NULLS LAST, ehail_fee ASC NULLS LAST,
-                       improvement_surcharge ASC NULLS LAST, total_amount ASC NULLS LAST) AS rn
+                       improvement_surcharge ASC NULLS LAST, total_amount ASC NULLS LAST,
+                       payment_type ASC NULLS LAST) AS rn
           FROM labelled)
     WHERE rn = 1
 ),
