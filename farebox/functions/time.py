@@ -110,3 +110,13 @@ def wall_clock_to_instant(c: str | Column) -> Column:
 def instant_to_wall_clock(c: str | Column) -> Column:
     """Render an instant as its UTC wall-clock time."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(_col(c)), _epoch_ntz())
+
+
+def to_naive_utc(df):
+    """Convert every instant (``timestamp``) column to its zone-less UTC
+    wall-clock time (``timestamp_ntz``); other columns are unchanged."""
+    from pyspark.sql.types import TimestampType
+
+    return df.select(*[instant_to_wall_clock(f.name).alias(f.name)
+                       if isinstance(f.dataType, TimestampType) else F.col(f.name)
+                       for f in df.schema.fields])

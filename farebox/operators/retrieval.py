@@ -90,3 +90,35 @@ def top_k_cosine(questions: DataFrame, store: DataFrame, k: int, id_col: str = "
     ranked = candidates.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return ranked.select("question_id", F.col("rank").cast("int").alias("rank"),
                          "vec_id", "similarity")
+
+
+def embed_documents(docs: DataFrame, embedder, id_col: str = "doc_id", text_col: str = "text",
+                    chunk_words: int = 200) -> DataFrame:
+    """Split documents into chunks of ``chunk_words`` words and embed each.
+
+    Chunking is native (``posexplode`` over word slices); the caller's
+    ``embedder(list_of_texts) -> list_of_vectors`` runs on Arrow batches in
+    the executors.  Returns ``doc_id, chunk, text, embedding``.
+    """
+    from pyspark.sql.types import ArrayType, FloatType, IntegerType, LongType, StringType
+    from pyspark.sql.types import StructField, StructType
+
+    ship_package(docs.sparkSession)
+    words = F.split(F.trim(F.col(text_col)), r"\s+")
+    n_chunks = F.greatest(F.lit(1), F.ceil(F.size(words) / F.lit(chunk_words)).cast("int"))
+    chunks = docs.select(
+        F.col(id_col).cast("long").alias(id_col),
+        F.posexplode(F.transform(F.sequence(F.lit(0), n_chunks - 1),
+                                 lambda i: F.array_join(F.slice(words, i * chunk_words + 1, chunk_words), " ")))
+        .alias("chunk", "text"))
+    schema = StructType([StructField(id_col, LongType()), StructField("chunk", IntegerType()),
+                         StructField("text", StringType()),
+                         StructField("embedding", ArrayType(FloatType()))])
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            vectors = embedder(batch["text"].tolist())
+            batch = batch.assign(embedding=[np.asarray(v, dtype=np.float32) for v in vectors])
+            yield batch
+
+    return chunks.mapInPandas(run, schema)

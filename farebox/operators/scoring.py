@@ -38,3 +38,22 @@ def batch_score(df: DataFrame, model, columns: Sequence[str], output: str = "pre
             yield batch
 
     return selected.mapInPandas(score, schema)
+
+
+def row_transform(df: DataFrame, predicate, fn, schema: StructType | str) -> DataFrame:
+    """Apply an opaque Python predicate and row mapper, back to a typed DataFrame.
+
+    This is the slow path for logic that column expressions cannot state:
+    rows travel to Python as Arrow batches and ``fn(row_dict)`` must return
+    a dict with the fields of ``schema``.  Prefer column expressions.
+    """
+    ship_package(df.sparkSession)
+    out_schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    names = out_schema.fieldNames()
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [fn(r) for r in batch.to_dict("records") if predicate(r)]
+            yield pd.DataFrame(rows, columns=names)
+
+    return df.mapInPandas(run, out_schema)

@@ -28,7 +28,9 @@ from farebox.operators.filters import filter_window
 from farebox.operators.joins import role_join
 from farebox.operators.loads import newer_than_target, upsert_rows, add_new_columns
 from farebox.plans.common import Workspace, record_checks
-from farebox.sinks.tables import check_contract, read_or_none, replace_table, overwrite_partitions
+from farebox.sinks.tables import (
+    check_contract, clustered_by_time, overwrite_partitions, read_or_none, replace_table,
+)
 from farebox.sources.files import read_table
 from farebox.sources.schemas import struct
 
@@ -313,12 +315,18 @@ def fact_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def write_fact(ws: Workspace, fact: DataFrame) -> DataFrame:
     """Enforce the fact's column contract, write it partitioned by pickup
-    month, and return the stored table."""
+    month, and return the stored table.
+
+    Range partitioning on (month, pickup time) gives every task a narrow
+    time slice: each task writes few files, a busy month is spread over
+    several tasks, and row groups are ordered by pickup time so time filters
+    skip them.
+    """
     check_contract(fact, FACT_SCHEMA)
     path = ws.path("fct_trips")
-    (fact.withColumn("pickup_month", F.trunc(F.to_date("pickup_datetime"), "MM"))
-         .repartition("pickup_month")
-         .write.mode("overwrite").partitionBy("pickup_month").parquet(path))
+    clustered_by_time(fact.withColumn("pickup_month", F.trunc(F.to_date("pickup_datetime"), "MM")),
+                      "pickup_month", "pickup_datetime") \
+        .write.mode("overwrite").partitionBy("pickup_month").parquet(path)
     return ws.spark.read.parquet(path).select(*FACT_SCHEMA.fieldNames())
 
 

@@ -68,6 +68,20 @@ def append_table(df: DataFrame, path: str, partition_by: Sequence[str] | None =
     writer.parquet(path)
 
 
+def clustered_by_time(df: DataFrame, partition_col: str, order_col: str,
+                      partitions: int | None = None) -> DataFrame:
+    """Lay rows out for a write partitioned by ``partition_col``.
+
+    Range partitioning on (partition value, ``order_col``) splits a large
+    partition value over several tasks while keeping each task to a narrow
+    range, so the write produces few files per task and no single task holds
+    a hot value; rows are then sorted inside each task.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (df.repartitionByRange(n, F.col(partition_col), F.col(order_col))
+              .sortWithinPartitions(partition_col, order_col))
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Rewrite only the partitions present in ``df`` (dynamic overwrite).
 
@@ -106,3 +120,14 @@ def check_contract(df: DataFrame, expected: StructType) -> None:
         missing = [w for w in want if w not in got]
         extra = [g for g in got if g not in want]
         raise ValueError(f"schema contract violated; missing {missing}, unexpected {extra}")
+
+
+def sql_view(df: DataFrame, name: str) -> DataFrame:
+    """Name a query without storing it, for use from ``spark.sql``."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
+
+
+def json_sink(df: DataFrame, path: str, mode: str = "overwrite", keep_nulls: bool = True) -> None:
+    """Write records as JSON Lines; NULL fields are written as explicit nulls."""
+    df.write.mode(mode).option("ignoreNullFields", str(not keep_nulls).lower()).json(path)

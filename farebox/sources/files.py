@@ -236,3 +236,8 @@ def union_inferred(dfs: Sequence[DataFrame]) -> DataFrame:
     for a in aligned[1:]:
         out = out.unionByName(a)
     return out
+
+
+def seed_load(spark: SparkSession, csv_path: str, schema: StructType) -> DataFrame:
+    """Load a small header CSV lookup (a seed) with declared types."""
+    return csv_typed_scan(spark, csv_path, schema)
