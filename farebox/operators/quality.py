@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.operators.joins import bounded_broadcast
+from farebox.operators.joins import bounded_broadcast, fits_broadcast
 
 REPORT_SCHEMA = "check string, column string, failures bigint, passed boolean"
 
@@ -119,26 +119,51 @@ def custom(name: str, passes: Callable[[DataFrame], Column], column: str = "") -
 
 
 def run_checks(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Evaluate checks against ``df``; one report row per check, in order."""
+    """Evaluate checks against ``df``; one report row per check, in order.
+
+    Row-level, custom and relationship checks share one aggregate pass: each
+    relationship against a parent of bounded size is a broadcast left join
+    that adds a match flag.  Uniqueness checks, and relationships to a parent
+    too large to broadcast, add one aggregate or anti join each.
+    """
     spark = df.sparkSession
     parts: list[DataFrame] = []
-    row_checks = [(i, c) for i, c in enumerate(checks) if c.row_condition() is not None]
-    custom_checks = [(i, c) for i, c in enumerate(checks) if c.kind == "custom"]
-    aggs = [F.count_if(c.row_condition()).alias(f"f{i}") for i, c in row_checks]
-    aggs += [F.when(F.coalesce(c.query(df), F.lit(False)), F.lit(0)).otherwise(F.lit(1))
-             .cast("long").alias(f"f{i}") for i, c in custom_checks]
+    base = df
+    aggs = []
+    in_pass: list[tuple[int, Check]] = []
+    separate: list[tuple[int, Check]] = []
+    for i, c in enumerate(checks):
+        cond = c.row_condition()
+        if cond is not None:
+            aggs.append(F.count_if(cond).cast("long").alias(f"f{i}"))
+            in_pass.append((i, c))
+        elif c.kind == "custom":
+            aggs.append(F.when(F.coalesce(c.query(df), F.lit(False)), F.lit(0)).otherwise(F.lit(1))
+                        .cast("long").alias(f"f{i}"))
+            in_pass.append((i, c))
+        elif c.kind == "relationships":
+            keys = c.parent.select(F.col(c.parent_key).alias(f"__pk{i}")).distinct()
+            if fits_broadcast(keys):
+                flagged = F.broadcast(keys.withColumn(f"__hit{i}", F.lit(True)))
+                base = base.join(flagged, F.col(c.columns[0]) == F.col(f"__pk{i}"), "left")
+                aggs.append(F.count_if(F.col(c.columns[0]).isNotNull() & F.col(f"__hit{i}").isNull())
+                            .cast("long").alias(f"f{i}"))
+                in_pass.append((i, c))
+            else:
+                separate.append((i, c))
+        else:
+            separate.append((i, c))
     if aggs:
-        one_pass = df.agg(*aggs)
+        one_pass = base.agg(*aggs)
         entries = [F.struct(F.lit(i).alias("pos"), F.lit(c.label).alias("check"),
                             F.lit(c.column_label).alias("column"),
-                            F.col(f"f{i}").cast("long").alias("failures"))
-                   for i, c in row_checks + custom_checks]
+                            F.col(f"f{i}").alias("failures"))
+                   for i, c in in_pass]
         parts.append(one_pass.select(F.inline(F.array(*entries))))
-    for i, c in enumerate(checks):
-        if c.kind in ("unique", "unique_combination", "relationships"):
-            failures = c.violations(df).agg(F.count(F.lit(1)).cast("long").alias("failures"))
-            parts.append(failures.select(F.lit(i).alias("pos"), F.lit(c.label).alias("check"),
-                                         F.lit(c.column_label).alias("column"), "failures"))
+    for i, c in separate:
+        failures = c.violations(df).agg(F.count(F.lit(1)).cast("long").alias("failures"))
+        parts.append(failures.select(F.lit(i).alias("pos"), F.lit(c.label).alias("check"),
+                                     F.lit(c.column_label).alias("column"), "failures"))
     if not parts:
         return spark.createDataFrame([], REPORT_SCHEMA)
     report = parts[0]

@@ -63,27 +63,37 @@ def top_k_cosine(questions: DataFrame, store: DataFrame, k: int, id_col: str = "
     spark = store.sparkSession
     shipped = spark.sparkContext.broadcast((q_ids.to_numpy(), q_groups))
 
+    def best_rows(ids: np.ndarray, sims: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` best (similarity desc, id asc) of one question's candidates."""
+        if len(sims) > k:
+            threshold = np.partition(sims, len(sims) - k)[len(sims) - k]
+            keep = sims >= threshold
+            ids, sims = ids[keep], sims[keep]
+        order = np.lexsort((ids, -sims))[:k]
+        return ids[order], sims[order]
+
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids, groups = shipped.value
-        best: dict[int, pd.DataFrame] = {}
+        q_ids, groups = shipped.value
+        best: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
-            s_groups = _valid_matrix(batch[vec_col])
-            for length, (s_idx, s_mat) in s_groups.items():
+            store_ids_all = batch[id_col].to_numpy(dtype=np.int64)
+            for length, (s_idx, s_mat) in _valid_matrix(batch[vec_col]).items():
                 if length not in groups:
                     continue
-                qi, q_mat = groups[length]
+                q_pos, q_mat = groups[length]
                 sims = s_mat @ q_mat.T
-                store_ids = batch[id_col].to_numpy()[s_idx]
-                for j, q_pos in enumerate(qi):
-                    cand = pd.DataFrame({"vec_id": store_ids, "similarity": sims[:, j]})
-                    prev = best.get(int(q_pos))
-                    merged = cand if prev is None else pd.concat([prev, cand])
-                    best[int(q_pos)] = merged.sort_values(
-                        ["similarity", "vec_id"], ascending=[False, True]).head(k)
-        frames = [df.assign(question_id=int(ids[q_pos])) for q_pos, df in best.items()]
+                store_ids = store_ids_all[s_idx]
+                for j, pos in enumerate(q_pos):
+                    ids, vals = store_ids, sims[:, j]
+                    if int(pos) in best:
+                        prev_ids, prev_vals = best[int(pos)]
+                        ids, vals = np.concatenate([prev_ids, ids]), np.concatenate([prev_vals, vals])
+                    best[int(pos)] = best_rows(ids, vals)
+        frames = [pd.DataFrame({"question_id": np.full(len(ids), int(q_ids[pos]), dtype=np.int64),
+                                "vec_id": ids.astype(np.int64), "similarity": vals.astype(np.float64)})
+                  for pos, (ids, vals) in best.items()]
         if frames:
-            out = pd.concat(frames)[["question_id", "vec_id", "similarity"]]
-            yield out.astype({"question_id": "int64", "vec_id": "int64", "similarity": "float64"})
+            yield pd.concat(frames, ignore_index=True)
 
     candidates = store.select(id_col, vec_col).mapInPandas(score, CANDIDATE_SCHEMA)
     w = Window.partitionBy("question_id").orderBy(F.col("similarity").desc(), F.col("vec_id").asc())
