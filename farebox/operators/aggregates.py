@@ -56,3 +56,9 @@ def keyed_reduce(df: DataFrame, keys: Sequence[str | Column], amount: str | Colu
     col = F.col(amount) if isinstance(amount, str) else amount
     return df.groupBy(*keys).agg(F.sum(col).alias(amount_name),
                                  F.count(F.lit(1)).alias(count_name))
+
+
+def group_max(df: DataFrame, key: str | Column, c: str | Column, name: str = "max") -> DataFrame:
+    """Maximum of ``c`` per (computed) key."""
+    col = F.col(c) if isinstance(c, str) else c
+    return df.groupBy(key).agg(F.max(col).alias(name))

@@ -46,3 +46,12 @@ def filter_day(df: DataFrame, ts: str | Column, day) -> DataFrame:
     end = F.date_add(F.lit(str(day)).cast("date"), 1).cast("timestamp_ntz")
     col = _col(ts)
     return df.filter((col >= start) & (col < end))
+
+
+def filter_compare(df: DataFrame, c: str | Column, op: str, value) -> DataFrame:
+    """Keep rows where ``c <op> value`` for op in =, <, <=, >, >=."""
+    col = _col(c)
+    other = value if isinstance(value, Column) else F.lit(value)
+    ops = {"=": col == other, "<": col < other, "<=": col <= other,
+           ">": col > other, ">=": col >= other}
+    return df.filter(ops[op])

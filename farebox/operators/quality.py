@@ -184,3 +184,29 @@ def assert_checks(report: DataFrame, spark: SparkSession | None = None) -> None:
     failing = failed_checks(report)
     if failing:
         raise AssertionError(f"data checks failed: {failing}")
+
+
+def check_scalar(spark: SparkSession, name: str, query: str, expected) -> DataFrame:
+    """A custom SQL check: the query's single value, read as a long, must equal
+    ``expected``.  Returns one report row."""
+    result = spark.sql(query)
+    value = result.select(F.col(result.columns[0]).cast("long").alias("v"))
+    return value.select(F.lit(name).alias("check"), F.lit("").alias("column"),
+                        F.when(F.col("v") == F.lit(expected), F.lit(0)).otherwise(F.lit(1))
+                        .cast("long").alias("failures")) \
+                .withColumn("passed", F.col("failures") == 0)
+
+
+def load_audit(df: DataFrame, write, count_target) -> dict[str, int]:
+    """Count rows while ``write(observed_df)`` writes them and compare with the
+    target's count before and after (``count_target()``)."""
+    from pyspark.sql import Observation
+
+    before = count_target()
+    seen = Observation("load_audit")
+    write(df.observe(seen, F.count(F.lit(1)).alias("rows")))
+    after = count_target()
+    audit = {"rows_before": before, "rows_sent": int(seen.get["rows"]), "rows_after": after}
+    if audit["rows_after"] - audit["rows_before"] != audit["rows_sent"]:
+        raise AssertionError(f"load audit mismatch: {audit}")
+    return audit

@@ -90,3 +90,27 @@ def fetch_pages(spark: SparkSession, resources: Sequence[str],
     for w in waves[1:]:
         out = out.unionByName(w)
     return pages_before_first_empty(out, F.col("empty")).drop("empty")
+
+
+def fetch_resources(spark: SparkSession, requests: DataFrame,
+                    fetch: Callable[[str], tuple[int, str]], column: str = "resource") -> DataFrame:
+    """Fetch one response per request (books by key, a search, a player
+    profile) on the executors; returns ``resource, status, body``.
+
+    A status other than 200 fails the job.  Parse the bodies with
+    ``json_object_values`` or ``from_json`` afterwards.
+    """
+    ship_package(spark)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for resource in batch[column]:
+                status, body = fetch(resource)
+                if status != 200:
+                    raise RuntimeError(f"fetch of {resource} returned {status}")
+                rows.append((resource, int(status), body))
+            yield pd.DataFrame(rows, columns=["resource", "status", "body"])
+
+    return requests.select(F.col(column).alias("resource")).mapInPandas(
+        run, "resource string, status int, body string")

@@ -80,3 +80,24 @@ def test_stream_jdbc_sink_appends_each_batch(spark, tmp_path):
     back = spark.read.format("jdbc").option("url", url).option("dbtable", "results") \
         .option("driver", driver).load()
     assert sorted(r.k for r in back.collect()) == [1, 2]
+
+
+def test_check_scalar_and_load_audit(spark, tmp_path):
+    from farebox.operators.quality import check_scalar, load_audit
+
+    spark.createDataFrame([(1,), (2,)], "x int").createOrReplaceTempView("audit_src")
+    row = check_scalar(spark, "two_rows", "select count(*) from audit_src", 2).first()
+    assert row.passed and row.failures == 0
+    path = str(tmp_path / "t")
+    spark.createDataFrame([(0,)], "x int").write.parquet(path)
+    audit = load_audit(spark.table("audit_src"), lambda d: d.write.mode("append").parquet(path),
+                       lambda: spark.read.parquet(path).count())
+    assert audit == {"rows_before": 1, "rows_sent": 2, "rows_after": 3}
+
+
+def test_fetch_resources(spark):
+    from farebox.sources.api import fetch_resources
+
+    requests = spark.createDataFrame([("ISBN:1",), ("ISBN:2",)], "resource string")
+    out = fetch_resources(spark, requests, lambda r: (200, '{"%s": {"title": "t"}}' % r))
+    assert sorted(r.resource for r in out.collect()) == ["ISBN:1", "ISBN:2"]
