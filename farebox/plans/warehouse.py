@@ -317,10 +317,11 @@ def write_fact(ws: Workspace, fact: DataFrame) -> DataFrame:
     """Enforce the fact's column contract, write it partitioned by pickup
     month, and return the stored table.
 
-    Range partitioning on (month, pickup time) gives every task a narrow
-    time slice: each task writes few files, a busy month is spread over
-    several tasks, and row groups are ordered by pickup time so time filters
-    skip them.
+    The deduplication has already spread trips evenly over tasks by their
+    key, so no further shuffle is needed: each task sorts its rows by month
+    and pickup time and writes one file per month it holds.  No task holds a
+    whole busy month, and row groups are ordered by pickup time so time
+    filters skip them.
     """
     check_contract(fact, FACT_SCHEMA)
     path = ws.path("fct_trips")

@@ -69,17 +69,22 @@ def append_table(df: DataFrame, path: str, partition_by: Sequence[str] | None =
 
 
 def clustered_by_time(df: DataFrame, partition_col: str, order_col: str,
-                      partitions: int | None = None) -> DataFrame:
+                      partitions: int | None = None, reshuffle: bool = False) -> DataFrame:
     """Lay rows out for a write partitioned by ``partition_col``.
 
-    Range partitioning on (partition value, ``order_col``) splits a large
-    partition value over several tasks while keeping each task to a narrow
-    range, so the write produces few files per task and no single task holds
-    a hot value; rows are then sorted inside each task.
+    By default no data moves: each task sorts its rows by (partition value,
+    ``order_col``) and writes one file per partition value it holds.  That
+    suits input already spread evenly by a hash shuffle (as after a
+    deduplication), adds no shuffle and cannot create a hot task.  With
+    ``reshuffle`` the rows are first range-partitioned on (partition value,
+    ``order_col``), which costs a sampling pass and a shuffle but gives each
+    task a narrow slice and few files; use it when the input is not spread
+    evenly, for example straight after a scan.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (df.repartitionByRange(n, F.col(partition_col), F.col(order_col))
-              .sortWithinPartitions(partition_col, order_col))
+    if reshuffle:
+        n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        df = df.repartitionByRange(n, F.col(partition_col), F.col(order_col))
+    return df.sortWithinPartitions(partition_col, order_col)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
