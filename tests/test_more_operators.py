@@ -101,3 +101,18 @@ def test_fetch_resources(spark):
     requests = spark.createDataFrame([("ISBN:1",), ("ISBN:2",)], "resource string")
     out = fetch_resources(spark, requests, lambda r: (200, '{"%s": {"title": "t"}}' % r))
     assert sorted(r.resource for r in out.collect()) == ["ISBN:1", "ISBN:2"]
+
+
+def test_document_store_covers_whole_texts(spark, small_dir):
+    from farebox.plans.documents import document_embeddings
+
+    store = document_embeddings(spark, small_dir, chunk_words=50)
+    rebuilt = (store.groupBy("doc_id")
+               .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("chunk", "text"))),
+                                             lambda s: s["text"]), " ").alias("joined")))
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").select(
+        "doc_id", F.array_join(F.split(F.trim("text"), r"\s+"), " ").alias("words"))
+    mismatches = docs.join(rebuilt, "doc_id", "full_outer").filter(
+        ~F.col("words").eqNullSafe(F.col("joined")))
+    assert mismatches.count() == 0
+    assert store.filter(F.size("embedding") != 64).count() == 0

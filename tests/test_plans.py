@@ -62,3 +62,16 @@ def test_schema_evolution_adds_nulls_to_old_rows(spark, small_dir):
     old = out.filter(F.col("pickup_datetime") < cutoff)
     assert old.filter(F.col("congestion_surcharge").isNotNull()).count() == 0
     assert out.filter((F.col("pickup_datetime") >= cutoff) & F.col("congestion_surcharge").isNotNull()).count() > 0
+
+
+def test_backfill_rerun_and_overlap_change_nothing(spark, small_dir, tmp_path):
+    from farebox.plans import loads
+
+    target = str(tmp_path / "yellow_tripdata")
+    first = loads.monthly_backfill(spark, small_dir, start="2022-01", end="2022-12", target=target)
+    rows_first = sorted(tuple(r) for r in first.collect())
+    again = loads.monthly_backfill(spark, small_dir, start="2022-01", end="2022-12", target=target)
+    assert sorted(tuple(r) for r in again.collect()) == rows_first
+    wider = loads.monthly_backfill(spark, small_dir, start="2022-06", end="2023-12", target=target)
+    full = loads.monthly_backfill(spark, small_dir, target=str(tmp_path / "full"))
+    assert wider.exceptAll(full).count() == 0 and full.exceptAll(wider).count() == 0
