@@ -136,3 +136,19 @@ def sql_view(df: DataFrame, name: str) -> DataFrame:
 def json_sink(df: DataFrame, path: str, mode: str = "overwrite", keep_nulls: bool = True) -> None:
     """Write records as JSON Lines; NULL fields are written as explicit nulls."""
     df.write.mode(mode).option("ignoreNullFields", str(not keep_nulls).lower()).json(path)
+
+
+def replace_partitions(df: DataFrame, path: str, partition_col: str, values) -> DataFrame:
+    """Replace exactly the listed partitions of a table partitioned by one
+    column with the rows of ``df`` for them; other partitions are untouched.
+
+    Each listed partition folder is overwritten, also when ``df`` has no rows
+    for it, which empties it.  ``df`` may be computed from the table: it is
+    checkpointed first.  Returns the table read back.
+    """
+    content = df.checkpoint(eager=True)
+    data_cols = [c for c in content.columns if c != partition_col]
+    for value in values:
+        (content.filter(F.col(partition_col) == F.lit(value)).select(*data_cols)
+         .coalesce(1).write.mode("overwrite").parquet(f"{path}/{partition_col}={value}"))
+    return df.sparkSession.read.parquet(path)

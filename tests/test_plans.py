@@ -75,3 +75,22 @@ def test_backfill_rerun_and_overlap_change_nothing(spark, small_dir, tmp_path):
     wider = loads.monthly_backfill(spark, small_dir, start="2022-06", end="2023-12", target=target)
     full = loads.monthly_backfill(spark, small_dir, target=str(tmp_path / "full"))
     assert wider.exceptAll(full).count() == 0 and full.exceptAll(wider).count() == 0
+
+
+def test_window_replace_touches_only_its_months(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from farebox.plans import date_window
+    from farebox.plans.common import Workspace
+
+    ws = Workspace(spark, "window_replace_test")
+    ingested = date_window.ingest(ws, small_dir)
+    before = date_window.staged(ws, ingested).toPandas()
+    empty = date_window.stage_window(ingested, date_window.payment_lookup(spark),
+                                     "2022-06-01", "2022-07-01").limit(0)
+    after = date_window.replace_window(ws, "staging_trips", empty, "2022-06-01", "2022-07-01")
+    june = F.col("tpep_pickup_datetime").between(F.lit("2022-06-01").cast("timestamp_ntz"),
+                                                 F.lit("2022-06-30 23:59:59").cast("timestamp_ntz"))
+    assert after.filter(june).count() == 0
+    outside = before[(before.tpep_pickup_datetime < "2022-06-01") | (before.tpep_pickup_datetime >= "2022-07-01")]
+    assert after.count() == len(outside)
