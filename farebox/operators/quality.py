@@ -79,8 +79,8 @@ class Check:
         if self.kind == "custom":
             # A custom check judges the table as a whole: when it fails, the
             # whole table is the evidence.
-            verdict = df.agg(F.coalesce(self.query(df), F.lit(False))).scalar()
-            return df.filter(~verdict)
+            passes = df.agg(F.coalesce(self.query(df), F.lit(False))).scalar()
+            return df.filter(~passes)
         raise ValueError(f"unknown check kind {self.kind!r}")
 
 
