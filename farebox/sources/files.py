@@ -56,7 +56,8 @@ def csv_typed_scan(spark: SparkSession, path: str | Sequence[str], schema: Struc
 
 
 def csv_inferred_scan(spark: SparkSession, path: str | Sequence[str], infer: bool = True,
-                      timestamp_format: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
+                      timestamp_format: str = "yyyy-MM-dd HH:mm:ss",
+                      sampling_ratio: float = 1.0) -> DataFrame:
     """Read header CSV with inferred types, or everything as text.
 
     Times are wall-clock values: columns inferred as timestamps are read as
@@ -69,7 +70,8 @@ def csv_inferred_scan(spark: SparkSession, path: str | Sequence[str], infer: boo
     if not infer:
         return reader.csv(paths)
     reader = (reader.option("timestampNTZFormat", timestamp_format)
-              .option("timestampFormat", timestamp_format).option("preferDate", "false"))
+              .option("timestampFormat", timestamp_format).option("preferDate", "false")
+              .option("samplingRatio", str(sampling_ratio)))
     inferred = reader.csv(paths).schema
     if not any(isinstance(f.dataType, TimestampType) for f in inferred.fields):
         return reader.csv(paths)

@@ -203,3 +203,20 @@ def test_snake_case_names_and_collisions(spark):
     except ValueError:
         return
     raise AssertionError("a name collision must fail")
+
+
+def test_hot_key_holding_a_third_of_rows(spark):
+    """One key carries a third of the rows; dedup, reduction and the
+    earliest-batch rule stay exact."""
+    from farebox.operators.aggregates import keyed_reduce
+
+    n = 30_000
+    df = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id")).alias("key"),
+        (F.col("id") % 7).alias("batch"), F.lit(1.0).alias("amount"))
+    firsts = dedup_first(df, ["key"], [F.col("batch").asc()])
+    assert firsts.count() == 1 + 2 * n // 3
+    hot = keyed_reduce(df, ["key"], "amount").filter("key = 0").first()
+    assert hot["count"] == n // 3 and hot["revenue"] == float(n // 3)
+    kept = first_batch_rows(df, "key", F.col("batch"))
+    assert kept.filter("key = 0").count() == len([i for i in range(0, n, 3) if i % 7 == 0])
