@@ -281,8 +281,13 @@ def trips_unioned(spark: SparkSession, sf_dir: str, start=None, end=None) -> Dat
 
 
 def trips_clean(spark: SparkSession, sf_dir: str, start=None, end=None) -> DataFrame:
-    """Clean trips: one row per trip key, with trip_id and payment description."""
-    return clean_trips(_unioned(spark, sf_dir, start, end))
+    """Clean trips: one row per trip key, with trip_id and payment description.
+
+    The declared tests run on the result and their report is stored.
+    """
+    clean = clean_trips(_unioned(spark, sf_dir, start, end))
+    record_checks(Workspace(spark, "trips_clean"), "int_trips", clean, clean_checks())
+    return clean
 
 
 def clean_trip_quality_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
