@@ -29,6 +29,8 @@ def publish_trip_stream(spark: SparkSession, sf_dir: str,
         return spark.createDataFrame([(sent,)], "messages bigint")
     path = options.get("path") or Workspace(spark, "publish_trip_stream").path("green-trips")
     sent = publish_json(month, fmt, "green-trips", path=path)
+    if sent == 0:
+        return spark.createDataFrame([], "payload string")
     published = spark.read.format(fmt).load(path)
     read_back = published.count()
     if read_back != sent:
