@@ -351,7 +351,7 @@ def fact_quality_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
     return q.run_checks(stored, fact_checks(_zones(spark, sf_dir)))
 
 
-def build_mart(spark: SparkSession, sf_dir: str, ws: Workspace) -> DataFrame:
+def _build_mart(spark: SparkSession, sf_dir: str, ws: Workspace) -> DataFrame:
     """Stage, union, clean and write the fact, then write the monthly mart."""
     fact = write_fact(ws, fact_rows(spark, sf_dir))
     mart = monthly_revenue(fact)
@@ -361,7 +361,7 @@ def build_mart(spark: SparkSession, sf_dir: str, ws: Workspace) -> DataFrame:
 def monthly_zone_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The flagship mart: monthly revenue per pickup zone name and service."""
     ws = Workspace(spark, "monthly_zone_revenue")
-    mart = build_mart(spark, sf_dir, ws)
+    mart = _build_mart(spark, sf_dir, ws)
     record_checks(ws, "fct_monthly_zone_revenue", mart, mart_checks())
     return mart
 
@@ -369,20 +369,20 @@ def monthly_zone_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
 def mart_quality_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Report of the mart's declared tests."""
     ws = Workspace(spark, "mart_quality_checks")
-    return q.run_checks(build_mart(spark, sf_dir, ws), mart_checks())
+    return q.run_checks(_build_mart(spark, sf_dir, ws), mart_checks())
 
 
 def mart_row_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Number of rows of the monthly zone revenue mart."""
     ws = Workspace(spark, "mart_row_count")
-    return build_mart(spark, sf_dir, ws).agg(F.count(F.lit(1)).alias("rows"))
+    return _build_mart(spark, sf_dir, ws).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def best_month_by_zone(spark: SparkSession, sf_dir: str, service: str = "Green",
                        year: int = 2022) -> DataFrame:
     """Each zone's best monthly total revenue in one year (not the yearly sum)."""
     ws = Workspace(spark, "best_month_by_zone")
-    mart = build_mart(spark, sf_dir, ws)
+    mart = _build_mart(spark, sf_dir, ws)
     lo, hi = f"{year:04d}-01-01", f"{year:04d}-12-01"
     rows = mart.filter((F.col("service_type") == service) &
                        F.col("revenue_month").between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))
@@ -395,7 +395,7 @@ def trips_in_month(spark: SparkSession, sf_dir: str, service: str = "Green",
                    month: str = "2022-10") -> DataFrame:
     """Trips of one service in one month, summed over the mart's zones."""
     ws = Workspace(spark, "trips_in_month")
-    mart = build_mart(spark, sf_dir, ws)
+    mart = _build_mart(spark, sf_dir, ws)
     label = F.date_format("revenue_month", "yyyy-MM")
     return (mart.filter((F.col("service_type") == service) & (label == month))
                 .groupBy(label.alias("revenue_year_month"), "service_type")

@@ -35,8 +35,7 @@ def pages_before_first_empty(pages: DataFrame, empty: Column | None = None) -> D
 
     A resource without an empty page keeps all of its pages.
     """
-    is_empty = empty if empty is not None else (
-        F.size(F.from_json("body", "array<string>")) == 0)
+    is_empty = empty if empty is not None else (F.json_array_length("body") == 0)
     first_empty = (pages.filter(is_empty).groupBy("resource")
                         .agg(F.min("page").alias("__first_empty")))
     joined = pages.join(first_empty, "resource", "left")
