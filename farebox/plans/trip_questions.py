@@ -91,9 +91,16 @@ def distinct_pickup_zones(spark: SparkSession, sf_dir: str, source: str = "in_pl
 
 
 def zero_fare_count(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Yellow trips with a fare of exactly zero (minus zero included)."""
-    yellow = read_table(spark, sf_dir, "yellow_trips")
-    return yellow.filter(F.col("fare_amount") == 0.0).agg(F.count(F.lit(1)).alias("trips"))
+    """Yellow trips with a fare of exactly zero (minus zero included).
+
+    Zero is tested as the range ``[-0.0, 0.0]``: an equality pushed into the
+    Parquet reader misses row groups holding only ``-0.0``, while the range
+    is both exact and still pushed down.
+    """
+    yellow = read_table(spark, sf_dir, "yellow_trips", ["fare_amount"])
+    fare = F.col("fare_amount")
+    return yellow.filter((fare >= F.lit(-0.0)) & (fare <= F.lit(0.0))) \
+                 .agg(F.count(F.lit(1)).alias("trips"))
 
 
 def trips_on_day(spark: SparkSession, sf_dir: str, day: str = "2023-11-15") -> DataFrame:

@@ -220,3 +220,15 @@ def test_hot_key_holding_a_third_of_rows(spark):
     assert hot["count"] == n // 3 and hot["revenue"] == float(n // 3)
     kept = first_batch_rows(df, "key", F.col("batch"))
     assert kept.filter("key = 0").count() == len([i for i in range(0, n, 3) if i % 7 == 0])
+
+
+def test_zero_fare_counts_minus_zero_through_parquet(spark, tmp_path):
+    from farebox.plans.trip_questions import zero_fare_count
+
+    folder = tmp_path / "data"
+    rows = [(-0.0,), (-0.0,), (1.0,)]
+    target = str(folder / "yellow_trips.parquet")
+    spark.createDataFrame(rows, "fare_amount double").coalesce(1).write.parquet(target)
+    spark.createDataFrame([(-0.0,)], "fare_amount double").coalesce(1).write.mode("append").parquet(target)
+    spark.createDataFrame([(0.0,)], "fare_amount double").coalesce(1).write.mode("append").parquet(target)
+    assert zero_fare_count(spark, str(folder)).first().trips == 4
