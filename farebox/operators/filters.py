@@ -49,8 +49,15 @@ def filter_day(df: DataFrame, ts: str | Column, day) -> DataFrame:
 
 
 def filter_compare(df: DataFrame, c: str | Column, op: str, value) -> DataFrame:
-    """Keep rows where ``c <op> value`` for op in =, <, <=, >, >=."""
+    """Keep rows where ``c <op> value`` for op in =, <, <=, >, >=.
+
+    Equality with a floating-point zero is written as the range
+    ``[-0.0, 0.0]`` so that minus zero matches also when the predicate is
+    pushed into the Parquet reader.
+    """
     col = _col(c)
+    if op == "=" and isinstance(value, float) and value == 0.0:
+        return df.filter((col >= F.lit(-0.0)) & (col <= F.lit(0.0)))
     other = value if isinstance(value, Column) else F.lit(value)
     ops = {"=": col == other, "<": col < other, "<=": col <= other,
            ">": col > other, ">=": col >= other}
