@@ -94,3 +94,19 @@ def test_window_replace_touches_only_its_months(spark, small_dir):
     assert after.filter(june).count() == 0
     outside = before[(before.tpep_pickup_datetime < "2022-06-01") | (before.tpep_pickup_datetime >= "2022-07-01")]
     assert after.count() == len(outside)
+
+
+def test_insert_only_load_prunes_target_partitions(spark, small_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from farebox.plans import loads
+    from farebox.sources.files import read_table
+
+    path = str(tmp_path / "target")
+    names = loads.service_files(spark, small_dir, "yellow")
+    loads.load_files(spark, small_dir, path, "yellow", names[:3])
+    raw = read_table(spark, small_dir, "yellow_trips").filter(F.col("file_name") == names[3])
+    batch = loads.stamp_rows(raw, "yellow").withColumn(
+        "pickup_month", F.trunc(F.to_date("tpep_pickup_datetime"), "MM"))
+    text = explain(loads.rows_new_to_target(spark, path, batch, "pickup_month"))
+    assert "dynamicpruningexpression(pickup_month" in text
