@@ -421,7 +421,7 @@ def merge_fact_increment(ws: Workspace, path: str, source: DataFrame,
     stored = read_or_none(spark, path)
     if stored is not None:
         stored = spark.read.option("mergeSchema", "true").parquet(path)
-    increment = newer_than_target(stored, source, ts).withColumn(
+    increment = newer_than_target(stored, source, ts, partition=part).withColumn(
         part, F.trunc(F.to_date(ts), "MM"))
     if stored is None:
         increment.write.mode("overwrite").partitionBy(part).parquet(path)

@@ -110,3 +110,14 @@ def test_insert_only_load_prunes_target_partitions(spark, small_dir, tmp_path):
         "pickup_month", F.trunc(F.to_date("tpep_pickup_datetime"), "MM"))
     text = explain(loads.rows_new_to_target(spark, path, batch, "pickup_month"))
     assert "dynamicpruningexpression(pickup_month" in text
+
+
+def test_increment_filter_reaches_the_trip_scans(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from farebox.operators.loads import newer_than_target
+
+    fact = warehouse.fact_rows(spark, small_dir)
+    target = fact.filter(F.col("pickup_datetime") < F.lit("2023-01-01").cast("timestamp_ntz"))
+    text = explain(newer_than_target(target, fact, "pickup_datetime"))
+    assert "GreaterThan(lpep_pickup_datetime" in text and "GreaterThan(tpep_pickup_datetime" in text
