@@ -5,14 +5,16 @@ from farebox.functions.codes import case_when, map_codes
 from farebox.functions.hashing import row_hash_binary, row_hash_hex, surrogate_key
 from farebox.functions.time import (
     date_of, duration_hours, duration_minutes, epoch_seconds, format_time,
-    from_epoch_millis, instant_to_wall_clock, parse_time, truncate_time,
+    from_epoch_millis, instant_to_wall_clock, parse_time, to_naive_utc, truncate_time,
     wall_clock_to_instant, year_of,
 )
+from farebox.functions.json import child_table, flatten_structs, json_object_values, json_pick
 
 __all__ = [
     "case_when", "date_of", "duration_hours", "duration_minutes", "epoch_seconds",
     "fill_default", "format_time", "from_epoch_millis", "instant_to_wall_clock",
     "map_codes", "nan_to_null", "parse_time", "row_hash_binary", "row_hash_hex",
-    "safe_cast", "strict_cast", "surrogate_key", "to_money", "truncate_time",
-    "wall_clock_to_instant", "year_of",
+    "safe_cast", "strict_cast", "surrogate_key", "to_money", "to_naive_utc", "truncate_time",
+    "wall_clock_to_instant", "year_of", "child_table", "flatten_structs", "json_object_values",
+    "json_pick",
 ]
