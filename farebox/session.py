@@ -27,14 +27,36 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings for large inputs on a cluster: shuffle partitions are coalesced
+# towards a target size rather than kept many and small, file splits and
+# shuffle partitions aim at about 256 MB, and stream state lives in RocksDB
+# instead of the executor heap.
+LARGE_DATA_CONF = {
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "farebox",
                   shuffle_partitions: int | None = None,
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with the settings the jobs expect."""
+                  extra: dict[str, str] | None = None,
+                  large_data: bool = False) -> SparkSession:
+    """Create or reuse a session with the settings the jobs expect.
+
+    ``large_data`` adds the cluster settings of ``LARGE_DATA_CONF``; give it
+    a ``shuffle_partitions`` sized to the largest shuffle (its bytes over
+    about 256 MB), which adaptive execution then coalesces where smaller.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
+    if large_data:
+        conf.update(LARGE_DATA_CONF)
     conf["spark.ui.enabled"] = "false"
     conf["spark.ui.showConsoleProgress"] = "false"
     if shuffle_partitions is not None:
