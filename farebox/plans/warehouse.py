@@ -283,10 +283,12 @@ def trips_unioned(spark: SparkSession, sf_dir: str, start=None, end=None) -> Dat
 def trips_clean(spark: SparkSession, sf_dir: str, start=None, end=None) -> DataFrame:
     """Clean trips: one row per trip key, with trip_id and payment description.
 
-    The declared tests run on the result and their report is stored.
+    The clean trips are written once; the declared tests then run on the
+    stored table, so the deduplication is not computed again for them.
     """
-    clean = clean_trips(_unioned(spark, sf_dir, start, end))
-    record_checks(Workspace(spark, "trips_clean"), "int_trips", clean, clean_checks())
+    ws = Workspace(spark, "trips_clean")
+    clean = replace_table(clean_trips(_unioned(spark, sf_dir, start, end)), ws.path("int_trips"))
+    record_checks(ws, "int_trips", clean, clean_checks())
     return clean
 
 
