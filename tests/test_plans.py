@@ -32,7 +32,7 @@ def test_zone_lookup_is_broadcast(spark, sf_dir):
 
 
 def test_dedup_limits_groups_before_shuffle(spark, sf_dir):
-    text = explain(warehouse.trips_clean(spark, sf_dir))
+    text = explain(warehouse.clean_trips(warehouse.trips_unioned(spark, sf_dir)))
     assert "WindowGroupLimit" in text
 
 
