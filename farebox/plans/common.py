@@ -6,9 +6,8 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from farebox.operators.quality import Check, run_checks
+from farebox.operators.quality import REPORT_SCHEMA, Check, run_checks
 from farebox.session import join_path, new_workspace
 
 log = logging.getLogger("farebox")
@@ -29,16 +28,15 @@ def record_checks(ws: Workspace, name: str, df: DataFrame, checks: Sequence[Chec
                   fail: bool = False) -> DataFrame:
     """Run checks, store the report as table ``<name>_checks``, warn on failures.
 
-    With ``fail`` set, a failing check stops the job.
+    The report has one row per check, so it is collected once and written
+    from those rows.  With ``fail`` set, a failing check stops the job.
     """
-    report = run_checks(df, checks)
-    path = ws.path(f"{name}_checks")
-    report.coalesce(1).write.mode("overwrite").parquet(path)
-    stored = ws.spark.read.parquet(path)
-    failing = [(r["check"], r["column"], r["failures"])
-               for r in stored.filter(~F.col("passed")).collect()]
+    rows = run_checks(df, checks).collect()
+    report = ws.spark.createDataFrame(rows, REPORT_SCHEMA)
+    report.coalesce(1).write.mode("overwrite").parquet(ws.path(f"{name}_checks"))
+    failing = [(r["check"], r["column"], r["failures"]) for r in rows if not r["passed"]]
     if failing:
         if fail:
             raise AssertionError(f"checks of {name} failed: {failing}")
         log.warning("checks of %s failed: %s", name, failing)
-    return stored
+    return report
