@@ -232,3 +232,16 @@ def test_zero_fare_counts_minus_zero_through_parquet(spark, tmp_path):
     spark.createDataFrame([(-0.0,)], "fare_amount double").coalesce(1).write.mode("append").parquet(target)
     spark.createDataFrame([(0.0,)], "fare_amount double").coalesce(1).write.mode("append").parquet(target)
     assert zero_fare_count(spark, str(folder)).first().trips == 4
+
+
+def test_fetch_pages_fails_on_http_error(spark):
+    def fetch(resource, page):
+        # Made-up responses: page 2 answers with a server error.
+        return (503, "unavailable") if page == 2 else (200, '[{"a": 1}]')
+
+    try:
+        fetch_pages(spark, ["feed"], fetch, wave_size=2).collect()
+    except Exception as error:
+        assert "503" in str(error)
+        return
+    raise AssertionError("a failed fetch must fail the job")
