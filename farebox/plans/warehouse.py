@@ -425,6 +425,10 @@ def merge_fact_increment(ws: Workspace, path: str, source: DataFrame,
         stored = spark.read.option("mergeSchema", "true").parquet(path)
     increment = newer_than_target(stored, source, ts, partition=part).withColumn(
         part, F.trunc(F.to_date(ts), "MM"))
+    if stored is not None:
+        # The increment feeds the month list, the anti join and the union:
+        # compute it once (only new trips) instead of once per use.
+        increment = increment.checkpoint(eager=True)
     if stored is None:
         increment.write.mode("overwrite").partitionBy(part).parquet(path)
     else:
