@@ -293,8 +293,13 @@ def trips_clean(spark: SparkSession, sf_dir: str, start=None, end=None) -> DataF
 
 
 def clean_trip_quality_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Report of the declared tests of the clean trips."""
-    clean = clean_trips(_unioned(spark, sf_dir))
+    """Report of the declared tests of the clean trips.
+
+    The clean trips are written once, so the check passes read the stored
+    table instead of deduplicating again for each pass.
+    """
+    ws = Workspace(spark, "clean_trip_quality_checks")
+    clean = replace_table(clean_trips(_unioned(spark, sf_dir)), ws.path("int_trips"))
     return q.run_checks(clean, clean_checks())
 
 
