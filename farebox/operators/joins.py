@@ -8,12 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Dimension tables up to this many rows are shipped whole to every task.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_ROWS = 100_000
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows (reads at most one more)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` holds at most ``max_rows`` rows.
+
+    The check is an incremental take of ``max_rows + 1`` constant rows: Spark
+    scans one partition, then more only while rows are missing, and reads no
+    data columns.  A large input is therefore rejected after its first
+    partitions instead of being scanned in full.
+    """
+    return len(df.select(F.lit(1)).limit(max_rows + 1).collect()) <= max_rows
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
