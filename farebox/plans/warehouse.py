@@ -26,7 +26,9 @@ from farebox.operators.aggregates import mean_of
 from farebox.operators.dedup import dedup_first
 from farebox.operators.filters import filter_window
 from farebox.operators.joins import role_join
-from farebox.operators.loads import newer_than_target, upsert_rows, add_new_columns
+from farebox.operators.loads import (
+    add_new_columns, newer_than_target, restrict_to_partitions, upsert_rows,
+)
 from farebox.plans.common import Workspace, record_checks
 from farebox.sinks.tables import (
     check_contract, clustered_by_time, overwrite_partitions, read_or_none, replace_table,
@@ -37,6 +39,10 @@ from farebox.sources.schemas import struct
 # Maximum rows of the zone lookup that is broadcast to every task.
 ZONE_BROADCAST_ROWS = 100_000
 
+# Most distinct pickup months of one increment that are broadcast to prune
+# the fact's partitions.
+MAX_INCREMENT_MONTHS = 100_000
+
 STAGED_GREEN = struct(
     "vendor_id int, rate_code_id int, pickup_location_id int, dropoff_location_id int, "
     "pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, store_and_fwd_flag string, "
@@ -439,8 +445,8 @@ def merge_fact_increment(ws: Workspace, path: str, source: DataFrame,
     else:
         cols = list(source.columns) + [part]
         target = add_new_columns(stored, increment).select(*cols)
-        months = increment.select(part).distinct()
-        touched = target.join(months, part, "left_semi")
+        # Only the increment's months are read and rewritten.
+        touched = restrict_to_partitions(target, part, increment, MAX_INCREMENT_MONTHS)
         merged = upsert_rows(touched, increment.select(*cols), key)
         overwrite_partitions(merged, path, [part])
     return spark.read.option("mergeSchema", "true").parquet(path).select(*source.columns)

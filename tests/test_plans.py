@@ -109,7 +109,9 @@ def test_insert_only_load_prunes_target_partitions(spark, small_dir, tmp_path):
     batch = loads.stamp_rows(raw, "yellow").withColumn(
         "pickup_month", F.trunc(F.to_date("tpep_pickup_datetime"), "MM"))
     text = explain(loads.rows_new_to_target(spark, path, batch, "pickup_month"))
-    assert "dynamicpruningexpression(pickup_month" in text
+    pruned = [line for line in text.splitlines()
+              if line.startswith("PartitionFilters:") and "pickup_month" in line]
+    assert pruned and " IN (" in pruned[0], pruned
 
 
 def test_increment_filter_reaches_the_trip_scans(spark, small_dir):
