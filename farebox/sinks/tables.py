@@ -149,6 +149,8 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str, values) ->
     content = df.checkpoint(eager=True)
     data_cols = [c for c in content.columns if c != partition_col]
     for value in values:
+        # Every task holding rows of this value writes them: no single task
+        # has to write a whole partition.
         (content.filter(F.col(partition_col) == F.lit(value)).select(*data_cols)
-         .coalesce(1).write.mode("overwrite").parquet(f"{path}/{partition_col}={value}"))
+         .write.mode("overwrite").parquet(f"{path}/{partition_col}={value}"))
     return df.sparkSession.read.parquet(path)
