@@ -57,7 +57,9 @@ def monthly_location_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Monthly revenue per pickup zone id and service; written as Parquet."""
     ws = Workspace(spark, "monthly_location_revenue")
     report = monthly_location_revenue_rows(raw_trips_union(spark, sf_dir))
-    return replace_table(report.coalesce(4), ws.path("revenue"))
+    # Four output files; repartition (not coalesce) keeps the final
+    # aggregation parallel and shuffles only the small aggregated result.
+    return replace_table(report.repartition(4), ws.path("revenue"))
 
 
 def hourly_revenue(trips: DataFrame, pickup: str, since: str) -> DataFrame:
