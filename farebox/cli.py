@@ -35,11 +35,22 @@ def discover_jobs() -> dict[str, Callable]:
     return found
 
 
-def _parse_params(items: list[str]) -> dict[str, str]:
-    out = {}
+def _parse_params(fn: Callable, items: list[str]) -> dict[str, object]:
+    """``name=value`` pairs, each value converted to the type of the
+    parameter's default (int, float or bool); other values stay text."""
+    defaults = {name: p.default for name, p in inspect.signature(fn).parameters.items()}
+    out: dict[str, object] = {}
     for item in items:
         key, _, value = item.partition("=")
-        out[key] = value
+        default = defaults.get(key)
+        if isinstance(default, bool):
+            out[key] = value.strip().lower() in ("1", "true", "yes")
+        elif isinstance(default, int):
+            out[key] = int(value)
+        elif isinstance(default, float):
+            out[key] = float(value)
+        else:
+            out[key] = value
     return out
 
 
@@ -68,7 +79,8 @@ def main(argv: list[str] | None = None) -> int:
     from farebox.session import build_session
 
     spark = build_session(args.master)
-    result = jobs[args.job](spark, args.data, **_parse_params(args.param))
+    job = jobs[args.job]
+    result = job(spark, args.data, **_parse_params(job, args.param))
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     if args.show:
