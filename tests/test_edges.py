@@ -245,3 +245,25 @@ def test_fetch_pages_fails_on_http_error(spark):
         assert "503" in str(error)
         return
     raise AssertionError("a failed fetch must fail the job")
+
+
+def test_paged_records_skip_failures_duplicates_and_stray_pages(spark):
+    from farebox.plans.api_ingest import paged_trip_records
+
+    # Made-up captured responses of one feed.
+    rec = '[{"vendor_name": "V", "Trip_Pickup_DateTime": "2022-10-05 12:06:15", "Payment_Type": "Cash", "Tip_Amt": null}]'
+    T0 = dt.datetime(2024, 3, 1)
+    rows = [
+        (1, "trips", "f", 1, 200, T0, rec),
+        (2, "trips", "f", 2, 503, T0, "error"),
+        (3, "trips", "f", 2, 200, T0 + dt.timedelta(hours=1), rec),
+        (4, "trips", "f", 2, 200, T0 + dt.timedelta(hours=2), rec),
+        (5, "trips", "f", 3, 200, T0, "[]"),
+        (6, "trips", "f", 5, 200, T0, rec),
+    ]
+    responses = spark.createDataFrame(
+        rows, "response_id bigint, endpoint string, resource string, page int, status int, "
+              "fetched_at timestamp, body string")
+    out = paged_trip_records(responses).collect()
+    assert sorted((r.page, r.position) for r in out) == [(1, 0), (2, 0)]
+    assert out[0].tip_amt is None and out[0].trip_pickup_date_time == T(2022, 10, 5, 12, 6, 15)
