@@ -31,12 +31,23 @@ def filter_between(df: DataFrame, c: str | Column, lo, hi, cast: str | None = No
 
 
 def filter_window(df: DataFrame, ts: str | Column, start, end,
-                  cast: str | None = "timestamp_ntz") -> DataFrame:
-    """Keep rows in the half-open window ``[start, end)``; a missing end is open."""
+                  cast: str | None = "timestamp_ntz", month_partition: str | None = None) -> DataFrame:
+    """Keep rows in the half-open window ``[start, end)``; a missing end is open.
+
+    On a table partitioned by the month of ``ts``, name that column in
+    ``month_partition``: the matching month range is added so the scan skips
+    other partitions (a filter on the timestamp alone prunes none).
+    """
     col = _col(ts)
     cond = col >= _lit(start, cast)
     if end is not None:
         cond = cond & (col < _lit(end, cast))
+    if month_partition is not None:
+        part = F.col(month_partition)
+        months = part >= F.trunc(F.to_date(_lit(start, cast)), "MM")
+        if end is not None:
+            months = months & (part <= F.trunc(F.to_date(_lit(end, cast)), "MM"))
+        cond = months & cond
     return df.filter(cond)
 
 

@@ -123,3 +123,20 @@ def test_increment_filter_reaches_the_trip_scans(spark, small_dir):
     target = fact.filter(F.col("pickup_datetime") < F.lit("2023-01-01").cast("timestamp_ntz"))
     text = explain(newer_than_target(target, fact, "pickup_datetime"))
     assert "GreaterThan(lpep_pickup_datetime" in text and "GreaterThan(tpep_pickup_datetime" in text
+
+
+def test_window_filter_prunes_month_partitions(spark, small_dir):
+    from farebox.operators.filters import filter_window
+    from farebox.plans.common import Workspace
+
+    ws = Workspace(spark, "window_prune_test")
+    warehouse.write_fact(ws, warehouse.fact_rows(spark, small_dir))
+    stored = spark.read.parquet(ws.path("fct_trips"))
+    window = filter_window(stored, "pickup_datetime", "2022-06-10", "2022-07-01",
+                           month_partition="pickup_month")
+    text = explain(window)
+    pruned = [line for line in text.splitlines()
+              if line.startswith("PartitionFilters:") and "pickup_month" in line]
+    assert pruned and ">=" in pruned[0]
+    plain = stored.filter("pickup_datetime >= '2022-06-10' AND pickup_datetime < '2022-07-01'")
+    assert window.count() == plain.count() > 0
