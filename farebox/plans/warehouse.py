@@ -7,9 +7,11 @@ Lineage::
     yellow_trips -> stage_yellow /                                 ^
     taxi_zones   -> zone_dimension ------------------------------/
 
-The whole chain is one lazy plan.  Zones are a bounded dimension and are
-broadcast; the only shuffles are the deduplication on the trip key and the
-final aggregate, which combines hot zones inside each task first.
+The models are lazy functions of DataFrames.  The jobs write the fact once
+(partitioned by pickup month) and build the mart from the stored fact.  Zones
+are a bounded dimension and are broadcast; the only shuffles are the
+deduplication on the trip key and the final aggregate, which combines hot
+zones inside each task first.
 """
 
 from __future__ import annotations
@@ -441,7 +443,8 @@ def merge_fact_increment(ws: Workspace, path: str, source: DataFrame,
         # compute it once (only new trips) instead of once per use.
         increment = increment.checkpoint(eager=True)
     if stored is None:
-        increment.write.mode("overwrite").partitionBy(part).parquet(path)
+        clustered_by_time(increment, part, ts).write.mode("overwrite") \
+            .partitionBy(part).parquet(path)
     else:
         cols = list(source.columns) + [part]
         target = add_new_columns(stored, increment).select(*cols)
