@@ -267,3 +267,15 @@ def test_paged_records_skip_failures_duplicates_and_stray_pages(spark):
     out = paged_trip_records(responses).collect()
     assert sorted((r.page, r.position) for r in out) == [(1, 0), (2, 0)]
     assert out[0].tip_amt is None and out[0].trip_pickup_date_time == T(2022, 10, 5, 12, 6, 15)
+
+
+def test_fetch_pages_waves_over_several_feeds(spark):
+    # Made-up feeds: "a" has 5 pages of rows, "b" has 1, "c" has none.
+    last = {"a": 5, "b": 1, "c": 0}
+
+    def fetch(resource, page):
+        return 200, ('[{"p": %d}]' % page) if page <= last[resource] else "[]"
+
+    out = fetch_pages(spark, ["a", "b", "c"], fetch, wave_size=2)
+    got = sorted((r.resource, r.page) for r in out.collect())
+    assert got == [("a", 1), ("a", 2), ("a", 3), ("a", 4), ("a", 5), ("b", 1)]
