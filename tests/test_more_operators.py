@@ -116,3 +116,20 @@ def test_document_store_covers_whole_texts(spark, small_dir):
         ~F.col("words").eqNullSafe(F.col("joined")))
     assert mismatches.count() == 0
     assert store.filter(F.size("embedding") != 64).count() == 0
+
+
+def test_ensure_table_and_truncate_insert(spark, tmp_path):
+    from farebox.sinks.tables import ensure_table, truncate_insert
+    from farebox.sources.schemas import struct
+
+    schema = struct("unique_row_id string, filename string, fare_amount double")
+    path = str(tmp_path / "target")
+    assert ensure_table(spark, path, schema).count() == 0
+    assert spark.read.parquet(path).schema.fieldNames() == schema.fieldNames()
+    rows = spark.createDataFrame([(1.5, "f1", "k1")], "fare_amount double, filename string, unique_row_id string")
+    truncate_insert(rows, path, schema)
+    again = spark.createDataFrame([(2.5, "f2", "k2")], "fare_amount double, filename string, unique_row_id string")
+    stored = truncate_insert(again, path, schema)
+    assert stored.columns == ["unique_row_id", "filename", "fare_amount"]
+    assert [tuple(r) for r in stored.collect()] == [("k2", "f2", 2.5)]
+    assert ensure_table(spark, path, schema).count() == 1
