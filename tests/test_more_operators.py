@@ -133,3 +133,34 @@ def test_ensure_table_and_truncate_insert(spark, tmp_path):
     assert stored.columns == ["unique_row_id", "filename", "fare_amount"]
     assert [tuple(r) for r in stored.collect()] == [("k2", "f2", 2.5)]
     assert ensure_table(spark, path, schema).count() == 1
+
+
+def test_small_sinks_and_sources(spark, tmp_path):
+    import os
+    import uuid
+
+    from farebox.sinks.tables import json_sink, sized_write, sql_view
+    from farebox.sources.files import external_table, seed_load
+    from farebox.sources.schemas import struct
+
+    df = spark.range(100).select(F.col("id").alias("k"), F.lit(None).cast("string").alias("brand"))
+    out = str(tmp_path / "sized")
+    sized_write(df, out, 4)
+    assert len([f for f in os.listdir(out) if f.endswith(".parquet")]) == 4
+
+    js = str(tmp_path / "json")
+    json_sink(df.limit(1), js)
+    text = "".join(open(os.path.join(js, f)).read() for f in os.listdir(js) if f.endswith(".json"))
+    assert '"brand":null' in text
+
+    sql_view(df, "small_sink_view")
+    assert spark.sql("select count(*) from small_sink_view").first()[0] == 100
+
+    seed = tmp_path / "payment_lookup.csv"
+    # A made-up two-row lookup.
+    seed.write_text("payment_type_id,payment_type_name\n0,flex_fare\n1,credit_card\n")
+    lookup = seed_load(spark, str(seed), struct("payment_type_id int, payment_type_name string"))
+    assert sorted(tuple(r) for r in lookup.collect()) == [(0, "flex_fare"), (1, "credit_card")]
+
+    table = external_table(spark, f"ext_{uuid.uuid4().hex[:8]}", out)
+    assert table.count() == 100
