@@ -77,9 +77,13 @@ def test_stream_jdbc_sink_appends_each_batch(spark, tmp_path):
     url = f"jdbc:derby:memory:sinktest_{uuid.uuid4().hex[:8]};create=true"
     driver = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
     run_to_end(stream_jdbc_sink(stream, url, "results", str(tmp_path / "ckpt"), driver, available_now=True))
+    spark.createDataFrame([(3,)], "k int").write.parquet(str(src / "b"))
+    stream = spark.readStream.schema("k int").parquet(str(src / "*"))
+    run_to_end(stream_jdbc_sink(stream, url, "results", str(tmp_path / "ckpt"), driver, available_now=True))
     back = spark.read.format("jdbc").option("url", url).option("dbtable", "results") \
         .option("driver", driver).load()
-    assert sorted(r.k for r in back.collect()) == [1, 2]
+    assert sorted(r.k for r in back.collect()) == [1, 2, 3]
+    assert sorted({r.batch_id for r in back.collect()}) == [0, 1]
 
 
 def test_check_scalar_and_load_audit(spark, tmp_path):
