@@ -114,24 +114,6 @@ def join_path(base: str, *parts: str) -> str:
     return path
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can open the path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_local_dir(path: str) -> str:
-    os.makedirs(local_path(path), exist_ok=True)
-    return path
-
-
 _SHIPPED_KEY = "spark.farebox.pyfile"
 
 
@@ -139,25 +121,23 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the Python workers of every executor.
 
     Jobs that run Python code in tasks (``mapInPandas``, pandas UDFs) call
-    this first.  The package is zipped once per session into the shared
-    checkpoint folder and added with ``addPyFile``; when the package is
-    already installed on the executors nothing is needed, and a session that
-    already has it is left alone.
+    this first.  The package is zipped once per session into a temporary
+    folder of the driver, and ``addPyFile`` hands the archive to every
+    executor, so the checkpoint folder may be in any store.
     """
     if spark.conf.get(_SHIPPED_KEY, None):
         return
     import zipfile
 
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    folder = local_path(join_path(checkpoint_root(spark), "farebox", "pyfiles"))
-    os.makedirs(folder, exist_ok=True)
-    target = os.path.join(folder, f"farebox-{uuid.uuid4().hex[:12]}.zip")
+    target = os.path.join(tempfile.mkdtemp(prefix="farebox-pyfiles-"),
+                          f"farebox-{uuid.uuid4().hex[:12]}.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _dirs, files in os.walk(package_dir):
             if "__pycache__" in root:
                 continue
             for name in files:
-                if name.endswith((".py", ".sql")):
+                if name.endswith((".py", ".sql", ".txt")):
                     full = os.path.join(root, name)
                     arc = os.path.relpath(full, os.path.dirname(package_dir))
                     zf.write(full, arc)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import os
 
 import pytest
 
@@ -58,3 +59,33 @@ def test_inferred_months_align_by_name(spark, tmp_path):
     assert types["pickup"] == "timestamp_ntz" and types["zone"] == "double"
     rows = sorted((r.base, r.zone) for r in table.collect())
     assert rows == [(" ZB1 ", None), ("ZB3", 12.0), ("zb2", None)]
+
+
+def test_ship_package_uses_a_local_archive_for_a_remote_checkpoint_folder(monkeypatch):
+    """The archive handed to Spark is a real local file, whatever store the
+    checkpoint folder is in."""
+    added, settings = [], {}
+
+    class FakeContext:
+        master = "spark://cluster"
+
+        def getCheckpointDir(self):
+            return "s3a://bucket/checkpoints"
+
+        def addPyFile(self, path):
+            added.append(path)
+
+    class FakeSession:
+        sparkContext = FakeContext()
+
+        class conf:
+            get = staticmethod(lambda key, default=None: settings.get(key, default))
+            set = staticmethod(settings.__setitem__)
+
+    from farebox.session import ship_package
+
+    ship_package(FakeSession())
+    ship_package(FakeSession())
+    assert len(added) == 1
+    assert os.path.isabs(added[0]) and os.path.getsize(added[0]) > 0
+    assert not os.path.exists("s3a:")
