@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 
 def bounded_batches(batch: pa.RecordBatch, text_at: int,
@@ -25,3 +26,27 @@ def bounded_batches(batch: pa.RecordBatch, text_at: int,
         total += size
     if start < batch.num_rows:
         yield batch.slice(start)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """Columns of rows sorted by the first one, cut only where its value changes.
+
+    Each item holds every row of the values in it, so groups can be worked on
+    without their rows being in one row of a table.  Columns are numbers.
+    """
+    held: list[list[np.ndarray]] = []
+    for batch in batches:
+        columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+        keys = columns[0]
+        if not len(keys):
+            continue
+        if held and held[0][0][0] != keys[0]:
+            yield [np.concatenate(c) for c in zip(*held)]
+            held = []
+        start = int(np.searchsorted(keys, keys[-1]))
+        if start:
+            yield [np.concatenate(c) for c in zip(*held, [c[:start] for c in columns])]
+            held = []
+        held.append([c[start:] for c in columns])
+    if held:
+        yield [np.concatenate(c) for c in zip(*held)]

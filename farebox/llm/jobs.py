@@ -8,9 +8,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import bpe, token_histogram, url_filters
+from farebox.llm import (
+    bpe, decontamination, license_scan, quality_classifier, simhash_dedup, stream_dedup,
+    token_histogram, url_filters,
+)
+from farebox.llm.license_texts import NOTICES, PHRASES
 from farebox.sources.files import read_table
 
+MIN_QUALITY = 0.3
+
 URL_RULES = [
     ("net", "/", "block"),
     ("example.net", "/en/", "allow"),
@@ -46,3 +52,54 @@ def token_length_totals(spark: SparkSession, sf_dir: str, tokenizer_dir: str | N
     docs = read_table(spark, sf_dir, "documents", ["text"])
     return token_histogram.length_histogram(
         token_histogram.encoded_lengths(docs, _vocabulary("byte_bpe_50k.tiktoken", tokenizer_dir)))
+
+
+def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licences named or quoted in each document."""
+    docs = read_table(spark, sf_dir, "documents", ["doc_id", "text"])
+    found = license_scan.scan_licenses(docs, NOTICES, PHRASES).withColumns({
+        "phrases": F.filter("matches", lambda m: m.phrase),
+        "labelled": F.filter("matches", lambda m: m.covered >= license_scan.MIN_COVERED)})
+
+    def labels(matches: str) -> F.Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.col(matches).label)), ",")
+
+    return found.select(
+        F.col("id").alias("doc_id"), "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(F.col("phrases").first).alias("first_word"),
+        F.array_max(F.col("phrases").first).alias("last_word"),
+        labels("phrases").alias("base_labels"), labels("labelled").alias("labels"),
+        F.coalesce(F.array_max(F.col("matches").covered), F.lit(0.0)).alias("score"))
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """SimHash fingerprint and group of near-duplicates of each document."""
+    docs = read_table(spark, sf_dir, "documents", ["doc_id", "text"])
+    return simhash_dedup.near_duplicates(docs).select(
+        F.col("id").alias("doc_id"),
+        F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def exact_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of equal documents and the one of each group that stays."""
+    docs = read_table(spark, sf_dir, "documents", ["doc_id", "text"])
+    return stream_dedup.duplicate_groups(docs).select(
+        F.col("id").alias("doc_id"), F.col("keep.id").alias("keep_id"), "group_size",
+        (F.col("place") == F.col("keep.place")).alias("kept"),
+        F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Benchmark passages that stand in documents, also with substituted words."""
+    found = decontamination.find_passages(read_table(spark, sf_dir, "documents", ["doc_id", "text"]),
+                                          read_table(spark, sf_dir, "benchmark"))
+    return found.select(F.col("id").alias("doc_id"), F.col("item").alias("item_id"), "first_word", "similarity")
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality score of each document, learned from four fifths of the labels."""
+    scores = quality_classifier.score_documents(read_table(spark, sf_dir, "documents", ["doc_id", "text"]),
+                                                read_table(spark, sf_dir, "labels", ["doc_id", "quality"]))
+    return scores.select(F.col("id").alias("doc_id"),
+                         (quality_classifier.fold_of(F.col("id")) == 0).alias("held_out"), "score",
+                         (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted"))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.batches import bounded_batches
-from farebox.session import ship_package
+from farebox.session import checkpoint_root, ship_package
 
 # How the rank files of this vocabulary family split a text.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -57,8 +57,9 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     of all documents (so the first length at or above 0.5 is the median), and
     ``truncated_tokens`` the corpus total when every text is cut at this length.
     """
+    checkpoint_root(lengths.sparkSession)
     counts = (lengths.groupBy("length").agg(F.count("*").alias("documents"))
-              .withColumn("block", F.floor(F.col("length") / LENGTHS_PER_BLOCK)))
+              .withColumn("block", F.floor(F.col("length") / LENGTHS_PER_BLOCK)).checkpoint())
     # Sums over the blocks above each block, then within the block: no task
     # holds more than one block's lengths or one row per block.
     above = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
