@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 8 << 20
 
 
 def bounded_batches(batch: pa.RecordBatch, text_at: int,
@@ -28,25 +28,24 @@ def bounded_batches(batch: pa.RecordBatch, text_at: int,
         yield batch.slice(start)
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-    """Columns of rows sorted by the first one, cut only where its value changes.
+def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by their first column, a number, cut only where it changes.
 
-    Each item holds every row of the values in it, so groups can be worked on
-    without their rows being in one row of a table.  Columns are numbers.
+    Each table holds every row of the values in it, so groups can be worked on
+    without their rows being in one row of a table.
     """
-    held: list[list[np.ndarray]] = []
+    held: list[pa.RecordBatch] = []
     for batch in batches:
-        columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
-        keys = columns[0]
-        if not len(keys):
+        if not batch.num_rows:
             continue
-        if held and held[0][0][0] != keys[0]:
-            yield [np.concatenate(c) for c in zip(*held)]
+        keys = batch.column(0).to_numpy(zero_copy_only=False)
+        if held and held[0].column(0)[0].as_py() != keys[0]:
+            yield pa.Table.from_batches(held)
             held = []
         start = int(np.searchsorted(keys, keys[-1]))
         if start:
-            yield [np.concatenate(c) for c in zip(*held, [c[:start] for c in columns])]
+            yield pa.Table.from_batches([*held, batch.slice(0, start)])
             held = []
-        held.append([c[start:] for c in columns])
+        held.append(batch.slice(start))
     if held:
-        yield [np.concatenate(c) for c in zip(*held)]
+        yield pa.Table.from_batches(held)

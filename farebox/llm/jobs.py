@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm import (
-    bpe, decontamination, license_scan, quality_classifier, simhash_dedup, stream_dedup,
-    token_histogram, url_filters,
+    bpe, decontamination, interpolated_lm, license_scan, paragraph_dedup,
+    quality_classifier, simhash_dedup, stream_dedup, token_histogram, url_filters,
 )
 from farebox.llm.license_texts import NOTICES, PHRASES
 from farebox.sources.files import read_table
@@ -103,3 +103,42 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scores.select(F.col("id").alias("doc_id"),
                          (quality_classifier.fold_of(F.col("id")) == 0).alias("held_out"), "score",
                          (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log-probability of each document under a word-pair model of the corpus."""
+    scores = interpolated_lm.score_texts(read_table(spark, sf_dir, "documents", ["doc_id", "text"]))
+    return scores.select(F.col("id").alias("doc_id"), (F.col("fold") == interpolated_lm.TEST_FOLD).alias("held_out"),
+                         "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Long passages that stand in several documents, and which copy stays."""
+    docs = read_table(spark, sf_dir, "documents", ["doc_id", "text"])
+    return paragraph_dedup.repeated_passages(docs).withColumnRenamed("id", "doc_id")
+
+
+def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that the quality model rejects."""
+    return quality_classifier.drop_low_quality(
+        docs, read_table(spark, sf_dir, "labels", ["doc_id", "quality"]), MIN_QUALITY)
+
+
+def keep_one_of_equal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one of each group of equal documents."""
+    return stream_dedup.drop_duplicates(docs)
+
+
+def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one of each group of near-duplicates."""
+    return simhash_dedup.drop_near_duplicates(docs)
+
+
+def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that hold a benchmark passage."""
+    return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+
+
+def encode_kept(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Add token ids and the text decoded from them."""
+    return bpe.encode_texts(docs, _vocabulary("word_bpe_49k.json", None).decode("utf-8"))

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.batches import bounded_batches
+from farebox.llm.places import with_place, without
 from farebox.session import join_path, new_workspace, ship_package
 
 FEATURES = 256
@@ -59,19 +60,19 @@ def text_statistics(text: str | None) -> list[float]:
             sum(map(eq, words, words[1:])) / count]
 
 
-def document_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id`` and ``statistics`` of every row."""
+def with_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """Replace the text of every row by its ``statistics``."""
     ship_package(docs.sparkSession)
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(text_col).alias(text_col), *[c for c in docs.columns if c != text_col])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in bounded_batches(batch, 1):
-                values = [text_statistics(t) for t in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(values, pa.list_(pa.float64()))], names=["id", "statistics"])
+            for part in bounded_batches(batch, 0):
+                values = [text_statistics(t) for t in part.column(0).to_pylist()]
+                yield pa.RecordBatch.from_arrays([*part.columns[1:], pa.array(values, pa.list_(pa.float64()))],
+                                                 names=[*part.schema.names[1:], "statistics"])
 
-    return rows.mapInArrow(measure, rows.select("id", F.array().cast("array<double>").alias("statistics")).schema)
+    return rows.mapInArrow(measure, rows.drop(text_col).withColumn("statistics", F.array().cast("array<double>")).schema)
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -165,14 +166,16 @@ def _fit_weights(model: QualityModel, training: DataFrame, tasks: int) -> None:
         model.weights = np.linalg.solve(total[:, :-1] + RIDGE * rows * np.eye(FEATURES + 1), total[:, -1])
 
 
-def score_statistics(statistics: DataFrame, model: QualityModel) -> DataFrame:
-    """``id`` and ``score`` (0 to 1, higher is better) of every row."""
+def with_scores(statistics: DataFrame, model: QualityModel) -> DataFrame:
+    """Replace the ``statistics`` of every row by its ``score`` (0 to 1, higher is better)."""
+    rows = statistics.select("statistics", *[c for c in statistics.columns if c != "statistics"])
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(model.scores(_matrix(batch.column(1))))], names=["id", "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(model.scores(_matrix(batch.column(0))))],
+                                             names=[*batch.schema.names[1:], "score"])
 
-    return statistics.mapInArrow(score, statistics.select("id", F.lit(0.0).alias("score")).schema)
+    return rows.mapInArrow(score, rows.drop("statistics").withColumn("score", F.lit(0.0)).schema)
 
 
 def fold_of(identifier: F.Column) -> F.Column:
@@ -187,8 +190,23 @@ def training_folds(labels: DataFrame, id_col: str, label_col: str) -> DataFrame:
 
 def score_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     label_col: str = "quality") -> DataFrame:
-    """Score every document with a model learned from the labels outside fold 0."""
-    path = join_path(new_workspace(docs.sparkSession, "quality"), "statistics")
-    document_statistics(docs, id_col, text_col).write.parquet(path)
-    statistics = docs.sparkSession.read.parquet(path)
-    return score_statistics(statistics, fit_quality_model(statistics, training_folds(labels, id_col, label_col)))
+    """``id``, ``place`` and ``score`` of every row, by a model learned from the
+    labels outside fold 0."""
+    return _scores(with_place(docs).select(F.col(id_col).alias("id"), "place", F.col(text_col).alias("text")),
+                   training_folds(labels, id_col, label_col))
+
+
+def _scores(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    path = join_path(new_workspace(rows.sparkSession, "quality"), "statistics")
+    with_statistics(rows).write.parquet(path)
+    statistics = rows.sparkSession.read.parquet(path)
+    return with_scores(statistics, fit_quality_model(statistics, labels))
+
+
+def drop_low_quality(docs: DataFrame, labels: DataFrame, least: float, id_col: str = "doc_id",
+                     text_col: str = "text", label_col: str = "quality") -> DataFrame:
+    """The rows of ``docs`` that score ``least`` or more, with their columns as they are."""
+    name = "place of the row"
+    placed = with_place(docs, name)
+    rows = placed.select(F.col(id_col).alias("id"), F.col(name).alias("place"), F.col(text_col).alias("text"))
+    return without(placed, name, _scores(rows, training_folds(labels, id_col, label_col)).filter(F.col("score") < least))

@@ -27,6 +27,7 @@ from xxhash import xxh64_intdigest
 
 from farebox.llm.batches import bounded_batches, whole_groups
 from farebox.llm.components import connected_components
+from farebox.llm.places import with_place, without
 from farebox.session import new_workspace, ship_package
 
 SEED = 42
@@ -52,20 +53,20 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
     return int(np.packbits(counts * 2 > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int, id_col: str, text_col: str) -> DataFrame:
-    """Columns ``id`` and ``fingerprint`` (as a signed number) of every row."""
-    ship_package(docs.sparkSession)
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+def with_fingerprints(rows: DataFrame, shingle_words: int) -> DataFrame:
+    """Replace the ``text`` of every row by its ``fingerprint`` (as a signed number)."""
+    ship_package(rows.sparkSession)
+    rows = rows.select("text", *[c for c in rows.columns if c != "text"])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in bounded_batches(batch, 1):
-                values = [fingerprint(t, shingle_words) for t in part.column(1).to_pylist()]
+            for part in bounded_batches(batch, 0):
+                values = [fingerprint(t, shingle_words) for t in part.column(0).to_pylist()]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(np.array(values, np.uint64).view(np.int64))],
-                    names=["id", "fingerprint"])
+                    [*part.columns[1:], pa.array(np.array(values, np.uint64).view(np.int64))],
+                    names=[*part.schema.names[1:], "fingerprint"])
 
-    return rows.mapInArrow(measure, "id long, fingerprint long")
+    return rows.mapInArrow(measure, rows.drop("text").withColumn("fingerprint", F.lit(0).cast("long")).schema)
 
 
 def _syndrome(words: np.ndarray) -> np.ndarray:
@@ -149,7 +150,8 @@ def linked_fingerprints(distinct: DataFrame, distance: int = MAX_DISTANCE) -> Da
                 yield pa.RecordBatch.from_pydict({"key": keys, "fingerprint": part[rows].view(np.int64)})
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, values in whole_groups(batches):
+        for rows in whole_groups(batches):
+            keys, values = (c.to_numpy() for c in rows.columns)
             values = values.view(np.uint64)
             new = np.hstack([True, (keys[1:] != keys[:-1]) | (values[1:] != values[:-1])])
             keys, values = keys[new], values[new]
@@ -171,19 +173,35 @@ def linked_fingerprints(distinct: DataFrame, distance: int = MAX_DISTANCE) -> Da
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = MAX_DISTANCE,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id``, ``fingerprint`` and ``component_id`` of every row.
+    """``id``, ``place``, ``fingerprint``, ``component_id`` and ``first`` of every row.
 
     Rows whose fingerprints differ in at most ``distance`` bits are linked; the
-    component's id is the smallest row id that links can reach.
+    component's id is the smallest row id that links can reach, and ``first`` is
+    the place of its row.
     """
-    spark = docs.sparkSession
+    return _components(with_place(docs).select(F.col(id_col).alias("id"), "place", F.col(text_col).alias("text")),
+                       shingle_words, distance)
+
+
+def _components(rows: DataFrame, shingle_words: int, distance: int) -> DataFrame:
+    spark = rows.sparkSession
     path = new_workspace(spark, "simhash")
-    fingerprints(docs, shingle_words, id_col, text_col).write.parquet(path)
+    with_fingerprints(rows, shingle_words).write.parquet(path)
     marked = spark.read.parquet(path)
-    distinct = marked.groupBy("fingerprint").agg(F.min("id").alias("least"))
+    distinct = marked.groupBy("fingerprint").agg(F.min(F.struct("id", "place")).alias("least"))
     roots = connected_components(linked_fingerprints(distinct.select("fingerprint"), distance))
     grouped = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
-    components = grouped.join(grouped.groupBy("root").agg(F.min("least").alias("component_id")), "root")
-    return marked.join(components.select("fingerprint", "component_id"), "fingerprint").select(
-        "id", "fingerprint", "component_id")
+    firsts = grouped.groupBy("root").agg(F.min("least").alias("least"))
+    components = grouped.select("fingerprint", "root").join(firsts, "root")
+    return marked.join(components, "fingerprint").select(
+        "id", "place", "fingerprint", F.col("least.id").alias("component_id"), F.col("least.place").alias("first"))
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = MAX_DISTANCE,
+                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The first row of each component, with the columns of ``docs`` as they are."""
+    name = "place of the row"
+    placed = with_place(docs, name)
+    rows = placed.select(F.col(id_col).alias("id"), F.col(name).alias("place"), F.col(text_col).alias("text"))
+    return without(placed, name, _components(rows, shingle_words, distance).filter("place != first"))

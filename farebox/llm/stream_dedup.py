@@ -20,7 +20,10 @@ from pyspark.sql import functions as F
 from farebox.llm.places import with_place, without
 from farebox.session import join_path, new_workspace
 
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
 
 
 def sha256(text: F.Column) -> F.Column:
@@ -34,7 +37,8 @@ def digest_state(spark: SparkSession, entries: str, checkpoint: str) -> DataFram
     The result has ``digest``, ``n`` and the retained row as ``keep``.
     """
     session = spark.newSession()
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    for key, value in STATE_STORE.items():
+        session.conf.set(key, value)
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     seen = (session.readStream.schema(spark.read.parquet(entries).schema).parquet(entries)
             .groupBy("digest").agg(F.max(F.struct("id", "place")).alias("keep"), F.count("*").alias("n")))
