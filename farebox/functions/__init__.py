@@ -1,20 +1,20 @@
 """Column-level helpers; every one returns a native Spark ``Column``."""
 
-from farebox.functions.casts import fill_default, nan_to_null, safe_cast, strict_cast, to_money
-from farebox.functions.codes import case_when, map_codes
+from farebox.functions.casts import nan_to_null, safe_cast, to_money
+from farebox.functions.codes import map_codes
 from farebox.functions.hashing import row_hash_binary, row_hash_hex, surrogate_key
 from farebox.functions.time import (
-    date_of, duration_hours, duration_minutes, epoch_seconds, format_time,
+    duration_hours, duration_minutes, epoch_seconds, format_time,
     from_epoch_millis, instant_to_wall_clock, parse_time, to_naive_utc, truncate_time,
-    wall_clock_to_instant, year_of,
+    wall_clock_to_instant,
 )
 from farebox.functions.json import child_table, flatten_structs, json_object_values, json_pick
 
 __all__ = [
-    "case_when", "date_of", "duration_hours", "duration_minutes", "epoch_seconds",
-    "fill_default", "format_time", "from_epoch_millis", "instant_to_wall_clock",
+    "duration_hours", "duration_minutes", "epoch_seconds",
+    "format_time", "from_epoch_millis", "instant_to_wall_clock",
     "map_codes", "nan_to_null", "parse_time", "row_hash_binary", "row_hash_hex",
-    "safe_cast", "strict_cast", "surrogate_key", "to_money", "to_naive_utc", "truncate_time",
-    "wall_clock_to_instant", "year_of", "child_table", "flatten_structs", "json_object_values",
+    "safe_cast", "surrogate_key", "to_money", "to_naive_utc", "truncate_time",
+    "wall_clock_to_instant", "child_table", "flatten_structs", "json_object_values",
     "json_pick",
 ]

@@ -14,11 +14,6 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def strict_cast(c: str | Column, dtype: str | DataType) -> Column:
-    """Cast that fails the job on input it cannot convert (ANSI mode)."""
-    return _col(c).cast(dtype)
-
-
 def safe_cast(c: str | Column, dtype: str | DataType) -> Column:
     """Cast that yields NULL on input it cannot convert."""
     return _col(c).try_cast(dtype)
@@ -33,11 +28,6 @@ def to_money(c: str | Column, dtype: str = MONEY) -> Column:
     return _col(c).cast(dtype)
 
 
-def fill_default(c: str | Column, value) -> Column:
-    """Replace NULL with a default value."""
-    return F.coalesce(_col(c), F.lit(value))
-
-
 def nan_to_null(c: str | Column) -> Column:
     """Turn floating-point NaN into NULL, keeping other values."""
     col = _col(c)

@@ -46,10 +46,3 @@ def map_codes(c: str | Column, mapping: Mapping, default=None) -> Column:
     if expr is None:
         return F.lit(default)
     return expr.otherwise(F.lit(default))
-
-
-def case_when(cond: Column, then, otherwise=None) -> Column:
-    """Searched CASE with one branch."""
-    then_col = then if isinstance(then, Column) else F.lit(then)
-    other_col = otherwise if isinstance(otherwise, Column) else F.lit(otherwise)
-    return F.when(cond, then_col).otherwise(other_col)

@@ -17,8 +17,11 @@ SURROGATE_NULL = "_null_"
 
 
 def _as_text(c: str | Column) -> Column:
+    """The field's text; the two floating-point zeros, being equal, share one."""
     col = F.col(c) if isinstance(c, str) else c
-    return col.cast("string")
+    text = col.cast("string")
+    floating = F.typeof(col).isin("double", "float")
+    return F.when(floating & (text == "-0.0"), F.lit("0.0")).otherwise(text)
 
 
 def _joined(cols: Sequence[str | Column], sep: str, null_text: str) -> Column:

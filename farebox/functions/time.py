@@ -51,15 +51,6 @@ def truncate_time(c: str | Column, unit: str) -> Column:
     raise ValueError(f"unsupported unit {unit!r}")
 
 
-def date_of(c: str | Column) -> Column:
-    """Calendar date of a timestamp."""
-    return F.to_date(_col(c))
-
-
-def year_of(c: str | Column) -> Column:
-    return F.year(_col(c))
-
-
 def format_time(c: str | Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """Render a timestamp or date as text with a datetime pattern."""
     return F.date_format(_col(c), pattern)

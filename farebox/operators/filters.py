@@ -17,14 +17,6 @@ def _lit(value, like: str | None = None) -> Column:
     return col.cast(like) if like else col
 
 
-def filter_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Drop rows missing any of the required values."""
-    cond = None
-    for c in cols:
-        cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
-    return df if cond is None else df.filter(cond)
-
-
 def filter_between(df: DataFrame, c: str | Column, lo, hi, cast: str | None = None) -> DataFrame:
     """Keep rows with ``lo <= c <= hi`` (both ends included)."""
     return df.filter(_col(c).between(_lit(lo, cast), _lit(hi, cast)))

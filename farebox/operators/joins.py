@@ -1,4 +1,5 @@
-"""Joins with explicit, size-checked broadcasting."""
+"""Joins.  Which side is broadcast is left to the planner, which knows the
+sizes in bytes and can change its choice at run time."""
 
 from __future__ import annotations
 
@@ -7,66 +8,33 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension tables up to this many rows are shipped whole to every task.
-DEFAULT_BROADCAST_ROWS = 100_000
 
-
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows.
-
-    The check is an incremental take of ``max_rows + 1`` constant rows: Spark
-    scans one partition, then more only while rows are missing, and reads no
-    data columns.  A large input is therefore rejected after its first
-    partitions instead of being scanned in full.
-    """
-    return len(df.select(F.lit(1)).limit(max_rows + 1).collect()) <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  Larger inputs are
-    returned unmarked, so the join falls back to a shuffle join that the
-    adaptive planner can still convert at run time.
-    """
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
-def inner_join(fact: DataFrame, dim: DataFrame, on, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Equi-join a fact to a dimension; unmatched facts vanish."""
-    return fact.join(bounded_broadcast(dim, max_rows), on, "inner")
-
-
-def left_lookup(fact: DataFrame, dim: DataFrame, on, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def left_lookup(fact: DataFrame, dim: DataFrame, on) -> DataFrame:
     """Add dimension columns; NULL where no row matches."""
-    return fact.join(bounded_broadcast(dim, max_rows), on, "left")
+    return fact.join(dim, on, "left")
 
 
 def lookup_with_default(fact: DataFrame, dim: DataFrame, key: str, dim_key: str,
-                        label: str, null_key=0, default_label="Unknown",
-                        max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                        label: str, null_key=0, default_label="Unknown") -> DataFrame:
     """A NULL ``key`` becomes ``null_key``; an unmatched label becomes ``default_label``."""
     keyed = fact.withColumn(key, F.coalesce(F.col(key), F.lit(null_key)))
-    lookup = bounded_broadcast(dim.select(F.col(dim_key).alias("__lookup_key"),
-                                          F.col(label).alias("__lookup_label")), max_rows)
+    lookup = dim.select(F.col(dim_key).alias("__lookup_key"), F.col(label).alias("__lookup_label"))
     joined = keyed.join(lookup, keyed[key] == lookup["__lookup_key"], "left")
     return joined.withColumn(label, F.coalesce(F.col("__lookup_label"), F.lit(default_label))) \
                  .drop("__lookup_key", "__lookup_label")
 
 
 def role_join(fact: DataFrame, dim: DataFrame, dim_key: str,
-              roles: Mapping[str, tuple[str, Mapping[str, str]]], how: str = "left",
-              max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+              roles: Mapping[str, tuple[str, Mapping[str, str]]], how: str = "left") -> DataFrame:
     """Join one dimension once per role.
 
     ``roles`` maps a role name to ``(fact key column, {dim column: output name})``.
     With ``how='inner'`` a fact row needs a match in every role.
     """
     out = fact
-    small = bounded_broadcast(dim, max_rows)
     for role, (fact_key, columns) in roles.items():
-        side = small.select(F.col(dim_key).alias(f"__{role}_key"),
-                            *[F.col(src).alias(dst) for src, dst in columns.items()])
+        side = dim.select(F.col(dim_key).alias(f"__{role}_key"),
+                          *[F.col(src).alias(dst) for src, dst in columns.items()])
         out = out.join(side, out[fact_key] == side[f"__{role}_key"], how).drop(f"__{role}_key")
     return out
 

@@ -7,16 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 
 
-def sort_rows(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Global sort with explicit NULL placement in each sort key."""
-    return df.orderBy(*order)
-
-
-def limit_rows(df: DataFrame, n: int) -> DataFrame:
-    """Unordered preview of ``n`` rows."""
-    return df.limit(n)
-
-
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows under a total order.
 

@@ -16,7 +16,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.operators.joins import bounded_broadcast, fits_broadcast
 
 REPORT_SCHEMA = "check string, column string, failures bigint, passed boolean"
 
@@ -72,8 +71,7 @@ class Check:
                        .filter(F.col("occurrences") > 1)
         if self.kind == "relationships":
             child = self.columns[0]
-            parent = bounded_broadcast(self.parent.select(F.col(self.parent_key).alias("__parent_key"))
-                                       .distinct())
+            parent = self.parent.select(F.col(self.parent_key).alias("__parent_key")).distinct()
             return df.filter(F.col(child).isNotNull()) \
                      .join(parent, F.col(child) == F.col("__parent_key"), "left_anti")
         if self.kind == "custom":
@@ -122,9 +120,8 @@ def run_checks(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Evaluate checks against ``df``; one report row per check, in order.
 
     Row-level, custom and relationship checks share one aggregate pass: each
-    relationship against a parent of bounded size is a broadcast left join
-    that adds a match flag.  Uniqueness checks, and relationships to a parent
-    too large to broadcast, add one aggregate or anti join each.
+    relationship is a left join that adds a match flag.  Uniqueness checks add
+    one aggregate each.
     """
     spark = df.sparkSession
     parts: list[DataFrame] = []
@@ -143,14 +140,11 @@ def run_checks(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
             in_pass.append((i, c))
         elif c.kind == "relationships":
             keys = c.parent.select(F.col(c.parent_key).alias(f"__pk{i}")).distinct()
-            if fits_broadcast(keys):
-                flagged = F.broadcast(keys.withColumn(f"__hit{i}", F.lit(True)))
-                base = base.join(flagged, F.col(c.columns[0]) == F.col(f"__pk{i}"), "left")
-                aggs.append(F.count_if(F.col(c.columns[0]).isNotNull() & F.col(f"__hit{i}").isNull())
-                            .cast("long").alias(f"f{i}"))
-                in_pass.append((i, c))
-            else:
-                separate.append((i, c))
+            flagged = keys.withColumn(f"__hit{i}", F.lit(True))
+            base = base.join(flagged, F.col(c.columns[0]) == F.col(f"__pk{i}"), "left")
+            aggs.append(F.count_if(F.col(c.columns[0]).isNotNull() & F.col(f"__hit{i}").isNull())
+                        .cast("long").alias(f"f{i}"))
+            in_pass.append((i, c))
         else:
             separate.append((i, c))
     if aggs:

@@ -1,48 +1,47 @@
 """Exact nearest-neighbour retrieval by cosine similarity.
 
-The questions are a small, size-checked set shipped to every task.  Each
-task scores its share of the store against all questions with one matrix
-product per Arrow batch and keeps only its own best ``k`` per question, so
-the shuffle carries at most ``tasks * questions * k`` candidates; a final
-per-question ranking picks the global top ``k``.
+Questions are a stated query set: blocks of them are shipped to every task and
+meet the whole store.  Each task scores its share of the store against a block
+with one matrix product per Arrow batch and keeps only its own best ``k`` per
+question, so the shuffle carries at most ``tasks * questions * k`` candidates; a
+final per-question ranking picks the global top ``k``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.session import ship_package
 
-# Largest question set that is shipped whole to every task.
-MAX_QUESTIONS = 10_000
+QUESTIONS_PER_BLOCK = 10_000
 
 CANDIDATE_SCHEMA = "question_id bigint, vec_id bigint, similarity double"
 
 
-def _valid_matrix(vectors: pd.Series) -> tuple[np.ndarray, np.ndarray, dict[int, np.ndarray]]:
-    """Group usable vectors by length: {length: (row positions, unit vectors)}."""
-    groups: dict[int, list[int]] = {}
-    for i, v in enumerate(vectors):
-        if v is None:
-            continue
-        arr = np.asarray(v, dtype=object)
-        if any(x is None for x in arr):
-            continue
-        groups.setdefault(len(arr), []).append(i)
+def _usable(vectors: DataFrame, id_col: str, vec_col: str) -> DataFrame:
+    """Rows whose vector is there, not empty, and free of NULL and NaN."""
+    broken = F.exists(vec_col, lambda x: x.isNull() | F.isnan(x))
+    return vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vec_col).cast("array<double>").alias("vector")) \
+                  .filter((F.size("vector") > 0) & ~broken)
+
+
+def _unit_rows(vectors: pd.Series) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Vectors by length: {length: (row positions, unit vectors)}; zero vectors are left out."""
+    lengths = vectors.map(len).to_numpy()
     out = {}
-    for length, rows in groups.items():
-        mat = np.array([np.asarray(vectors.iloc[i], dtype=np.float64) for i in rows],
-                       dtype=np.float64).reshape(len(rows), length)
-        ok = ~np.isnan(mat).any(axis=1)
-        norms = np.linalg.norm(mat, axis=1)
-        ok &= norms > 0
-        idx = np.array(rows)[ok]
-        out[length] = (idx, mat[ok] / norms[ok][:, None])
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        matrix = np.stack(vectors.to_numpy()[rows])
+        norms = np.linalg.norm(matrix, axis=1)
+        out[int(length)] = rows[norms > 0], matrix[norms > 0] / norms[norms > 0, None]
     return out
 
 
@@ -55,13 +54,21 @@ def top_k_cosine(questions: DataFrame, store: DataFrame, k: int, id_col: str = "
     are left out of that pair.  Ties go to the smaller id.
     """
     ship_package(store.sparkSession)
-    q_rows = questions.select(id_col, vec_col).limit(MAX_QUESTIONS + 1).collect()
-    if len(q_rows) > MAX_QUESTIONS:
-        raise ValueError(f"more than {MAX_QUESTIONS} questions")
-    q_ids = pd.Series([r[id_col] for r in q_rows], dtype="int64")
-    q_groups = _valid_matrix(pd.Series([r[vec_col] for r in q_rows], dtype=object))
-    spark = store.sparkSession
-    shipped = spark.sparkContext.broadcast((q_ids.to_numpy(), q_groups))
+    asked = _usable(questions, id_col, vec_col)
+    blocks = 1 + asked.count() // QUESTIONS_PER_BLOCK
+    candidates = reduce(DataFrame.union, [
+        _candidates(asked.filter(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block), _usable(store, id_col, vec_col), k)
+        for block in range(blocks)])
+    w = Window.partitionBy("question_id").orderBy(F.col("similarity").desc(), F.col("vec_id").asc())
+    ranked = candidates.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    return ranked.select("question_id", F.col("rank").cast("int").alias("rank"),
+                         "vec_id", "similarity")
+
+
+def _candidates(questions: DataFrame, store: DataFrame, k: int) -> DataFrame:
+    """Every task's ``k`` best store rows for each question of one block."""
+    rows = questions.toPandas()
+    shipped = store.sparkSession.sparkContext.broadcast((rows["id"].to_numpy(), _unit_rows(rows["vector"])))
 
     def best_rows(ids: np.ndarray, sims: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` best (similarity desc, id asc) of one question's candidates."""
@@ -73,62 +80,65 @@ def top_k_cosine(questions: DataFrame, store: DataFrame, k: int, id_col: str = "
         return ids[order], sims[order]
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        q_ids, groups = shipped.value
+        question_ids, groups = shipped.value
         best: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
-            store_ids_all = batch[id_col].to_numpy(dtype=np.int64)
-            for length, (s_idx, s_mat) in _valid_matrix(batch[vec_col]).items():
+            ids_here = batch["id"].to_numpy()
+            for length, (rows, vectors) in _unit_rows(batch["vector"]).items():
                 if length not in groups:
                     continue
-                q_pos, q_mat = groups[length]
-                sims = s_mat @ q_mat.T
-                store_ids = store_ids_all[s_idx]
-                for j, pos in enumerate(q_pos):
-                    ids, vals = store_ids, sims[:, j]
-                    if int(pos) in best:
-                        prev_ids, prev_vals = best[int(pos)]
-                        ids, vals = np.concatenate([prev_ids, ids]), np.concatenate([prev_vals, vals])
-                    best[int(pos)] = best_rows(ids, vals)
-        frames = [pd.DataFrame({"question_id": np.full(len(ids), int(q_ids[pos]), dtype=np.int64),
-                                "vec_id": ids.astype(np.int64), "similarity": vals.astype(np.float64)})
-                  for pos, (ids, vals) in best.items()]
-        if frames:
-            yield pd.concat(frames, ignore_index=True)
-
-    candidates = store.select(id_col, vec_col).mapInPandas(score, CANDIDATE_SCHEMA)
-    w = Window.partitionBy("question_id").orderBy(F.col("similarity").desc(), F.col("vec_id").asc())
-    ranked = candidates.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    return ranked.select("question_id", F.col("rank").cast("int").alias("rank"),
-                         "vec_id", "similarity")
+                positions, asked = groups[length]
+                similarities = vectors @ asked.T
+                for column, position in enumerate(positions.tolist()):
+                    ids, values = ids_here[rows], similarities[:, column]
+                    if position in best:
+                        ids, values = (np.concatenate(x) for x in zip(best[position], (ids, values)))
+                    best[position] = best_rows(ids, values)
+        for position, (ids, values) in best.items():
+            yield pd.DataFrame({"question_id": question_ids[position], "vec_id": ids, "similarity": values})
+
+    return store.mapInPandas(score, CANDIDATE_SCHEMA)
+
+
+def chunk_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    chunk_words: int = 200) -> DataFrame:
+    """Split documents into chunks of ``chunk_words`` words: ``doc_id, chunk, words``.
+
+    The words are split once per document, before its chunks are listed.  An
+    empty text is one chunk of one empty word.
+    """
+    split = docs.select(F.col(id_col).cast("long").alias(id_col),
+                        F.split(F.trim(F.coalesce(text_col, F.lit(""))), r"\s+").alias("all_words"))
+    last = F.ceil(F.size("all_words") / F.lit(chunk_words)).cast("int") - 1
+    return (split.withColumn("chunk", F.explode(F.sequence(F.lit(0), last)))
+            .select(id_col, "chunk", F.slice("all_words", F.col("chunk") * chunk_words + 1, chunk_words).alias("words")))
 
 
 def embed_documents(docs: DataFrame, embedder, id_col: str = "doc_id", text_col: str = "text",
                     chunk_words: int = 200) -> DataFrame:
     """Split documents into chunks of ``chunk_words`` words and embed each.
 
-    Chunking is native (``posexplode`` over word slices); the caller's
-    ``embedder(list_of_texts) -> list_of_vectors`` runs on Arrow batches in
-    the executors.  Returns ``doc_id, chunk, text, embedding``.
+    The caller's ``embedder(list_of_texts) -> list_of_vectors`` runs on Arrow
+    batches in the executors.  Returns ``doc_id, chunk, text, embedding``.
     """
-    from pyspark.sql.types import ArrayType, FloatType, IntegerType, LongType, StringType
-    from pyspark.sql.types import StructField, StructType
-
     ship_package(docs.sparkSession)
-    words = F.split(F.trim(F.col(text_col)), r"\s+")
-    n_chunks = F.greatest(F.lit(1), F.ceil(F.size(words) / F.lit(chunk_words)).cast("int"))
-    chunks = docs.select(
-        F.col(id_col).cast("long").alias(id_col),
-        F.posexplode(F.transform(F.sequence(F.lit(0), n_chunks - 1),
-                                 lambda i: F.array_join(F.slice(words, i * chunk_words + 1, chunk_words), " ")))
-        .alias("chunk", "text"))
-    schema = StructType([StructField(id_col, LongType()), StructField("chunk", IntegerType()),
-                         StructField("text", StringType()),
-                         StructField("embedding", ArrayType(FloatType()))])
+    chunks = chunk_documents(docs, id_col, text_col, chunk_words).select(
+        id_col, "chunk", F.array_join("words", " ").alias("text"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            vectors = embedder(batch["text"].tolist())
-            batch = batch.assign(embedding=[np.asarray(v, dtype=np.float32) for v in vectors])
-            yield batch
+            yield batch.assign(embedding=[np.asarray(v, dtype=np.float32) for v in embedder(batch["text"].tolist())])
+
+    return chunks.mapInPandas(run, f"{id_col} long, chunk int, text string, embedding array<float>")
+
 
-    return chunks.mapInPandas(run, schema)
+def hash_documents(docs: DataFrame, dim: int, id_col: str = "doc_id", text_col: str = "text",
+                   chunk_words: int = 200) -> DataFrame:
+    """Chunks with an embedding that needs no model: counts of hashed words in
+    ``dim`` buckets, scaled to unit length.  Returns the same columns."""
+    chunks = chunk_documents(docs, id_col, text_col, chunk_words).select(
+        id_col, "chunk", F.array_join("words", " ").alias("text"),
+        F.transform("words", F.lower).alias("words"))
+    counted = HashingTF(inputCol="words", outputCol="counts", numFeatures=dim).transform(chunks)
+    scaled = Normalizer(inputCol="counts", outputCol="unit", p=2.0).transform(counted)
+    return scaled.select(id_col, "chunk", "text", vector_to_array("unit", "float32").alias("embedding"))

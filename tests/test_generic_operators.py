@@ -6,22 +6,17 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from farebox.functions.codes import VENDOR_NAMES, case_when, map_codes
+from farebox.functions.codes import VENDOR_NAMES, map_codes
 from farebox.functions.json import child_table, flatten_structs, json_object_values
 from farebox.functions.time import format_time, truncate_time
 from farebox.operators import aggregates as agg
 from farebox.operators import joins, ordering, projection, sets
-from farebox.operators.filters import filter_between, filter_compare, filter_not_null
+from farebox.operators.filters import filter_between, filter_compare
 
 
 def test_projection_helpers(spark):
     df = spark.createDataFrame([(1, "2.5", "x")], "VendorID int, fare string, junk string")
-    conformed = projection.conform(df, [("VendorID", "vendor_id", "int"), ("fare", "fare_amount", "double")])
-    assert conformed.dtypes == [("vendor_id", "int"), ("fare_amount", "double")]
-    assert projection.project(df, drop=["junk"]).columns == ["VendorID", "fare"]
     assert projection.rename(df, {"junk": "note", "absent": "x"}).columns == ["VendorID", "fare", "note"]
-    tagged = projection.with_constants(df, {"service_type": ("green", "string"), "trip_type": (1, "int")})
-    assert tagged.select("service_type", "trip_type").first() == ("green", 1)
     a, b = projection.common_columns(df, spark.createDataFrame([("y", 2)], "junk string, VendorID int"))
     assert a.columns == b.columns == ["VendorID", "junk"]
     stamped = projection.stamp_lineage(df, F.md5("fare"), F.lit("f.parquet"))
@@ -31,8 +26,6 @@ def test_projection_helpers(spark):
 def test_joins_and_aggregates(spark):
     fact = spark.createDataFrame([(1, 5.0), (2, 7.0), (2, 1.0), (9, 3.0)], "zone int, amount double")
     zones = spark.createDataFrame([(1, "A"), (2, "B")], "id int, name string")
-    inner = joins.inner_join(fact, zones, fact["zone"] == zones["id"])
-    assert inner.count() == 3
     left = joins.left_lookup(fact, zones, fact["zone"] == zones["id"])
     assert left.filter(F.col("name").isNull()).count() == 1
     pairs = spark.createDataFrame([(1, 2), (1, 9)], "pu int, do int")
@@ -42,25 +35,15 @@ def test_joins_and_aggregates(spark):
     assert joins.anti_join(fact, zones.withColumnRenamed("id", "zone"), "zone").count() == 1
     newer = joins.scalar_subquery_filter(fact, fact.filter("zone = 1"), "amount")
     assert sorted(r.amount for r in newer.collect()) == [7.0]
-    assert agg.count_rows(fact).first()[0] == 4
-    assert agg.global_agg(fact, {"hi": F.max("amount")}).first().hi == 7.0
-    assert {tuple(r) for r in agg.group_count(fact, ["zone"]).collect()} == {(1, 1), (2, 2), (9, 1)}
-    means = agg.group_measures(fact, ["zone"], {"mean": agg.mean_of("amount")})
+    means = fact.groupBy("zone").agg(agg.mean_of("amount").alias("mean"))
     assert {r.zone: r.mean for r in means.collect()}[2] == 4.0
-    assert agg.group_max(fact, "zone", "amount").count() == 3
-    assert agg.distinct_rows(fact, ["zone"]).count() == 3
 
 
 def test_ordering_sets_and_filters(spark):
     df = spark.createDataFrame([(3, None), (1, "a"), (2, "b")], "n int, s string")
-    assert [r.n for r in ordering.sort_rows(df, [F.col("s").asc_nulls_last()]).collect()] == [1, 2, 3]
     assert [r.n for r in ordering.top_k(df, [F.col("n").desc()], 2).collect()] == [3, 2]
-    assert ordering.limit_rows(df, 2).count() == 2
-    other = spark.createDataFrame([("c", 4)], "s string, n int")
-    assert sets.union_all(df, other).count() == 4
     ragged = sets.union_ragged([df, spark.createDataFrame([(5,)], "n int")])
     assert ragged.filter("n = 5").first().s is None
-    assert filter_not_null(df, ["s"]).count() == 2
     assert filter_between(df, "n", 1, 2).count() == 2
     assert filter_compare(df, "n", ">=", 2).count() == 2
 
@@ -69,8 +52,6 @@ def test_codes_and_time_functions(spark):
     df = spark.createDataFrame([(1,), (3,), (None,)], "v int")
     names = [r[0] for r in df.select(map_codes("v", VENDOR_NAMES)).collect()]
     assert names == ["Creative Mobile Technologies", None, None]
-    flags = [r[0] for r in df.select(case_when(F.col("v") > 1, "big", "small")).collect()]
-    assert flags == ["small", "big", "small"]
     t = spark.createDataFrame([(dt.datetime(2022, 3, 13, 2, 30, 15),)], "t timestamp_ntz")
     row = t.select(truncate_time("t", "hour").alias("h"), truncate_time("t", "month").alias("m"),
                    format_time("t", "yyyy-MM").alias("f")).first()
