@@ -68,23 +68,15 @@ def append_table(df: DataFrame, path: str, partition_by: Sequence[str] | None =
     writer.parquet(path)
 
 
-def clustered_by_time(df: DataFrame, partition_col: str, order_col: str,
-                      partitions: int | None = None, reshuffle: bool = False) -> DataFrame:
+def clustered_by_time(df: DataFrame, partition_col: str, order_col: str) -> DataFrame:
     """Lay rows out for a write partitioned by ``partition_col``.
 
-    By default no data moves: each task sorts its rows by (partition value,
-    ``order_col``) and writes one file per partition value it holds.  That
-    suits input already spread evenly by a hash shuffle (as after a
-    deduplication), adds no shuffle and cannot create a hot task.  With
-    ``reshuffle`` the rows are first range-partitioned on (partition value,
-    ``order_col``), which costs a sampling pass and a shuffle but gives each
-    task a narrow slice and few files; use it when the input is not spread
-    evenly, for example straight after a scan.
+    Rows of one partition value are brought together, so each value gets few
+    files; adaptive execution splits busy values over several tasks and merges
+    small ones.  Rows are sorted by ``order_col``, so filters on it skip row
+    groups.
     """
-    if reshuffle:
-        n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        df = df.repartitionByRange(n, F.col(partition_col), F.col(order_col))
-    return df.sortWithinPartitions(partition_col, order_col)
+    return df.hint("rebalance", F.col(partition_col)).sortWithinPartitions(partition_col, order_col)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:

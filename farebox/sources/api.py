@@ -9,12 +9,13 @@ pages on the executors in bounded waves.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farebox.session import ship_package
+from farebox.session import checkpoint_root, ship_package
 
 PAGE_SCHEMA = "resource string, page int, status int, body string"
 
@@ -43,52 +44,54 @@ def pages_before_first_empty(pages: DataFrame, empty: Column | None = None) -> D
                   .drop("__first_empty"))
 
 
+def answered_by(fetch: Callable[[str, int], tuple[int, str]]) -> Callable[[DataFrame], DataFrame]:
+    """Answer page requests on the executors with ``fetch(resource, page)``,
+    which returns a status and a body."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [(r, int(p), *fetch(r, int(p))) for r, p in zip(batch["resource"], batch["page"])]
+            yield pd.DataFrame(rows, columns=["resource", "page", "status", "body"])
+
+    def answer(requests: DataFrame) -> DataFrame:
+        ship_package(requests.sparkSession)
+        return requests.mapInPandas(run, PAGE_SCHEMA)
+
+    return answer
+
+
 def fetch_pages(spark: SparkSession, resources: Sequence[str],
-                fetch: Callable[[str, int], tuple[int, str]], wave_size: int = 8,
-                max_pages: int = 100_000,
-                is_empty: Callable[[str], bool] | None = None) -> DataFrame:
+                answer: Callable[[DataFrame], DataFrame], wave_size: int = 8) -> DataFrame:
     """Fetch pages 1, 2, ... of each resource up to its first empty page.
 
-    Pages are fetched on the executors in waves of ``wave_size`` pages per
-    open resource; each wave is one Spark job over generated requests and is
+    ``answer`` turns requests (``resource``, ``page``) into responses with a
+    status and a body; see ``answered_by`` for a live service.  Each wave asks
+    for ``wave_size`` pages per open resource in one Spark job and is
     checkpointed, so every page is fetched once even if a later step fails.
-    ``fetch(resource, page)`` returns ``(status, body)``; a status other than
-    200 fails the job.  Pages after the first empty one are dropped.
-    """
-    ship_package(spark)
-    empty = is_empty or (lambda body: body is None or body.strip() in ("[]", ""))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for resource, page in zip(batch["resource"], batch["page"]):
-                status, body = fetch(resource, int(page))
-                if status != 200:
-                    raise RuntimeError(f"fetch of {resource} page {page} returned {status}")
-                rows.append((resource, int(page), int(status), body, bool(empty(body))))
-            yield pd.DataFrame(rows, columns=["resource", "page", "status", "body", "empty"])
-
-    waves: list[DataFrame] = []
-    open_resources = list(resources)
-    first = 1
-    while open_resources and first <= max_pages:
+    A status other than 200 before a resource's first empty page fails the job.
+    What the service answers beyond that page has no effect.
+    """
+    checkpoint_root(spark)
+    empty = (F.col("status") == 200) & (F.coalesce(F.trim("body"), F.lit("")).isin("", "[]"))
+    waves = [spark.createDataFrame([], PAGE_SCHEMA + ", empty boolean")]
+    open_resources, first = list(dict.fromkeys(resources)), 1
+    while open_resources:
         requests = spark.createDataFrame(
             [(r, p) for r in open_resources for p in range(first, first + wave_size)],
-            "resource string, page int")
-        wave = (requests.repartition(len(open_resources) * wave_size)
-                .mapInPandas(run, PAGE_SCHEMA + ", empty boolean")
-                .checkpoint(eager=True))
+            "resource string, page int").repartition(len(open_resources) * wave_size)
+        wave = answer(requests).withColumn("empty", empty).checkpoint(eager=True)
         waves.append(wave)
-        ended = {r["resource"] for r in
-                 wave.filter("empty").select("resource").distinct().collect()}
+        ended = set()
+        for found in wave.groupBy("resource").agg(
+                F.min(F.when(F.col("empty"), F.col("page"))).alias("end"),
+                F.min(F.when(F.col("status") != 200, F.struct("page", "status"))).alias("error")).collect():
+            if found.error and (found.end is None or found.error.page < found.end):
+                raise RuntimeError(f"fetch of {found.resource} page {found.error.page} returned {found.error.status}")
+            if found.end is not None:
+                ended.add(found.resource)
         open_resources = [r for r in open_resources if r not in ended]
         first += wave_size
-    if not waves:
-        return spark.createDataFrame([], PAGE_SCHEMA)
-    out = waves[0]
-    for w in waves[1:]:
-        out = out.unionByName(w)
-    return pages_before_first_empty(out, F.col("empty")).drop("empty")
+    return pages_before_first_empty(reduce(DataFrame.unionByName, waves), F.col("empty")).drop("empty")
 
 
 def fetch_resources(spark: SparkSession, requests: DataFrame,
@@ -104,7 +107,7 @@ def fetch_resources(spark: SparkSession, requests: DataFrame,
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for resource in batch[column]:
+            for resource in batch["resource"]:
                 status, body = fetch(resource)
                 if status != 200:
                     raise RuntimeError(f"fetch of {resource} returned {status}")

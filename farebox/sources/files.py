@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,31 +56,42 @@ def csv_typed_scan(spark: SparkSession, path: str | Sequence[str], schema: Struc
             .csv(paths))
 
 
-def csv_inferred_scan(spark: SparkSession, path: str | Sequence[str], infer: bool = True,
-                      timestamp_format: str = "yyyy-MM-dd HH:mm:ss",
-                      sampling_ratio: float = 1.0) -> DataFrame:
-    """Read header CSV with inferred types, or everything as text.
+WHOLE_NUMBER = r"^[+-]?(0|[1-9]\d*)$"
+NUMBER = r"^[+-]?(0|[1-9]\d*)?(\.\d*)?([eE][+-]?\d+)?$"
+WALL_CLOCK = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d+)?$"
 
-    Times are wall-clock values: columns inferred as timestamps are read as
-    ``timestamp_ntz``, parsed without any time zone.
-    """
-    from pyspark.sql.types import StructField, TimestampNTZType, TimestampType
+# Narrowest first: a column takes the first type that all its values fit.
+INFERRED_TYPES = [("int", WHOLE_NUMBER), ("bigint", WHOLE_NUMBER), ("double", NUMBER),
+                  ("timestamp_ntz", WALL_CLOCK)]
 
-    paths = [path] if isinstance(path, str) else list(path)
-    reader = spark.read.option("header", "true").option("inferSchema", str(infer).lower())
-    if not infer:
-        return reader.csv(paths)
-    reader = (reader.option("timestampNTZFormat", timestamp_format)
-              .option("timestampFormat", timestamp_format).option("preferDate", "false")
-              .option("samplingRatio", str(sampling_ratio)))
-    inferred = reader.csv(paths).schema
-    if not any(isinstance(f.dataType, TimestampType) for f in inferred.fields):
-        return reader.csv(paths)
-    wall_clock = StructType([StructField(f.name, TimestampNTZType(), f.nullable)
-                             if isinstance(f.dataType, TimestampType) else f
-                             for f in inferred.fields])
-    return (spark.read.schema(wall_clock).option("header", "true")
-            .option("timestampNTZFormat", timestamp_format).csv(paths))
+
+def csv_text_scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Read header CSV files as text, aligned by column name; a column that a
+    file lacks is NULL."""
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for path in paths:
+        header = spark.read.option("header", "true").csv(path).columns
+        by_header.setdefault(tuple(header), []).append(path)
+    scans = [spark.read.schema(", ".join(f"`{c}` string" for c in header)).option("header", "true").csv(same)
+             for header, same in by_header.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans)
+
+
+def csv_inferred_scan(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """Read header CSV files with one type per column, inferred from all values
+    of all files in one pass.
+
+    Numbers written with leading zeros stay text, as does a column in which any
+    value is text, so no value changes or is lost.  An empty column is text.
+    """
+    text = csv_text_scan(spark, [path] if isinstance(path, str) else list(path))
+    fitting = text.agg(*[
+        F.count_if(F.col(c).isNotNull() & ~(F.col(c).rlike(pattern) & F.col(c).try_cast(kind).isNotNull())).alias(f"{i} {kind}")
+        for i, c in enumerate(text.columns) for kind, pattern in INFERRED_TYPES],
+        *[F.count(c).alias(f"{i} filled") for i, c in enumerate(text.columns)]).first()
+    kinds = [next((kind for kind, _ in INFERRED_TYPES if fitting[f"{i} filled"] and not fitting[f"{i} {kind}"]), "string")
+             for i in range(len(text.columns))]
+    return text.select(*[F.col(c).cast(kind).alias(c) for c, kind in zip(text.columns, kinds)])
 
 
 def json_scan(spark: SparkSession, path: str | Sequence[str], multiline: bool = True) -> DataFrame:
@@ -189,57 +201,6 @@ def external_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
     return spark.table(name)
 
 
-def union_inferred(dfs: Sequence[DataFrame]) -> DataFrame:
-    """Union scans with inferred types by column name, agreeing on one type
-    per column.
-
-    Numeric types widen (int, bigint, double).  A column read as text in one
-    scan but numeric or timestamp in others (typically because it was empty
-    there) is converted to the other type.
-    """
-    from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType,
-                                   TimestampNTZType, TimestampType)
-
-    rank = {IntegerType(): 1, LongType(): 2, DoubleType(): 3}
-    chosen: dict[str, object] = {}
-    order: list[str] = []
-    for df in dfs:
-        for f in df.schema.fields:
-            if f.name not in chosen:
-                chosen[f.name] = f.dataType
-                order.append(f.name)
-                continue
-            cur = chosen[f.name]
-            new = f.dataType
-            if cur == new:
-                continue
-            if isinstance(cur, StringType):
-                chosen[f.name] = new
-            elif isinstance(new, StringType):
-                pass
-            elif cur in rank and new in rank:
-                chosen[f.name] = cur if rank[cur] >= rank[new] else new
-            elif {type(cur), type(new)} == {TimestampType, TimestampNTZType}:
-                chosen[f.name] = TimestampNTZType()
-            else:
-                chosen[f.name] = StringType()
-    aligned = []
-    for df in dfs:
-        cols = []
-        for name in order:
-            dtype = chosen[name]
-            if name in df.columns:
-                cols.append(F.col(name).try_cast(dtype).alias(name)
-                            if df.schema[name].dataType != dtype else F.col(name))
-            else:
-                cols.append(F.lit(None).cast(dtype).alias(name))
-        aligned.append(df.select(*cols))
-    out = aligned[0]
-    for a in aligned[1:]:
-        out = out.unionByName(a)
-    return out
-
-
 def seed_load(spark: SparkSession, csv_path: str, schema: StructType) -> DataFrame:
     """Load a small header CSV lookup (a seed) with declared types."""
     return csv_typed_scan(spark, csv_path, schema)

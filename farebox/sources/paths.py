@@ -32,3 +32,9 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
         return []
     fs, hpath = _fs_and_path(spark, path)
     return [s.getPath().getName() for s in fs.listStatus(hpath)]
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and the folders above it."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.create(hpath, True).close()

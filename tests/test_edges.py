@@ -19,7 +19,7 @@ from farebox.operators.loads import (
 )
 from farebox.operators.projection import normalize_names, snake_case
 from farebox.plans import warehouse
-from farebox.sources.api import fetch_pages
+from farebox.sources.api import answered_by, fetch_pages
 from farebox.sources.files import months_between, parquet_drift_scan
 
 T = dt.datetime
@@ -121,13 +121,15 @@ def test_month_range_includes_both_ends():
 
 
 def test_fetch_pages_stops_at_first_empty_page(spark):
-    pages = {1: '[{"a": 1}]', 2: '[{"a": 2}]', 3: "[]", 4: '[{"a": 4}]'}
+    # Made-up service: beyond the empty page it has a stray page and then errors.
+    pages = {1: '[{"a": 1}]', 2: '[{"a": 2}]', 3: "[]", 5: '[{"a": 5}]'}
 
     def fetch(resource, page):
-        return 200, pages.get(page, "[]")
+        return (200, pages[page]) if page in pages else (404, "no such page")
 
-    out = fetch_pages(spark, ["feed"], fetch, wave_size=2)
-    assert sorted(r.page for r in out.collect()) == [1, 2]
+    for wave_size in (2, 8):
+        out = fetch_pages(spark, ["feed"], answered_by(fetch), wave_size=wave_size)
+        assert sorted(r.page for r in out.collect()) == [1, 2]
 
 
 def test_insert_only_keeps_repeats_of_one_batch(spark):
@@ -240,7 +242,7 @@ def test_fetch_pages_fails_on_http_error(spark):
         return (503, "unavailable") if page == 2 else (200, '[{"a": 1}]')
 
     try:
-        fetch_pages(spark, ["feed"], fetch, wave_size=2).collect()
+        fetch_pages(spark, ["feed"], answered_by(fetch), wave_size=2).collect()
     except Exception as error:
         assert "503" in str(error)
         return
@@ -276,6 +278,6 @@ def test_fetch_pages_waves_over_several_feeds(spark):
     def fetch(resource, page):
         return 200, ('[{"p": %d}]' % page) if page <= last[resource] else "[]"
 
-    out = fetch_pages(spark, ["a", "b", "c"], fetch, wave_size=2)
+    out = fetch_pages(spark, ["a", "b", "c"], answered_by(fetch), wave_size=2)
     got = sorted((r.resource, r.page) for r in out.collect())
     assert got == [("a", 1), ("a", 2), ("a", 3), ("a", 4), ("a", 5), ("b", 1)]

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import gzip
 import os
+import uuid
 
 import pytest
 
-from farebox.plans.loads import csv_months_to_table, csv_to_parquet
+from farebox.plans.loads import csv_months_to_table, csv_to_parquet, load_external_csv
 from farebox.sources.schemas import YELLOW_RAW
 
 HEADER = ",".join(f.name for f in YELLOW_RAW.fields)
@@ -61,6 +62,33 @@ def test_inferred_months_align_by_name(spark, tmp_path):
     assert rows == [(" ZB1 ", None), ("ZB3", 12.0), ("zb2", None)]
 
 
+def test_text_survives_months_that_look_like_numbers(spark, tmp_path):
+    months = {"a": ["base,zone", "ZB1,1", "0012,2"], "b": ["base,zone", "0034,3", "12,4.5"], "c": ["base,zone", ",5"]}
+    for name, lines in months.items():
+        _write_gz(tmp_path / name / "part.csv.gz", lines)
+    table = csv_months_to_table(spark, [str(tmp_path / n) for n in months], str(tmp_path / "out"))
+    assert dict(table.dtypes) == {"base": "string", "zone": "double"}
+    assert {(r.base, r.zone) for r in table.collect()} == {("ZB1", 1), ("0012", 2), ("0034", 3), ("12", 4.5), (None, 5)}
+    digits = csv_months_to_table(spark, [str(tmp_path / "b")], str(tmp_path / "digits"))
+    assert {r.base for r in digits.collect()} == {"0034", "12"}
+
+
+def test_external_csv_ignores_surplus_fields_and_fails_on_bad_values(spark, tmp_path):
+    _write_gz(tmp_path / "csv" / "yellow_tripdata_2022-01.csv.gz", [HEADER, _row("2022-01-03 10:00:00")])
+    wider = tmp_path / "csv" / "yellow_tripdata_2023-01.csv.gz"
+    _write_gz(wider, [HEADER + ",more,fields", _row("2023-01-03 10:00:00") + ",x,1"])
+    name = f"trips_{uuid.uuid4().hex[:8]}"
+    rows = {r.filename: r for r in load_external_csv(spark, str(tmp_path / "csv"), name).collect()}
+    assert sorted(rows) == ["yellow_tripdata_2022-01.csv", "yellow_tripdata_2023-01.csv"]
+    row = rows["yellow_tripdata_2023-01.csv"]
+    assert row.VendorID == "2" and row.congestion_surcharge is None and str(row.fare_amount) == "10.500000000"
+    assert all(c.description for c in spark.catalog.listColumns(name))
+    _write_gz(wider, [HEADER, _row("2023-01-03 10:00:00", fare="ten")])
+    with pytest.raises(Exception, match="ten"):
+        load_external_csv(spark, str(tmp_path / "csv"), name)
+    spark.sql(f"DROP TABLE {name}")
+
+
 def test_ship_package_uses_a_local_archive_for_a_remote_checkpoint_folder(monkeypatch):
     """The archive handed to Spark is a real local file, whatever store the
     checkpoint folder is in."""
