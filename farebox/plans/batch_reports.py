@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.time import truncate_time
 from farebox.operators.aggregates import keyed_reduce
-from farebox.operators.joins import bounded_broadcast, full_outer_join
+from farebox.operators.joins import full_outer_join
 from farebox.operators.projection import common_columns
 from farebox.operators.scoring import DistanceDurationModel, batch_score
 from farebox.plans.common import Workspace
@@ -20,7 +20,6 @@ from farebox.sinks.tables import replace_table
 from farebox.sources.files import read_table
 from farebox.sources.schemas import TIME_COLUMNS
 
-ZONE_BROADCAST_ROWS = 100_000
 
 MONTHLY_MEASURES = [("fare", "fare_amount"), ("extra", "extra"), ("mta_tax", "mta_tax"),
                     ("tip_amount", "tip_amount"), ("tolls_amount", "tolls_amount"),
@@ -100,8 +99,7 @@ def side_by_side(green: DataFrame, yellow: DataFrame, zones: DataFrame) -> DataF
     y = yellow.withColumnsRenamed({"amount": "yellow_amount",
                                    "number_records": "yellow_number_records"})
     joined = full_outer_join(g, y, ["hour", "zone"]).withColumnRenamed("zone", "location_id")
-    lookup = bounded_broadcast(zones, ZONE_BROADCAST_ROWS)
-    out = joined.join(lookup, joined["location_id"] == lookup["LocationID"], "inner")
+    out = joined.join(zones, joined["location_id"] == zones["LocationID"], "inner")
     return out.select("hour", "location_id", "green_amount",
                       "green_number_records", "yellow_amount", "yellow_number_records",
                       "Borough", "Zone", "service_zone")

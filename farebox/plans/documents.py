@@ -2,47 +2,26 @@
 
 Documents are split into chunks of whole words covering the entire text, and
 every chunk is embedded.  The embedder is a parameter: any callable from a
-list of texts to a list of vectors, run on the executors.  The default is a
-deterministic feature-hashing embedder, so the store can be rebuilt and
-tested without a hosted model.
+list of texts to a list of vectors, run on the executors.  Without one, chunks
+are embedded by hashing their words, so the store can be built and tested
+without a model.
 """
 
 from __future__ import annotations
 
-import zlib
-
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.operators.retrieval import embed_documents
+from farebox.operators.retrieval import embed_documents, hash_documents
 from farebox.plans.common import Workspace
 from farebox.sinks.tables import replace_table
 from farebox.sources.files import read_table
 
 
-class HashingEmbedder:
-    """Signed feature hashing of lower-cased words into ``dim`` buckets,
-    scaled to unit length (all-zero for an empty text)."""
-
-    def __init__(self, dim: int = 64):
-        self.dim = dim
-
-    def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        out = []
-        for text in texts:
-            vec = np.zeros(self.dim, dtype=np.float64)
-            for word in (text or "").lower().split():
-                h = zlib.crc32(word.encode("utf-8"))
-                vec[h % self.dim] += 1.0 if (h >> 31) & 1 == 0 else -1.0
-            norm = np.linalg.norm(vec)
-            out.append(vec / norm if norm > 0 else vec)
-        return out
-
-
 def document_embeddings(spark: SparkSession, sf_dir: str, chunk_words: int = 200,
                         dim: int = 64, embedder=None) -> DataFrame:
     """Replace the vector store with one embedded row per document chunk."""
     ws = Workspace(spark, "document_embeddings")
     docs = read_table(spark, sf_dir, "documents", ["doc_id", "text"])
-    store = embed_documents(docs, embedder or HashingEmbedder(dim), chunk_words=chunk_words)
+    store = embed_documents(docs, embedder, chunk_words=chunk_words) if embedder \
+        else hash_documents(docs, dim, chunk_words=chunk_words)
     return replace_table(store, ws.path("document_store"))

@@ -1,8 +1,7 @@
 """Analytical questions over the raw trip tables.
 
 Each job reads only the columns it needs; time filters are written as
-ranges on the raw timestamp so they reach the Parquet reader, and the zone
-lookup is broadcast after a size check.
+ranges on the raw timestamp so they reach the Parquet reader.
 """
 
 from __future__ import annotations
@@ -12,16 +11,13 @@ from pyspark.sql import functions as F
 
 from farebox.functions.time import duration_hours
 from farebox.operators.filters import filter_between, filter_day
-from farebox.operators.joins import bounded_broadcast
 from farebox.plans.common import Workspace
 from farebox.sinks.tables import replace_table
 from farebox.sources.files import read_table
 
-ZONE_BROADCAST_ROWS = 100_000
-
 
 def _zones(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return bounded_broadcast(read_table(spark, sf_dir, "taxi_zones"), ZONE_BROADCAST_ROWS)
+    return read_table(spark, sf_dir, "taxi_zones")
 
 
 def short_trip_count(spark: SparkSession, sf_dir: str, lo: str = "2022-11-01 00:00:00",

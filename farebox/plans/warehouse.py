@@ -8,10 +8,9 @@ Lineage::
     taxi_zones   -> zone_dimension ------------------------------/
 
 The models are lazy functions of DataFrames.  The jobs write the fact once
-(partitioned by pickup month) and build the mart from the stored fact.  Zones
-are a bounded dimension and are broadcast; the only shuffles are the
-deduplication on the trip key and the final aggregate, which combines hot
-zones inside each task first.
+(partitioned by pickup month) and build the mart from the stored fact.  The
+shuffles are the deduplication on the trip key, the layout of the stored fact by
+month, and the final aggregate, which combines hot zones inside each task first.
 """
 
 from __future__ import annotations
@@ -38,13 +37,6 @@ from farebox.sinks.tables import (
 from farebox.sources.files import read_table
 from farebox.sources.schemas import struct
 
-# Maximum rows of the zone lookup that is broadcast to every task.
-ZONE_BROADCAST_ROWS = 100_000
-
-# Most distinct pickup months of one increment that are broadcast to prune
-# the fact's partitions.
-MAX_INCREMENT_MONTHS = 100_000
-
 STAGED_GREEN = struct(
     "vendor_id int, rate_code_id int, pickup_location_id int, dropoff_location_id int, "
     "pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, store_and_fwd_flag string, "
@@ -157,6 +149,15 @@ def union_trips(green: DataFrame, yellow: DataFrame) -> DataFrame:
     return g.select(*cols).unionByName(y.select(*cols))
 
 
+def key_trips(unioned: DataFrame) -> DataFrame:
+    """Add the trip id and the payment description; a NULL payment type is 0."""
+    return unioned.withColumns({
+        "trip_id": surrogate_key(TRIP_KEY),
+        "payment_type": F.coalesce(F.col("payment_type"), F.lit(0)),
+    }).withColumn("payment_type_description",
+                  map_codes("payment_type", PAYMENT_DESCRIPTIONS, default="Unknown"))
+
+
 def clean_trips(unioned: DataFrame) -> DataFrame:
     """Key, label and deduplicate unioned trips.
 
@@ -164,17 +165,12 @@ def clean_trips(unioned: DataFrame) -> DataFrame:
     drop-off survives, NULL last; remaining columns break ties so the
     survivor is deterministic.
     """
-    keyed = unioned.withColumns({
-        "trip_id": surrogate_key(TRIP_KEY),
-        "payment_type": F.coalesce(F.col("payment_type"), F.lit(0)),
-    }).withColumn("payment_type_description",
-                  map_codes("payment_type", PAYMENT_DESCRIPTIONS, default="Unknown"))
     extra = [c for c in unioned.columns if c not in CLEAN_COLUMNS]
     tie_breakers = [c for c in CLEAN_COLUMNS + extra
                     if c not in TRIP_KEY + ["trip_id", "dropoff_datetime"]]
     order = [F.col("dropoff_datetime").asc_nulls_last()] + \
             [F.col(c).asc_nulls_last() for c in tie_breakers]
-    return dedup_first(keyed, TRIP_KEY, order).select(*CLEAN_COLUMNS, *extra)
+    return dedup_first(key_trips(unioned), TRIP_KEY, order).select(*CLEAN_COLUMNS, *extra)
 
 
 def zone_dimension(zones: DataFrame) -> DataFrame:
@@ -198,7 +194,7 @@ def build_fact(clean: DataFrame, zones_dim: DataFrame, extra=()) -> DataFrame:
     joined = role_join(clean, zones_dim, "location_id", {
         "pu": ("pickup_location_id", {"borough": "pickup_borough", "zone": "pickup_zone"}),
         "do": ("dropoff_location_id", {"borough": "dropoff_borough", "zone": "dropoff_zone"}),
-    }, how="left", max_rows=ZONE_BROADCAST_ROWS)
+    }, how="left")
     joined = joined.withColumn("trip_duration_minutes",
                                duration_minutes("pickup_datetime", "dropoff_datetime"))
     return joined.select(*[F.col(f.name).cast(f.dataType) for f in FACT_SCHEMA.fields],
@@ -337,11 +333,8 @@ def write_fact(ws: Workspace, fact: DataFrame) -> DataFrame:
     """Enforce the fact's column contract, write it partitioned by pickup
     month, and return the stored table.
 
-    The deduplication has already spread trips evenly over tasks by their
-    key, so no further shuffle is needed: each task sorts its rows by month
-    and pickup time and writes one file per month it holds.  No task holds a
-    whole busy month, and row groups are ordered by pickup time so time
-    filters skip them.
+    Each month gets few files, busy months are split over tasks, and row groups
+    are ordered by pickup time so time filters skip them.
     """
     check_contract(fact, FACT_SCHEMA)
     path = ws.path("fct_trips")
@@ -387,19 +380,22 @@ def mart_quality_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
     return q.run_checks(_build_mart(spark, sf_dir, ws), mart_checks())
 
 
-def mart_row_count(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stored_mart(spark: SparkSession, sf_dir: str, mart: str | None, job: str) -> DataFrame:
+    """The mart stored at ``mart``, or a new one built from the input tables."""
+    return spark.read.parquet(mart) if mart else _build_mart(spark, sf_dir, Workspace(spark, job))
+
+
+def mart_row_count(spark: SparkSession, sf_dir: str, mart: str | None = None) -> DataFrame:
     """Number of rows of the monthly zone revenue mart."""
-    ws = Workspace(spark, "mart_row_count")
-    return _build_mart(spark, sf_dir, ws).agg(F.count(F.lit(1)).alias("rows"))
+    return stored_mart(spark, sf_dir, mart, "mart_row_count").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def best_month_by_zone(spark: SparkSession, sf_dir: str, service: str = "Green",
-                       year: int = 2022) -> DataFrame:
+                       year: int = 2022, mart: str | None = None) -> DataFrame:
     """Each zone's best monthly total revenue in one year (not the yearly sum)."""
-    ws = Workspace(spark, "best_month_by_zone")
-    mart = _build_mart(spark, sf_dir, ws)
+    revenue = stored_mart(spark, sf_dir, mart, "best_month_by_zone")
     lo, hi = f"{year:04d}-01-01", f"{year:04d}-12-01"
-    rows = mart.filter((F.col("service_type") == service) &
+    rows = revenue.filter((F.col("service_type") == service) &
                        F.col("revenue_month").between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))
     return (rows.groupBy(F.year("revenue_month").alias("revenue_year"), "pickup_zone", "service_type")
                 .agg(F.max("revenue_monthly_total_amount").alias("max_monthly_total"))
@@ -407,12 +403,11 @@ def best_month_by_zone(spark: SparkSession, sf_dir: str, service: str = "Green",
 
 
 def trips_in_month(spark: SparkSession, sf_dir: str, service: str = "Green",
-                   month: str = "2022-10") -> DataFrame:
+                   month: str = "2022-10", mart: str | None = None) -> DataFrame:
     """Trips of one service in one month, summed over the mart's zones."""
-    ws = Workspace(spark, "trips_in_month")
-    mart = _build_mart(spark, sf_dir, ws)
+    revenue = stored_mart(spark, sf_dir, mart, "trips_in_month")
     label = F.date_format("revenue_month", "yyyy-MM")
-    return (mart.filter((F.col("service_type") == service) & (label == month))
+    return (revenue.filter((F.col("service_type") == service) & (label == month))
                 .groupBy(label.alias("revenue_year_month"), "service_type")
                 .agg(F.sum("total_monthly_trips").cast("long").alias("trips")))
 
@@ -423,48 +418,72 @@ def trips_in_month(spark: SparkSession, sf_dir: str, service: str = "Green",
 
 def merge_fact_increment(ws: Workspace, path: str, source: DataFrame,
                          ts: str = "pickup_datetime", key: str = "trip_id",
-                         part: str = "pickup_month") -> DataFrame:
-    """Merge source trips newer than the target's latest pickup, by ``key``.
+                         part: str = "pickup_month") -> dict[str, int]:
+    """Merge source trips newer than the target's latest pickup, by ``key``;
+    returns the rows inserted and replaced.
 
     The target is partitioned by pickup month.  A trip's key includes its
     pickup time, so a replaced row always lives in a month the increment
-    touches: only those months are rewritten.  Columns new in the source are
-    added the way Parquet schema evolution does it: rewritten partitions
-    carry them, older files read NULL.
+    touches: only those months are rewritten.  The target keeps every column it
+    has ever had: a column that one side lacks is NULL in its rows.
     """
     spark = ws.spark
-    stored = read_or_none(spark, path)
-    if stored is not None:
-        stored = spark.read.option("mergeSchema", "true").parquet(path)
+    stored = stored_fact(spark, path)
     increment = newer_than_target(stored, source, ts, partition=part).withColumn(
         part, F.trunc(F.to_date(ts), "MM"))
-    if stored is not None:
-        # The increment feeds the month list, the anti join and the union:
-        # compute it once (only new trips) instead of once per use.
-        increment = increment.checkpoint(eager=True)
+    # The increment feeds the month list, the joins and the union: compute it
+    # once (only new trips) instead of once per use.
+    increment = increment.checkpoint(eager=True)
     if stored is None:
-        clustered_by_time(increment, part, ts).write.mode("overwrite") \
-            .partitionBy(part).parquet(path)
-    else:
-        cols = list(source.columns) + [part]
-        target = add_new_columns(stored, increment).select(*cols)
-        # Only the increment's months are read and rewritten.
-        touched = restrict_to_partitions(target, part, increment, MAX_INCREMENT_MONTHS)
-        merged = upsert_rows(touched, increment.select(*cols), key)
-        overwrite_partitions(merged, path, [part])
-    return spark.read.option("mergeSchema", "true").parquet(path).select(*source.columns)
-
-
-def trip_fact_incremental(spark: SparkSession, sf_dir: str,
-                          cutoff: str = "2023-07-01 00:00:00") -> DataFrame:
+        clustered_by_time(increment, part, ts).write.mode("overwrite").partitionBy(part).parquet(path)
+        return {"inserted": increment.count(), "replaced": 0}
+    touched = restrict_to_partitions(add_new_columns(stored, increment), part, increment)
+    replaced = increment.join(touched.select(key), key, "left_semi").count()
+    counts = {"inserted": increment.count() - replaced, "replaced": replaced}
+    if any(counts.values()):
+        merged = upsert_rows(touched, add_new_columns(increment, touched).select(*touched.columns), key)
+        overwrite_partitions(clustered_by_time(merged, part, ts), path, [part])
+    return counts
+
+
+def stored_fact(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored fact with all columns of all its files, or None."""
+    if read_or_none(spark, path) is None:
+        return None
+    return spark.read.option("mergeSchema", "true").parquet(path)
+
+
+def trip_fact_incremental(spark: SparkSession, sf_dir: str, cutoff: str = "2023-07-01 00:00:00",
+                          target: str | None = None) -> DataFrame:
     """First run loads trips before ``cutoff``; the second run merges the full
-    input with a strict high-water mark on the pickup time."""
+    input with a strict high-water mark on the pickup time.
+
+    ``target`` names a fact that lasts from call to call; by default it is new.
+    """
     ws = Workspace(spark, "trip_fact_incremental")
-    path = ws.path("fct_trips")
+    path = target or ws.path("fct_trips")
+    fact = fact_rows(spark, sf_dir)
+    merge_fact_increment(ws, path, fact.filter(F.col("pickup_datetime") < F.lit(cutoff).cast("timestamp_ntz")))
+    merge_fact_increment(ws, path, fact)
+    return stored_fact(spark, path).select(*FACT_SCHEMA.fieldNames())
+
+
+def incremental_fact_rerun(spark: SparkSession, sf_dir: str, cutoff: str = "2023-07-01 00:00:00",
+                           target: str | None = None) -> DataFrame:
+    """Load the same increment twice; the second time must change nothing.
+
+    The rows that each run inserted and replaced are stored as ``merge_runs``.
+    """
+    ws = Workspace(spark, "incremental_fact_rerun")
+    path = target or ws.path("fct_trips")
     fact = fact_rows(spark, sf_dir)
     first = fact.filter(F.col("pickup_datetime") < F.lit(cutoff).cast("timestamp_ntz"))
-    merge_fact_increment(ws, path, first)
-    return merge_fact_increment(ws, path, fact_rows(spark, sf_dir))
+    runs = [merge_fact_increment(ws, path, source) for source in (first, fact, fact)]
+    report = [(number, run["inserted"], run["replaced"]) for number, run in enumerate(runs, 1)]
+    spark.createDataFrame(report, "run int, inserted long, replaced long").write.parquet(ws.path("merge_runs"))
+    if any(runs[-1].values()):
+        raise AssertionError(f"loading the same increment again changed the fact: {runs[-1]}")
+    return stored_fact(spark, path).select(*FACT_SCHEMA.fieldNames())
 
 
 def fact_schema_evolution(spark: SparkSession, sf_dir: str,
@@ -478,7 +497,8 @@ def fact_schema_evolution(spark: SparkSession, sf_dir: str,
         F.col("pickup_datetime") < F.lit(cutoff).cast("timestamp_ntz")))
     source = _fact_with_surcharge(spark, sf_dir).filter(
         F.col("pickup_datetime") >= F.lit(cutoff).cast("timestamp_ntz"))
-    return merge_fact_increment(ws, path, source)
+    merge_fact_increment(ws, path, source)
+    return stored_fact(spark, path).select(*source.columns)
 
 
 def _fact_with_surcharge(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -114,6 +115,23 @@ def join_path(base: str, *parts: str) -> str:
     return path
 
 
+@contextmanager
+def shuffle_files_removed(spark: SparkSession):
+    """Remove the shuffle files of each action in the block as soon as it ends.
+
+    Jobs of several steps that store their results in between need no shuffle
+    files of earlier steps.  A DataFrame computed in the block must not be
+    computed again after it.
+    """
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 _SHIPPED_KEY = "spark.farebox.pyfile"
 
 

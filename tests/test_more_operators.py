@@ -11,10 +11,13 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from farebox.functions.time import to_naive_utc
+from farebox.operators import retrieval
 from farebox.operators.retrieval import embed_documents, top_k_cosine
 from farebox.operators.scoring import row_transform
+from farebox.plans.loads import DERBY_DRIVER
+from farebox.sinks.jdbc import jdbc_replace_then_append, jdbc_scan
 from farebox.streaming import trips
-from farebox.streaming.jobs import run_to_end, stream_jdbc_sink
+from farebox.streaming.jobs import jdbc_batch_writer, run_to_end, stream_to_jdbc
 
 
 def hashed_embedder(texts):
@@ -70,20 +73,40 @@ def test_sessions_merge_events_exactly_one_gap_apart(spark):
                    (T(2022, 10, 1, 0, 10, 1), T(2022, 10, 1, 0, 15, 1), 1)]
 
 
-def test_stream_jdbc_sink_appends_each_batch(spark, tmp_path):
+def test_stream_appends_each_batch_to_a_database_table(spark, tmp_path):
     src = tmp_path / "src"
-    spark.createDataFrame([(1,), (2,)], "k int").write.parquet(str(src / "a"))
-    stream = spark.readStream.schema("k int").parquet(str(src / "*"))
     url = f"jdbc:derby:memory:sinktest_{uuid.uuid4().hex[:8]};create=true"
-    driver = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
-    run_to_end(stream_jdbc_sink(stream, url, "results", str(tmp_path / "ckpt"), driver, available_now=True))
-    spark.createDataFrame([(3,)], "k int").write.parquet(str(src / "b"))
-    stream = spark.readStream.schema("k int").parquet(str(src / "*"))
-    run_to_end(stream_jdbc_sink(stream, url, "results", str(tmp_path / "ckpt"), driver, available_now=True))
-    back = spark.read.format("jdbc").option("url", url).option("dbtable", "results") \
-        .option("driver", driver).load()
-    assert sorted(r.k for r in back.collect()) == [1, 2, 3]
-    assert sorted({r.batch_id for r in back.collect()}) == [0, 1]
+    write = jdbc_batch_writer(url, "results", "run", DERBY_DRIVER)
+    for name, keys in (("a", [1, 2]), ("b", [3])):
+        spark.createDataFrame([(k,) for k in keys], "k int").write.parquet(str(src / name))
+        stream = spark.readStream.schema("k int").parquet(str(src / "*"))
+        run_to_end(stream_to_jdbc(stream, write, str(tmp_path / "ckpt"), available_now=True))
+    back = jdbc_scan(spark, url, "results", DERBY_DRIVER).collect()
+    assert sorted(r.k for r in back) == [1, 2, 3]
+    assert sorted({r.batch_id for r in back}) == [0, 1]
+
+
+def test_database_reads_in_parts(spark):
+    url = f"jdbc:derby:memory:parts_{uuid.uuid4().hex[:8]};create=true"
+    assert jdbc_replace_then_append(spark.range(100), url, "numbers", driver=DERBY_DRIVER)["rows_before"] == 0
+    audit = jdbc_replace_then_append(spark.range(50), url, "numbers", driver=DERBY_DRIVER)
+    assert audit == {"rows_before": 100, "rows_sent": 50, "rows_after": 50}
+    rows = jdbc_scan(spark, url, 'select "id" from numbers', DERBY_DRIVER, '"id"', 0, 50, 4)
+    assert rows.rdd.getNumPartitions() == 4 and rows.count() == 50
+
+
+def test_retrieval_leaves_out_unusable_vectors(spark, monkeypatch):
+    nan = float("nan")
+    store = spark.createDataFrame([(1, [1.0, 0.0]), (2, None), (3, [nan, 1.0]), (4, [0.0, 0.0]), (5, [1.0]),
+                                   (6, [None, 1.0]), (7, [1.0, 1.0]), (8, []), (9, [2.0, 0.0])],
+                                  "vec_id long, embedding array<float>")
+    questions = spark.createDataFrame([(100, [3.0, 0.0]), (101, None), (102, [0.0, 5.0]), (103, [1.0, 2.0, 3.0])],
+                                      "vec_id long, embedding array<float>")
+    want = [(100, 1, 1), (100, 2, 9), (102, 1, 7), (102, 2, 1)]
+    for block in (10_000, 1):  # the number of blocks changes nothing
+        monkeypatch.setattr(retrieval, "QUESTIONS_PER_BLOCK", block)
+        rows = top_k_cosine(questions, store, 2).collect()
+        assert sorted((r.question_id, r["rank"], r.vec_id) for r in rows) == want
 
 
 def test_check_scalar_and_load_audit(spark, tmp_path):
@@ -102,8 +125,8 @@ def test_check_scalar_and_load_audit(spark, tmp_path):
 def test_fetch_resources(spark):
     from farebox.sources.api import fetch_resources
 
-    requests = spark.createDataFrame([("ISBN:1",), ("ISBN:2",)], "resource string")
-    out = fetch_resources(spark, requests, lambda r: (200, '{"%s": {"title": "t"}}' % r))
+    requests = spark.createDataFrame([("ISBN:1",), ("ISBN:2",)], "isbn string")
+    out = fetch_resources(spark, requests, lambda r: (200, '{"%s": {"title": "t"}}' % r), column="isbn")
     assert sorted(r.resource for r in out.collect()) == ["ISBN:1", "ISBN:2"]
 
 
