@@ -8,9 +8,9 @@ middle of different paragraphs.  For that, fixed spans of words start where a
 shingle's hash is the smallest around, which is the same place in every copy, so
 equal passages of 50 words or more always have an equal span.
 
-Linked spans form groups by connected components.  The first span of a group
-stays and the others are to be removed; overlapping spans of a document are
-joined.
+Linked spans form groups by connected components.  The document with
+the smallest id keeps its spans of a group and the others lose theirs;
+overlapping spans of a document are joined.
 
 Defined results: null and empty texts have no spans; a passage that repeats only
 within one document is left alone; repeated rows with one identifier count as
@@ -60,44 +60,82 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def anchored_spans(shingles: np.ndarray) -> np.ndarray:
-    """Starts of spans: the smallest hash of each run of 26 shingles."""
-    around = SPAN_WORDS + 1
-    last = len(shingles) - (SPAN_WORDS - SHINGLE_WORDS)  # a span needs all its words
-    if last <= 0:
-        return np.empty(0, np.int64)
-    if last <= around:
-        return np.array([int(shingles[:last].argmin())])
-    views = np.lib.stride_tricks.sliding_window_view(shingles[:last], around)
-    return np.unique(views.argmin(1) + np.arange(len(views)))
-
-
-def _spans(text: str) -> tuple[list[int], list[int], list[int], list[list[int] | None]]:
-    """Content hash, first word, number of words and bands (paragraphs only) of all spans."""
-    lines = [line.encode("utf-8") for line in text.split("\n")]
-    words = [line.lower().split() for line in lines]
-    hashes = word_hashes([w for ws in words for w in ws])
-    contents, firsts, sizes, bands = [], [], [], []
-    start = 0
-    for line, size in zip(lines, map(len, words)):
-        if size >= SPAN_WORDS:
-            own = shingle_hashes(hashes[start:start + size])
-            mixed = own * _MULTIPLIERS[..., None]
-            least = (mixed ^ mixed >> np.uint64(32)).min(-1)
-            keys = (least[:, 0] * np.uint64(31) + least[:, 1]) ^ np.arange(len(least), dtype=np.uint64)
-            contents.append(xxh64_intdigest(line, LINE_SEED))
-            firsts.append(start)
-            sizes.append(size)
-            bands.append(keys.view(np.int64).tolist())
-        start += size
-    shingles = shingle_hashes(hashes)
-    starts = anchored_spans(shingles)
-    joined = np.zeros(len(starts), np.uint64)
+def smallest_of_runs(values: np.ndarray, size: int) -> np.ndarray:
+    """The smallest of every ``size`` neighbouring values."""
+    covered = 1
+    while covered < size:
+        step = min(covered, size - covered)
+        values = np.minimum(values[:-step], values[step:])
+        covered += step
+    return values
+
+
+def anchors(shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Where spans start: at the smallest hash of each run of 26 shingles.
+
+    Runs lie within one text; a text's shingles with a whole span after them go
+    from its start to its end in ``ends``.  A shorter text has one run.
+    """
+    size = SPAN_WORDS + 1
+    # The position breaks ties, and tells where the smallest hash stands.
+    marked = shingles >> np.uint64(32) << np.uint64(32) | np.arange(len(shingles), dtype=np.uint64)
+    found = []
+    if len(shingles) >= size:
+        inside = np.zeros(len(shingles) + 1, np.int64)
+        long = ends - starts >= size
+        np.add.at(inside, starts[long], 1)
+        np.add.at(inside, ends[long] - size + 1, -1)
+        found.append(smallest_of_runs(marked, size)[np.cumsum(inside)[:len(shingles) - size + 1] > 0])
+    short = (ends > starts) & (ends - starts < size)
+    found.append(smallest_of_slices(marked, starts[short], ends[short]))
+    return np.unique(np.concatenate(found) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+
+
+def smallest_of_slices(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The smallest value of each slice; slices are in order and not empty."""
+    if not len(starts):
+        return values[:0]
+    cuts = np.column_stack([starts, ends]).ravel()
+    return np.minimum.reduceat(np.append(values, values[-1:]), cuts)[::2]
+
+
+def find_spans(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, first word, number of words and content hash of all spans,
+    and the bands of the paragraphs among them, which come first."""
+    words: list[bytes] = []
+    text_starts, lines = [], []  # of lines: text, first word, words, content hash
+    for number, text in enumerate(texts):
+        text_starts.append(len(words))
+        for line in (text or "").encode("utf-8").split(b"\n"):
+            own = line.lower().split()
+            if len(own) >= SPAN_WORDS:
+                lines.append((number, len(words), len(own), xxh64_intdigest(line, LINE_SEED)))
+            words += own
+    text_starts = np.array(text_starts)
+    text_ends = np.append(text_starts[1:], len(words))
+    shingles = shingle_hashes(word_hashes(words))
+
+    line_text, line_first, line_size, line_content = np.array(lines, np.uint64).reshape(-1, 4).T
+    first = line_first.astype(np.int64)
+    last = first + line_size.astype(np.int64) - SHINGLE_WORDS + 1
+    keys = []
+    for band in _MULTIPLIERS:
+        key = np.full(len(lines), len(keys), np.uint64)
+        for multiplier in band:
+            mixed = shingles * multiplier
+            key = key * np.uint64(31) + smallest_of_slices(mixed ^ mixed >> np.uint64(32), first, last)
+        keys.append(key)
+
+    at = anchors(shingles, text_starts, np.maximum(text_ends - SPAN_WORDS + 1, text_starts))
+    content = np.zeros(len(at), np.uint64)
     for k in range(0, SPAN_WORDS, SHINGLE_WORDS):
-        joined = (joined ^ shingles[starts + k]) * np.uint64(0xD6E8FEB86659FD93)
-        joined ^= joined >> np.uint64(32)
-    return ([*contents, *joined.tolist()], [*firsts, *starts.tolist()],
-            [*sizes, *[SPAN_WORDS] * len(starts)], [*bands, *[None] * len(starts)])
+        content = (content ^ shingles[at + k]) * np.uint64(0xD6E8FEB86659FD93)
+        content ^= content >> np.uint64(32)
+    text_of = np.searchsorted(text_starts, at, side="right") - 1
+    numbers = np.concatenate([line_text.astype(np.int64), text_of])
+    return (numbers, np.concatenate([first, at]) - text_starts[numbers],
+            np.concatenate([line_size.astype(np.int64), np.full(len(at), SPAN_WORDS)]),
+            np.concatenate([line_content, content]), np.column_stack(keys))
 
 
 def spans(docs: DataFrame) -> DataFrame:
@@ -105,16 +143,13 @@ def spans(docs: DataFrame) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in bounded_batches(batch, 1):
-                ids, columns = [], ([], [], [], [])
-                for number, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    found = _spans(text or "")
-                    ids += [number] * len(found[0])
-                    for column, values in zip(columns, found):
-                        column += values
+                numbers, first, size, content, bands = find_spans(part.column(1).to_pylist())
+                cuts = np.arange(len(bands) + 1) * bands.shape[1]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.array(columns[0], np.uint64).view(np.int64)), pa.array(ids, pa.int64()),
-                     pa.array(columns[1], pa.int32()), pa.array(columns[2], pa.int32()),
-                     pa.array(columns[3], pa.list_(pa.int64()))],
+                    [pa.array(content.view(np.int64)), part.column(0).take(pa.array(numbers)),
+                     pa.array(first.astype(np.int32)), pa.array(size.astype(np.int32)),
+                     pa.concat_arrays([pa.ListArray.from_arrays(cuts.astype(np.int32), bands.view(np.int64).ravel()),
+                                       pa.nulls(len(numbers) - len(bands), pa.list_(pa.int64()))])],
                     names=["content", "id", "first", "size", "bands"])
 
     return docs.mapInArrow(find, "content long, id long, first int, size int, bands array<long>")
@@ -140,42 +175,53 @@ def _similar(lines: list[str], similarity: float) -> list[tuple[int, int]]:
 
 def similar_paragraphs(docs: DataFrame, found: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Links between contents of different paragraphs that are similar enough."""
-    keys = (found.filter("bands is not null").groupBy("content").agg(F.first("bands").alias("bands"))
-            .select("content", F.explode("bands").alias("band")))
+    # One column per band keeps this a hash aggregate, which combines copies
+    # of a common line before they are shuffled.
+    keys = (found.filter("bands is not null").groupBy("content")
+            .agg(*[F.first(F.col("bands")[k]).alias(f"band_{k}") for k in range(len(_MULTIPLIERS))])
+            .select("content", F.explode(F.array(*[f"band_{k}" for k in range(len(_MULTIPLIERS))])).alias("band")))
 
     def colliding(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches):
-            _, places, counts = np.unique(rows.column(0).to_numpy(), return_inverse=True, return_counts=True)
-            yield from rows.filter(pa.array(counts[places] > 1)).to_batches()
+            bands, contents = (c.to_numpy().view(np.uint64) for c in rows.columns)
+            starts = np.flatnonzero(np.append(True, bands[1:] != bands[:-1]))
+            sizes = np.diff(np.append(starts, len(bands)))
+            # A bucket is named for its members, so that the same ones under
+            # another band are verified once.
+            names = np.repeat(np.add.reduceat(contents * np.uint64(0x9E3779B97F4A7C15), starts), sizes)
+            shared = np.repeat(sizes > 1, sizes)
+            yield pa.RecordBatch.from_pydict({"bucket": names[shared].view(np.int64),
+                                              "content": contents[shared].view(np.int64)})
 
     path = join_path(new_workspace(docs.sparkSession, "paragraphs"), "collisions")
     (keys.select("band", "content").repartition("band").sortWithinPartitions("band")
-     .mapInArrow(colliding, "band long, content long").write.parquet(path))
+     .mapInArrow(colliding, "bucket long, content long").distinct().write.parquet(path))
     collisions = docs.sparkSession.read.parquet(path)
-    lines = (docs.select(F.explode(F.split("text", "\n")).alias("line"))
+    shortest = 2 * SPAN_WORDS - 1  # letters of a paragraph with enough words
+    lines = (docs.select(F.explode(F.split("text", "\n")).alias("line")).filter(F.length("line") >= shortest)
              .withColumn("content", F.xxhash64("line"))
-             .join(collisions.select("content").distinct(), "content", "left_semi")
+             .join(collisions.select("content").distinct().hint("shuffle_hash"), "content", "left_semi")
              .groupBy("content").agg(F.first("line").alias("line")))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches):
-            bands, contents = rows.column(0).to_numpy(), rows.column(1).to_numpy()
-            cuts = [0, *(np.flatnonzero(np.diff(bands)) + 1), len(bands)]
+            buckets, contents = rows.column(0).to_numpy(), rows.column(1).to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(buckets)) + 1), len(buckets)]
             links = [(contents[a + i], contents[a + j]) for a, b in zip(cuts[:-1], cuts[1:])
                      for i, j in _similar(rows.column(2)[a:b].to_pylist(), similarity)]
             yield pa.RecordBatch.from_pydict(
                 {name: pa.array([link[k] for link in links], pa.int64()) for k, name in enumerate("ab")})
 
-    return (collisions.join(lines, "content").select("band", "content", "line")
-            .repartition("band").sortWithinPartitions("band").mapInArrow(verify, "a long, b long").distinct())
+    return (collisions.join(lines, "content").select("bucket", "content", "line")
+            .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(verify, "a long, b long").distinct())
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       similarity: float = SIMILARITY) -> DataFrame:
     """``id``, ``first_word``, ``last_word`` and ``stays`` of repeated passages.
 
-    Passages with ``stays`` are the first of their groups; removing the others
-    leaves one copy of each.
+    A passage stays in the document with the smallest id; removing the others
+    leaves it in that document alone.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -185,15 +231,15 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     found = spark.read.parquet(path)
 
     roots = connected_components(similar_paragraphs(rows, found, similarity))
-    place = F.struct("id", "first")
-    groups = found.groupBy("content").agg(F.min(place).alias("least"), F.max("id").alias("most"))
+    groups = found.groupBy("content").agg(F.min("id").alias("least"), F.max("id").alias("most"))
     linked = groups.join(roots, F.col("content") == F.col("node")).groupBy("root").agg(
         F.min("least").alias("least"), F.max("most").alias("most"))
-    alone = groups.filter("most > least.id").join(roots, F.col("content") == F.col("node"), "left_anti")
-    repeated = (roots.join(linked.filter("most > least.id"), "root").select(F.col("node").alias("content"), "least")
+    alone = groups.filter("most > least").join(roots, F.col("content") == F.col("node"), "left_anti")
+    repeated = (roots.join(linked.filter("most > least"), "root").select(F.col("node").alias("content"), "least")
                 .union(alone.select("content", "least")))
-    members = found.join(repeated, "content").select(
-        "id", "first", (F.col("first") + F.col("size") - 1).alias("last"), (place == F.col("least")).alias("stays"))
+    # Few spans repeat: a hash table of those avoids sorting all the others.
+    members = found.join(repeated.hint("shuffle_hash"), "content").select(
+        "id", "first", (F.col("first") + F.col("size") - 1).alias("last"), (F.col("id") == F.col("least")).alias("stays"))
 
     before = Window.partitionBy("id", "stays").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
     upto = Window.partitionBy("id", "stays").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, 0)
