@@ -9,7 +9,7 @@ training documents whose own counts are deleted from the estimates.
 Counts of words and pairs grow with the corpus and are never gathered whole.
 Documents are worked on in chunks.  A chunk sends the hash keys of its words and
 pairs with their counts, packed in one row per range of keys; a task adds up one
-range over all chunks and sends each chunk the totals that differ from its own.
+range over all chunks and sends each chunk the totals of its keys.
 
 Defined results: a null text is an empty text, which is the end token alone; a
 word never seen in training gets the equal share; repeated rows count and are
@@ -21,23 +21,60 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from farebox.llm.batches import bounded_batches
 from farebox.llm.places import with_place
-from farebox.session import join_path, new_workspace, ship_package
+from farebox.session import join_path, new_workspace, ship_package, shuffle_files_removed
 
-CHUNK_BYTES = 8 << 20  # mean text size of a chunk
+CHUNK_BYTES = 4 << 20  # mean text size of a chunk
 KEYS_PER_RANGE = 2_000_000
-END = b"\n"  # no word holds white space
+HASHED_BYTES = 1 << 19  # of text at a time
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
+# Bytes as they are hashed: A to Z in lower case, and white space as one value.
+# It and the end token's value stand in no UTF-8 text.
+SPACE, END = 0xFE, b" \xff "
+_LETTERS = np.arange(256, dtype=np.uint64)
+_LETTERS[65:91] += np.uint64(32)
+_LETTERS[list(b" \t\n\r\x0b\x0c")] = SPACE
+_POWERS = np.cumprod(np.full(1024, FACTOR))
 TEST_FOLD, WEIGHT_FOLD = 1, 0  # of five; the first is never learned from
 EM_STEPS = 50
 RATIO_STEP = 0.05  # of the logarithms that held-out pairs are counted by
 
-PACKED = "keys binary, train binary, deleted binary"
+COUNTS = "train binary, deleted binary"
+
+
+def hashed_tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each text's words and end, and the number of these per text.
+
+    A word's hash is a polynomial of its bytes, so all words of a block of texts
+    are hashed at once.
+    """
+    hashes, sizes, block, held = [], [], [], 0
+    for number, text in enumerate(texts, 1):
+        block.append((text or "").encode("utf-8"))
+        held += len(block[-1])
+        if held < HASHED_BYTES and number < len(texts):
+            continue
+        letters = _LETTERS[np.frombuffer(b"".join(t + END for t in block), np.uint8)]
+        inside = letters != SPACE
+        starts = np.flatnonzero(inside & ~np.append(False, inside[:-1]))
+        widths = np.diff(np.append(starts, len(letters)))
+        places = np.arange(len(letters) - starts[0]) - np.repeat(starts - starts[0], widths)
+        powers = np.cumprod(np.full(widths.max(), FACTOR)) if widths.max() > len(_POWERS) else _POWERS
+        values = (letters[starts[0]:] + np.uint64(1)) * powers[places]
+        values[~inside[starts[0]:]] = 0
+        words = np.add.reduceat(values, starts - starts[0])
+        hashes.append((words ^ words >> np.uint64(32)) * FACTOR)
+        ends = np.flatnonzero(letters[starts] == END[1])
+        sizes.append(np.diff(np.append(-1, ends)))
+        block, held = [], 0
+    return np.concatenate(hashes), np.concatenate(sizes)
 
 
 class Counts:
@@ -47,41 +84,41 @@ class Counts:
     """
 
     def __init__(self, texts: list[str | None], folds: np.ndarray):
-        words: list[bytes] = []
-        ends = []
-        for text in texts:
-            words += (text or "").encode("utf-8").lower().split()
-            words.append(END)
-            ends.append(len(words))
-        self.starts = np.array([0, *ends[:-1]])
-        self.sizes = np.array(ends) - self.starts
-        hashed = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+        hashed, self.sizes = hashed_tokens(texts)
+        ends = np.cumsum(self.sizes)
+        self.starts = ends - self.sizes
         # The first word follows the end of another text.
-        self.before = np.arange(-1, len(words) - 1)
-        self.before[self.starts] = np.array(ends) - 1
-        pairs = hashed[self.before] * np.uint64(0x9E3779B97F4A7C15) + hashed
+        self.before = np.arange(-1, len(hashed) - 1)
+        self.before[self.starts] = ends - 1
+        pairs = hashed[self.before] * FACTOR + hashed
         pairs = (pairs ^ pairs >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
         keys = np.concatenate([hashed & ~np.uint64(1), pairs | np.uint64(1)])
         self.folds = np.repeat(folds, self.sizes)
-        self.keys, self.places = np.unique(keys, return_inverse=True)
+        self.places, self.keys = pd.factorize(keys)
         both = np.tile(self.folds, 2)
         self.train = np.bincount(self.places[both != TEST_FOLD], minlength=len(self.keys))
         self.deleted = np.bincount(self.places[both == WEIGHT_FOLD], minlength=len(self.keys))
 
-    def ranges(self, count: int) -> Iterator[tuple[int, bytes, bytes, bytes]]:
+    def ranges(self, count: int) -> Iterator[tuple[int, ...]]:
         """Number and packed content of each range of keys."""
-        numbers = (self.keys >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)
+        order = np.argsort(self.keys)
+        keys, train, deleted = self.keys[order], self.train[order], self.deleted[order]
+        numbers = (keys >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)
         cuts = np.searchsorted(numbers, np.arange(count + 1, dtype=np.uint64))
         for number, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
             if a < b:
-                yield number, *pack(self.keys[a:b], self.train[a:b], self.deleted[a:b])
+                yield number, keys[a:b].tobytes(), pack(train[a:b]), pack(deleted[a:b])
 
     def correct(self, totals: pa.Table) -> None:
-        """Replace the counts of keys that other texts have too."""
-        for packed in zip(*(totals.column(c).to_pylist() for c in ("keys", "train", "deleted"))):
-            keys, train, deleted = unpack(*packed)
-            at = np.searchsorted(self.keys, keys)
-            self.train[at], self.deleted[at] = train, deleted
+        """Replace the counts by those of the whole corpus.
+
+        These come per range of keys, for the chunk's keys in rising order.
+        """
+        ranges = np.argsort(totals.column("range").to_numpy())
+        order = np.argsort(self.keys)
+        for counts, name in ((self.train, "train"), (self.deleted, "deleted")):
+            packed = totals.column(name).take(pa.array(ranges)).to_pylist()
+            counts[order] = np.concatenate([unpack(p) for p in packed])
 
     def of_tokens(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per token, the count of its pair, of its context and of the word."""
@@ -89,36 +126,45 @@ class Counts:
         return pair, word[self.before], word
 
 
-def pack(keys: np.ndarray, train: np.ndarray, deleted: np.ndarray) -> tuple[bytes, bytes, bytes]:
-    return keys.tobytes(), train.astype("<i8").tobytes(), deleted.astype("<i8").tobytes()
+def pack(counts: np.ndarray) -> bytes:
+    """Counts in as few bytes each as the largest needs, first bytes first: the
+    others are mostly zero and compress to nothing.  The last byte is the width."""
+    values = counts.astype(np.min_scalar_type(counts.max(initial=0)))
+    width = values.itemsize
+    return values.view(np.uint8).reshape(-1, width).T.tobytes() + bytes([width])
 
 
-def unpack(keys: bytes, train: bytes, deleted: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return np.frombuffer(keys, np.uint64), np.frombuffer(train, "<i8"), np.frombuffer(deleted, "<i8")
+def unpack(packed: bytes) -> np.ndarray:
+    width = packed[-1]
+    planes = np.frombuffer(packed, np.uint8, len(packed) - 1).reshape(width, -1)
+    return np.ascontiguousarray(planes.T).view(f"<u{width}").ravel().astype(np.int64)
 
 
 def add_up_range(pieces: pa.Table) -> pa.Table:
-    """Totals of one range of keys, for each chunk those that differ from its own.
+    """Totals of one range of keys, for each chunk in the order of its own keys.
 
     The first row also has the range's number of known words and of their tokens.
     """
-    packed = [unpack(*p) for p in zip(*(pieces.column(c).to_pylist() for c in ("keys", "train", "deleted")))]
-    keys, train, deleted = (np.concatenate(c) for c in zip(*packed))
-    known, places = np.unique(keys, return_inverse=True)
-    totals = [np.zeros(len(known), np.int64) for _ in range(2)]
-    for total, own in zip(totals, (train, deleted)):
-        np.add.at(total, places, own)
+    keys = [np.frombuffer(k, np.uint64) for k in pieces.column("keys").to_pylist()]
+    places, known = pd.factorize(np.concatenate(keys))
+    totals = [np.bincount(places, np.concatenate([unpack(c) for c in pieces.column(name).to_pylist()]), len(known))
+              .astype(np.int64) for name in ("train", "deleted")]
     words = known & np.uint64(1) == 0
     sums = [int((totals[0][words] > 0).sum()), int(totals[0][words].sum()), int(totals[1][words].sum())]
-    rows, start = [], 0
-    for own in packed:
-        at = places[start:start + len(own[0])]
-        start += len(own[0])
-        other = (totals[0][at] != own[1]) | (totals[1][at] != own[2])
-        rows.append(pack(own[0][other], totals[0][at][other], totals[1][at][other]))
+    places = np.split(places, np.cumsum([len(k) for k in keys])[:-1])
+    by_chunk: dict[int, list[int]] = {}
+    for piece, chunk in enumerate(pieces.column("chunk").to_pylist()):
+        by_chunk.setdefault(chunk, []).append(piece)
+    rows = []
+    for own in by_chunk.values():
+        at = places[own[0]]
+        if len(own) > 1:  # a chunk whose rows were read in several parts
+            _, first = np.unique(np.concatenate([keys[k] for k in own]), return_index=True)
+            at = np.concatenate([places[k] for k in own])[first]
+        rows.append([pack(total[at]) for total in totals])
     names = ("words", "tokens", "deleted_tokens")
-    return pa.table({"chunk": pieces.column("chunk")}
-                    | {n: pa.array(c, pa.binary()) for n, c in zip(("keys", "train", "deleted"), zip(*rows))}
+    return pa.table({"range": [pieces.column("range")[0].as_py()] * len(rows), "chunk": list(by_chunk)}
+                    | {n: pa.array(c, pa.binary()) for n, c in zip(("train", "deleted"), zip(*rows))}
                     | {n: pa.array([s] + [0] * (len(rows) - 1), pa.int64()) for n, s in zip(names, sums)})
 
 
@@ -184,20 +230,21 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                             names=["range", "chunk", "keys", "train", "deleted"])
 
     path = join_path(new_workspace(spark, "language-model"), "totals")
-    (rows.mapInArrow(send, f"range long, chunk long, {PACKED}").groupBy("range")
-     .applyInArrow(add_up_range, f"chunk long, {PACKED}, words long, tokens long, deleted_tokens long")
-     .write.parquet(path))
+    with shuffle_files_removed(spark):
+        (rows.mapInArrow(send, f"range long, chunk long, keys binary, {COUNTS}").groupBy("range")
+         .applyInArrow(add_up_range, f"range long, chunk long, {COUNTS}, words long, tokens long, deleted_tokens long")
+         .write.parquet(path))
     totals = spark.read.parquet(path)
     words, tokens, deleted = totals.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("words", "tokens", "deleted_tokens"))).first()
 
     def on_chunks(work, schema: str) -> DataFrame:
-        """Apply ``work`` to the corrected counts and the rows of every chunk."""
+        """Apply ``work`` to the corpus counts and the rows of every chunk."""
         def both(texts: pa.Table, own_totals: pa.Table) -> pa.Table:
             counts = Counts(texts.column("text").to_pylist(), texts.column("fold").to_numpy())
             counts.correct(own_totals)
             return work(counts, texts)
 
-        return (rows.groupBy("chunk").cogroup(totals.select("chunk", "keys", "train", "deleted").groupBy("chunk"))
+        return (rows.groupBy("chunk").cogroup(totals.select("chunk", "range", "train", "deleted").groupBy("chunk"))
                 .applyInArrow(both, schema))
 
     def held_out(counts: Counts, _: pa.Table) -> pa.Table:
@@ -210,8 +257,9 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         counted = table.group_by(["level", "pair", "word"]).aggregate([([], "count_all")])
         return counted.rename_columns(["level", "pair", "word", "number"])
 
-    held = (on_chunks(held_out, "level int, pair double, word double, number long")
-            .groupBy("level", "pair", "word").agg(F.sum("number").alias("number")).toArrow())
+    with shuffle_files_removed(spark):
+        held = (on_chunks(held_out, "level int, pair double, word double, number long")
+                .groupBy("level", "pair", "word").agg(F.sum("number").alias("number")).toArrow())
     weights = learn_weights(held)
 
     def score(counts: Counts, texts: pa.Table) -> pa.Table:
