@@ -2,8 +2,8 @@
 
 Words are compared through spaced seeds: masks that take five words of a window
 and ignore the others.  Seeds of the benchmark and of the documents meet in a
-join.  Around each hit the whole passage is laid over the document and the
-equal words are counted.  The two masks are chosen so that a passage of 15 words
+join.  Around each hit the passage is laid over the document, and the equal
+words of its best stretch are counted, so a part of a long passage is found too.  The two masks are chosen so that a passage of 15 words
 or more always keeps a hit when up to a fifth of its words are substituted,
 wherever these stand.
 
@@ -24,6 +24,7 @@ from farebox.llm.places import with_place, without
 
 MASKS = ("111101", "10011101")
 MIN_SIMILARITY = 0.8
+STRETCH_WORDS = 20  # of a passage that suffice, or all words of a shorter one
 SEEDS_PER_BLOCK = 500_000  # about 25 MB when broadcast
 
 WORD_HASHES = r"""transform(split(regexp_replace(lower({text}), '^[^\\p{{L}}\\p{{N}}]+', ''),
@@ -53,8 +54,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                   item_col: str = "item_id", passage_col: str = "text") -> DataFrame:
     """``id``, ``place``, ``item``, ``first_word`` and ``similarity`` of each passage found.
 
-    ``first_word`` is where the passage begins in the document, and
-    ``similarity`` the share of its words that stand there.
+    ``first_word`` is where the passage begins in the document, or would begin
+    if only a part of it is there, and ``similarity`` the share of equal words in
+    the passage's best stretch.
     """
     rows = with_place(docs).select(F.col(id_col).alias("id"), "place", F.col(text_col).alias("text"))
     return _find(rows, benchmark.select(F.col(item_col).alias("item"), F.col(passage_col).alias("passage")))
@@ -80,11 +82,16 @@ def _find(rows: DataFrame, benchmark: DataFrame) -> DataFrame:
         .select("id", "place", "item_key", "start",
                 F.expr("slice(words, greatest(start, 0) + 1, length + least(start, 0))").alias("found"))
         for number in range(blocks)])
-    equal = F.expr("""size(filter(sequence(0, size(found) - 1),
-                                  k -> found[k] = item_words[k - least(start, 0)]))""")
-    return (hits.join(passages, "item_key")
+    equal = F.expr("""transform(sequence(0, size(found) - 1),
+                                k -> cast(found[k] = item_words[k - least(start, 0)] as int))""")
+    best = F.expr("""array_max(transform(sequence(0, greatest(size(equal) - stretch, 0)),
+                                         k -> aggregate(slice(equal, k + 1, stretch), 0, (n, x) -> n + x)))""")
+    # Exploding an array of one value computes it once; a plain column would be
+    # computed again wherever the next expression uses it.
+    return (hits.join(passages, "item_key").withColumn("equal", F.explode(F.array(equal)))
+            .withColumn("stretch", F.least(F.size("item_words"), F.lit(STRETCH_WORDS)))
             .select("id", "place", "item", F.col("start").alias("first_word"),
-                    (equal / F.size("item_words")).alias("similarity"))
+                    F.explode(F.array(best / F.col("stretch"))).alias("similarity"))
             .filter(F.col("similarity") >= MIN_SIMILARITY).distinct())
 
 

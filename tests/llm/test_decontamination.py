@@ -18,12 +18,21 @@ def test_passages_are_found_with_up_to_a_fifth_of_words_substituted(spark):
     host = prose(1, 120).split()
     texts = [" ".join(host[:n] + substituted(p.split(), 0.2, n) + host[n:]) for n, p in enumerate(passages)]
     texts += [" ".join(host), None, "", " ".join(substituted(passages[20].split(), 0.5, 1))]
-    benchmark = spark.createDataFrame([*enumerate(passages), (99, None), (98, "too short"), (3, passages[3])], "item_id int, text string")
+    items = [*enumerate(passages), (99, None), (98, "too short"), (3, passages[3])]
+    benchmark = spark.createDataFrame(items, "item_id int, text string")
     rows = find_passages(documents(spark, texts), benchmark).collect()
     assert sorted((r.id, r.item, r.first_word) for r in rows) == [(n, n, n) for n in range(30)]
     assert all(0.8 <= r.similarity <= 1 for r in rows)
 
 
+def test_a_part_of_a_long_passage_is_found(spark):
+    passage, host = prose(5, 60).split(), prose(6, 80).split()
+    texts = [" ".join(host[:30] + part + host[30:]) for part in (passage[20:45], passage[:12], passage[50:])]
+    benchmark = spark.createDataFrame([(1, " ".join(passage))], "item_id int, text string")
+    rows = find_passages(documents(spark, texts), benchmark).collect()
+    assert [(r.id, r.first_word, r.similarity) for r in rows] == [(0, 10, 1.0)]
+
+
 def test_contaminated_rows_go(spark):
     passage = "(" + prose(7, 40) + ")"
     docs = documents(spark, [prose(1, 100), prose(2, 50) + "\n" + passage.upper(), passage, None])
