@@ -6,7 +6,10 @@ is missed once in a thousand times at most, and paragraphs that share a band are
 verified by their exact Jaccard similarity.  A passage can also stand in the
 middle of different paragraphs.  For that, fixed spans of words start where a
 shingle's hash is the smallest around, which is the same place in every copy, so
-equal passages of 50 words or more always have an equal span.
+equal passages of 50 words or more always have an equal span.  At most 25 words
+of such a passage stand before its first or after its last equal span.  They are
+compared word by word: a word counts as repeated if another document has the same
+words from there up to the span.
 
 Linked spans form groups by connected components.  The document with
 the smallest id keeps its spans of a group and the others lose theirs;
@@ -29,12 +32,13 @@ from xxhash import xxh3_64_intdigest, xxh64_intdigest
 
 from farebox.llm.batches import bounded_batches, whole_groups
 from farebox.llm.components import connected_components
-from farebox.session import join_path, new_workspace, ship_package
+from farebox.session import join_path, new_workspace, ship_package, shuffle_files_removed
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SPAN_WORDS = 25  # shorter paragraphs are not compared
 MAX_MISSED = 1e-3
+EDGE_SPANS = 4000  # whose surroundings are worked on at a time
 LINE_SEED = 42  # the seed of Spark's xxhash64
 
 
@@ -99,6 +103,15 @@ def smallest_of_slices(values: np.ndarray, starts: np.ndarray, ends: np.ndarray)
     return np.minimum.reduceat(np.append(values, values[-1:]), cuts)[::2]
 
 
+def span_contents(shingles: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Hashes of the spans of 25 words that start at the given places."""
+    content = np.zeros(len(at), np.uint64)
+    for k in range(0, SPAN_WORDS, SHINGLE_WORDS):
+        content = (content ^ shingles[at + k]) * np.uint64(0xD6E8FEB86659FD93)
+        content ^= content >> np.uint64(32)
+    return content
+
+
 def find_spans(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Text number, first word, number of words and content hash of all spans,
     and the bands of the paragraphs among them, which come first."""
@@ -127,10 +140,7 @@ def find_spans(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndar
         keys.append(key)
 
     at = anchors(shingles, text_starts, np.maximum(text_ends - SPAN_WORDS + 1, text_starts))
-    content = np.zeros(len(at), np.uint64)
-    for k in range(0, SPAN_WORDS, SHINGLE_WORDS):
-        content = (content ^ shingles[at + k]) * np.uint64(0xD6E8FEB86659FD93)
-        content ^= content >> np.uint64(32)
+    content = span_contents(shingles, at)
     text_of = np.searchsorted(text_starts, at, side="right") - 1
     numbers = np.concatenate([line_text.astype(np.int64), text_of])
     return (numbers, np.concatenate([first, at]) - text_starts[numbers],
@@ -216,6 +226,75 @@ def similar_paragraphs(docs: DataFrame, found: DataFrame, similarity: float = SI
             .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(verify, "a long, b long").distinct())
 
 
+def words_around(hashes: np.ndarray, first: np.ndarray, content: np.ndarray,
+                 side: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the 25 words before (side -1) or after (1) each span, and hashes
+    of all words from there up to the span."""
+    places, runs = [], []
+    run = content * (side + 4).astype(np.uint64)
+    at = np.where(side < 0, first - 1, first + SPAN_WORDS)
+    for _ in range(SPAN_WORDS):
+        inside = (at >= 0) & (at < len(hashes))
+        at, side = at[inside], side[inside]
+        run = (run[inside] ^ hashes[at]) * np.uint64(0x9E3779B97F4A7C15)
+        run ^= run >> np.uint64(29)
+        places.append(at)
+        runs.append(run)
+        at = at + side
+    return np.concatenate(places), np.concatenate(runs)
+
+
+def open_sides(equal: DataFrame) -> DataFrame:
+    """The sides of equal spans (``id``, ``first``, ``content``) where more words may repeat.
+
+    Where the same span adjoins in every copy, that span already covers the side.
+    """
+    order = Window.partitionBy("id").orderBy("first")
+
+    def next_to(step: int) -> F.Column:
+        distance = F.lead("first", step).over(order) - F.col("first")
+        return F.when(F.abs(distance) <= SPAN_WORDS, F.xxhash64(F.lead("content", step).over(order), distance))
+
+    beside = equal.distinct().select("*", next_to(-1).alias("before"), next_to(1).alias("after"))
+    sides = beside.groupBy("content").agg(*[
+        ((F.count(c) < F.count("*")) | (F.min(c) < F.max(c))).alias(f"open_{c}") for c in ("before", "after")])
+    return (equal.distinct().join(sides.filter("open_before or open_after").hint("shuffle_hash"), "content")
+            .select("id", "first", "content", F.explode(F.expr(
+                "filter(array(if(open_before, -1, 0), if(open_after, 1, 0)), s -> s != 0)")).alias("side")))
+
+
+def edge_words(docs: DataFrame, equal: DataFrame) -> DataFrame:
+    """The words around equal spans (``id``, ``first``, ``content``), by ``content``
+    that is equal where all words up to an equal span are."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in bounded_batches(batch, 1):
+                held, rows = [], 0
+                for number, text, first, content, side in zip(*(column.to_pylist() for column in part.columns)):
+                    hashes = word_hashes(text.encode("utf-8").lower().split())
+                    first, content, side = np.array(first), np.array(content).view(np.uint64), np.array(side)
+                    # Another row with the same identifier can have other words there.
+                    inside = first + SPAN_WORDS <= len(hashes)
+                    first, content, side = first[inside], content[inside], side[inside]
+                    same = span_contents(shingle_hashes(hashes), first) == content
+                    spans = first[same], content[same], side[same]
+                    for k in range(0, len(spans[0]), EDGE_SPANS):
+                        places, runs = words_around(hashes, *(c[k:k + EDGE_SPANS] for c in spans))
+                        held.append((runs.view(np.int64), np.full(len(runs), number), places.astype(np.int32)))
+                        rows += len(runs)
+                        if rows >= EDGE_SPANS * SPAN_WORDS:
+                            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*held)], names=names)
+                            held, rows = [], 0
+                if held:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*held)], names=names)
+
+    names = ["content", "id", "first"]
+    by_text = open_sides(equal).groupBy("id").agg(F.collect_list(F.struct("first", "content", "side")).alias("spans"))
+    return (docs.filter("text is not null").join(by_text.hint("shuffle_hash"), "id")
+            .select("id", "text", "spans.first", "spans.content", "spans.side")
+            .mapInArrow(find, "content long, id long, first int"))
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       similarity: float = SIMILARITY) -> DataFrame:
     """``id``, ``first_word``, ``last_word`` and ``stays`` of repeated passages.
@@ -238,8 +317,20 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     repeated = (roots.join(linked.filter("most > least"), "root").select(F.col("node").alias("content"), "least")
                 .union(alone.select("content", "least")))
     # Few spans repeat: a hash table of those avoids sorting all the others.
-    members = found.join(repeated.hint("shuffle_hash"), "content").select(
-        "id", "first", (F.col("first") + F.col("size") - 1).alias("last"), (F.col("id") == F.col("least")).alias("stays"))
+    folder = new_workspace(spark, "paragraphs")
+    with shuffle_files_removed(spark):
+        (found.join(repeated.hint("shuffle_hash"), "content")
+         .select("id", "first", (F.col("first") + F.col("size") - 1).alias("last"), (F.col("id") == F.col("least")).alias("stays"),
+                 F.when(F.col("bands").isNull(), F.col("content")).alias("equal")).write.parquet(join_path(folder, "members")))
+        members = spark.read.parquet(join_path(folder, "members"))
+        equal = members.filter("equal is not null").select("id", "first", F.col("equal").alias("content"))
+        edge_words(rows, equal).write.parquet(join_path(folder, "edges"))
+        edges = spark.read.parquet(join_path(folder, "edges"))
+        shared = edges.groupBy("content").agg(F.min("id").alias("least"), F.max("id").alias("most")).filter("most > least")
+        (edges.join(shared.hint("shuffle_hash"), "content")
+         .select("id", "first", F.col("first").alias("last"), (F.col("id") == F.col("least")).alias("stays"))
+         .distinct().write.parquet(join_path(folder, "repeated-edges")))
+    members = members.drop("equal").union(spark.read.parquet(join_path(folder, "repeated-edges")))
 
     before = Window.partitionBy("id", "stays").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
     upto = Window.partitionBy("id", "stays").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, 0)

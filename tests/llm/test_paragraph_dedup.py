@@ -14,8 +14,17 @@ def test_long_passages_are_found_wherever_they_stand(spark):
     rows = repeated_passages(documents(spark, texts + clean + [None, "", "short line", "short line"])).collect()
     assert {r.id for r in rows} == set(range(12))
     assert {r.id for r in rows if r.stays} == {0}
-    for row in rows:
-        assert 7 * row.id <= row.first_word <= row.last_word < 7 * row.id + 55
+    assert all((row.first_word, row.last_word) == (7 * row.id, 7 * row.id + 54) for row in rows)
+
+
+def test_every_copy_is_found_whole_where_a_part_stands_elsewhere_too(spark):
+    passage = prose(78, 80).split()
+    texts = [" ".join([prose(1, 60), *passage[20:70], prose(2, 60)]),
+             *(" ".join([prose(n, 40), *passage, prose(10 + n, 40)]) for n in (3, 4, 5))]
+    rows = repeated_passages(documents(spark, texts)).collect()
+    for number in (2, 3):
+        lost = {w for r in rows if r.id == number and not r.stays for w in range(r.first_word, r.last_word + 1)}
+        assert lost == set(range(40, 120))
 
 
 def test_similar_paragraphs_are_found_and_different_ones_left_alone(spark):
