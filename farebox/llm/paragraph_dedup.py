@@ -1,7 +1,8 @@
 """Find long passages that repeat across documents, exactly or nearly.
 
-Two kinds of spans are compared.  Paragraphs (lines) get MinHash signatures of
-their word shingles; the bands are tuned so that a pair of the wanted similarity
+Two kinds of spans are compared.  Paragraphs are long lines, and runs of shorter
+lines up to a blank or a long one, so wrapped text, lists and verse count as well.
+They get MinHash signatures of their word shingles; the bands are tuned so that a pair of the wanted similarity
 is missed once in a thousand times at most, and paragraphs that share a band are
 verified by their exact Jaccard similarity.  A passage can also stand in the
 middle of different paragraphs.  For that, fixed spans of words start where a
@@ -15,6 +16,8 @@ Linked spans form groups by connected components.  The document with
 the smallest id keeps its spans of a group and the others lose theirs;
 overlapping spans of a document are joined.
 
+Short paragraphs count too, from five words on, which is one shingle.
+
 Defined results: null and empty texts have no spans; a passage that repeats only
 within one document is left alone; repeated rows with one identifier count as
 one document.
@@ -28,7 +31,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh64_intdigest
+from xxhash import xxh3_64_intdigest
 
 from farebox.llm.batches import bounded_batches, whole_groups
 from farebox.llm.components import connected_components
@@ -36,10 +39,11 @@ from farebox.session import join_path, new_workspace, ship_package, shuffle_file
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-SPAN_WORDS = 25  # shorter paragraphs are not compared
+SPAN_WORDS = 25  # also of a line that is a paragraph by itself
+RUN_WORDS = 200  # longer runs of short lines are cut
+CUT_LINES = 8  # of which one, on average, starts a new paragraph in such a run
 MAX_MISSED = 1e-3
 EDGE_SPANS = 4000  # whose surroundings are worked on at a time
-LINE_SEED = 42  # the seed of Spark's xxhash64
 
 
 def tuned_bands(similarity: float = SIMILARITY, missed: float = MAX_MISSED, rows: int = 2) -> int:
@@ -112,18 +116,37 @@ def span_contents(shingles: np.ndarray, at: np.ndarray) -> np.ndarray:
     return content
 
 
+def paragraphs(text: str | None) -> tuple[list[bytes], list[tuple[int, int]]]:
+    """The words of a text, and where its paragraphs start and end among them.
+
+    A long run of short lines is cut where a line's hash says so, which is the
+    same place in every copy.
+    """
+    words: list[bytes] = []
+    cuts = [0]
+    for line in (text or "").encode("utf-8").lower().split(b"\n"):
+        own = line.split()
+        long = len(own) >= SPAN_WORDS
+        if (long or not own or len(words) - cuts[-1] >= RUN_WORDS
+                and xxh3_64_intdigest(b" ".join(own)) % CUT_LINES == 0):
+            cuts.append(len(words))
+        words += own
+        if long:
+            cuts.append(len(words))
+    cuts.append(len(words))
+    return words, [(a, b) for a, b in zip(cuts[:-1], cuts[1:]) if b - a >= SHINGLE_WORDS]
+
+
 def find_spans(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Text number, first word, number of words and content hash of all spans,
     and the bands of the paragraphs among them, which come first."""
     words: list[bytes] = []
-    text_starts, lines = [], []  # of lines: text, first word, words, content hash
+    text_starts, lines = [], []  # of paragraphs: text, first word, words, content hash
     for number, text in enumerate(texts):
         text_starts.append(len(words))
-        for line in (text or "").encode("utf-8").split(b"\n"):
-            own = line.lower().split()
-            if len(own) >= SPAN_WORDS:
-                lines.append((number, len(words), len(own), xxh64_intdigest(line, LINE_SEED)))
-            words += own
+        own, parts = paragraphs(text)
+        lines += [(number, len(words) + a, b - a, xxh3_64_intdigest(b" ".join(own[a:b]))) for a, b in parts]
+        words += own
     text_starts = np.array(text_starts)
     text_ends = np.append(text_starts[1:], len(words))
     shingles = shingle_hashes(word_hashes(words))
@@ -165,9 +188,27 @@ def spans(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(find, "content long, id long, first int, size int, bands array<long>")
 
 
-def _similar(lines: list[str], similarity: float) -> list[tuple[int, int]]:
+def paragraph_texts(docs: DataFrame) -> DataFrame:
+    """Content hash and words of all paragraphs."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in bounded_batches(batch, 1):
+                lines = {}
+                for text in part.column(1).to_pylist():
+                    words, parts = paragraphs(text)
+                    for a, b in parts:
+                        line = b" ".join(words[a:b])
+                        lines[xxh3_64_intdigest(line)] = line
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.fromiter(lines, np.uint64, len(lines)).view(np.int64)), pa.array(lines.values(), pa.binary())],
+                    names=["content", "line"])
+
+    return docs.mapInArrow(find, "content long, line binary")
+
+
+def _similar(lines: list[bytes], similarity: float) -> list[tuple[int, int]]:
     """Links by exact Jaccard similarity that join all lines reachable over such links."""
-    sets = [np.unique(shingle_hashes(word_hashes(line.encode("utf-8").lower().split()))) for line in lines]
+    sets = [np.unique(shingle_hashes(word_hashes(line.split()))) for line in lines]
     links, left = [], np.arange(len(lines))
     while len(left):
         open_ends, left = [left[0]], left[1:]
@@ -207,9 +248,7 @@ def similar_paragraphs(docs: DataFrame, found: DataFrame, similarity: float = SI
     (keys.select("band", "content").repartition("band").sortWithinPartitions("band")
      .mapInArrow(colliding, "bucket long, content long").distinct().write.parquet(path))
     collisions = docs.sparkSession.read.parquet(path)
-    shortest = 2 * SPAN_WORDS - 1  # letters of a paragraph with enough words
-    lines = (docs.select(F.explode(F.split("text", "\n")).alias("line")).filter(F.length("line") >= shortest)
-             .withColumn("content", F.xxhash64("line"))
+    lines = (paragraph_texts(docs)
              .join(collisions.select("content").distinct().hint("shuffle_hash"), "content", "left_semi")
              .groupBy("content").agg(F.first("line").alias("line")))
 

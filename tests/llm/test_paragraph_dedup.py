@@ -40,6 +40,23 @@ def test_similar_paragraphs_are_found_and_different_ones_left_alone(spark):
     assert all(r.id != 2 for r in rows)
 
 
+def test_paragraphs_of_short_lines_are_compared(spark):
+    def wrapped(words, width):
+        return "\n".join(" ".join(words[k:k + width]) for k in range(0, len(words), width))
+
+    texts, size = [], 20
+    for n in range(size):
+        words = prose(200 + n, 60).split()
+        changed = [*words[:30], "changed", *words[31:]]
+        texts += [wrapped(words, 13), wrapped(prose(300 + n, 40).split(), 10) + "\n\n" + wrapped(changed, 11)]
+    short = prose(6, 15)
+    texts += [prose(7, 50) + "\n" + short, short + "\n\n" + prose(8, 50)]
+    rows = repeated_passages(documents(spark, texts)).collect()
+    assert {(r.id, r.first_word, r.last_word) for r in rows} == {
+        *((2 * n, 0, 59) for n in range(size)), *((2 * n + 1, 40, 99) for n in range(size)),
+        (2 * size, 50, 64), (2 * size + 1, 0, 14)}
+
+
 def test_repeats_within_one_document_and_empty_tables(spark):
     passage = prose(3, 60)
     docs = documents(spark, [passage + "\n" + passage, prose(4, 80)])
