@@ -4,8 +4,9 @@ All notices and phrases are held in one suffix automaton over words.  A text is
 streamed through it once, which gives at every word the longest run of words
 ending there that stands somewhere in the notices.  Runs of the same notice that
 follow each other in its order are chained, over small gaps, into spans; a
-notice counts as found where a span covers most of its words.  Phrases count
-wherever their words stand in a row.
+notice counts as found where a span covers most of its words, among them those
+that tell it from other licences.  Of found notices that overlap in a text only the
+one with the most words stays.  Phrases count wherever their words stand in a row.
 
 Words are runs of letters and digits; case matters only beyond A to Z.
 
@@ -15,6 +16,7 @@ Defined results: a text without words (null or empty) has no matches and score
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -23,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.batches import bounded_batches
+from farebox.llm.license_texts import DISTINGUISHING
 from farebox.session import ship_package
 
 MIN_RUN = 3  # words; shorter runs do not join a span
@@ -52,6 +55,8 @@ class NoticeAutomaton:
 
     def __init__(self, notices: Iterable[tuple[str, str]], phrases: dict[str, str]):
         self.notices = [(label, words_of(text)) for label, text in notices]
+        distinguishing = set(words_of(" ".join(DISTINGUISHING)))
+        self.required = [distinguishing.intersection(words) for _, words in self.notices]
         self.go: list[dict[bytes, int]] = [{}]
         self.link, self.longest = [-1], [0]
         # Where the runs of a state end: (notice, position of the last word).
@@ -133,10 +138,22 @@ class NoticeAutomaton:
                           for size, label in phrases[state] if size <= length)
         if length >= MIN_RUN:
             runs.append((len(words) - 1, length, state))
-        return found + self._spans(runs)
-
-    def _spans(self, runs: list[tuple[int, int, int]]) -> list[Match]:
-        done: list[Match] = []
+        return found + self._best(self._spans(runs), words)
+
+    def _best(self, spans: list[tuple[int, Match]], words: list[bytes]) -> list[Match]:
+        """Drop spans that lack a required word, and found notices that overlap a better one."""
+        spans = [(notice, m) for notice, m in spans if self.required[notice].issubset(words[m.first:m.last + 1])]
+        partial = [m for _, m in spans if m.covered < MIN_COVERED]
+        found = [(m.covered * len(self.notices[notice][1]), m.covered, m) for notice, m in spans if m.covered >= MIN_COVERED]
+        taken: list[Match] = []  # in order, without overlaps
+        for *_, match in sorted(found, reverse=True):
+            at = bisect_left(taken, match.first, key=lambda m: m.last)
+            if at == len(taken) or taken[at].first > match.last:
+                taken.insert(at, match)
+        return partial + taken
+
+    def _spans(self, runs: list[tuple[int, int, int]]) -> list[tuple[int, Match]]:
+        done: list[tuple[int, Match]] = []
         open_spans: dict[int, list[list[int]]] = {}  # notice: [first, last, place in it, covered]
         for last, length, state in runs:
             first = last - length + 1
@@ -155,9 +172,9 @@ class NoticeAutomaton:
         done += (self._match(notice, s) for notice, spans in open_spans.items() for s in spans)
         return done
 
-    def _match(self, notice: int, span: list[int]) -> Match:
+    def _match(self, notice: int, span: list[int]) -> tuple[int, Match]:
         label, words = self.notices[notice]
-        return Match(label, False, span[0], span[1], min(1.0, span[3] / len(words)))
+        return notice, Match(label, False, span[0], span[1], min(1.0, span[3] / len(words)))
 
 
 MATCHES = "array<struct<label: string, phrase: boolean, first: bigint, last: bigint, covered: double>>"

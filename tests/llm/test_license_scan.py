@@ -38,6 +38,24 @@ def test_notices_are_found_with_gaps_and_changes():
     assert best(b" ".join(words[: len(words) // 3]).decode()) < MIN_COVERED
 
 
+def test_each_notice_gets_its_own_label_only():
+    automaton = NoticeAutomaton(NOTICES, PHRASES)
+
+    def labels(text):
+        return {m.label for m in automaton.scan(words_of(text)) if not m.phrase and m.covered >= MIN_COVERED}
+
+    for label, notice in NOTICES:
+        assert labels(f"intro words {notice} outro") == {label}, notice
+    work = "This work is licensed under a Creative Commons {} License."
+    for terms, label in {"Attribution 4.0 International": "cc-by", "Attribution-ShareAlike 4.0 International": "cc-by-sa",
+                         "Attribution-NonCommercial 4.0 International": "cc-by-nc",
+                         "Attribution-NonCommercial-NoDerivs 3.0 Unported": "cc-by-nc-nd"}.items():
+        assert labels(work.format(terms)) == {label}
+    assert labels("Licensed under CC BY-NC 4.0.") == {"cc-by-nc"}
+    assert labels("Released under the MIT License. Its data is available under the Mozilla Public License.") == {"mit", "mpl"}
+    assert labels("The parcel was sent under the terms of the contract.") == set()
+
+
 def test_rows(spark):
     docs = documents(spark, [None, "", "MIT License", "MIT License", "plain words " * 20_000])
     rows = {r.id: r for r in scan_licenses(docs, NOTICES, PHRASES).collect()}
