@@ -23,12 +23,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.batches import bounded_batches
 from farebox.llm.places import with_place
-from farebox.session import join_path, new_workspace, ship_package, shuffle_files_removed
+from farebox.session import checkpoint_root, join_path, new_workspace, ship_package, shuffle_files_removed
 
 CHUNK_BYTES = 4 << 20  # mean text size of a chunk
 KEYS_PER_RANGE = 2_000_000
@@ -200,20 +200,40 @@ def learn_weights(held: pa.Table) -> np.ndarray:
     return weights
 
 
+def in_chunks(placed: DataFrame, text_col: str, rows: int, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """Add the ``chunk`` of each row with a ``place``: neighbours in a file.
+
+    A chunk has ``rows`` rows.  Where long texts stand together it is cut by running
+    bytes, so that only its last text can take it over twice ``chunk_bytes``.
+    """
+    block = F.xxhash64("place.file", F.floor(F.col("place.row") / rows))
+    before = Window.partitionBy("block").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
+    cuts = (placed.select(block.alias("block"), F.col("place.row").alias("row"),
+                          F.octet_length(text_col).cast("long").alias("bytes"))
+            .withColumn("part", F.floor(F.coalesce(F.sum("bytes").over(before), F.lit(0)) / (2 * chunk_bytes)))
+            .filter("part > 0").groupBy("block", "part").agg(F.min("row").alias("row"))
+            .groupBy("block").agg(F.collect_list("row").alias("cuts")))
+    part = F.size(F.filter("cuts", lambda cut: cut <= F.col("place.row")))
+    # One number for every few megabytes of long texts.
+    return (placed.withColumn("block", block).join(F.broadcast(cuts.checkpoint()), "block", "left")
+            .withColumn("chunk", F.when(F.col("cuts").isNull(), F.col("block")).otherwise(F.xxhash64("block", part)))
+            .drop("block", "cuts"))
+
+
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Scores of every row: ``id``, ``fold``, ``n_tokens``, ``n_known``,
     ``train_tokens``, ``base_score`` (smoothed single words) and ``score``, the
     last two as base-10 logarithms of the text's probability."""
     spark = docs.sparkSession
     ship_package(spark)
+    checkpoint_root(spark)
     size = docs.agg(F.count("*").alias("rows"), F.sum(F.octet_length(text_col)).alias("bytes")).first()
     total = size.bytes or 0
     per_chunk = max(1, size.rows * CHUNK_BYTES // max(total, CHUNK_BYTES))
     ranges = 1 + total // 4 // KEYS_PER_RANGE
-    rows = with_place(docs).select(
-        F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-        (F.crc32(F.col(id_col).cast("string").cast("binary")) % 5).alias("fold"),
-        F.xxhash64("place.file", F.floor(F.col("place.row") / per_chunk)).alias("chunk")).fillna(2, ["fold"])
+    placed = with_place(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
+    rows = in_chunks(placed, "text", per_chunk).select(
+        "id", "text", (F.crc32(F.col("id").cast("string").cast("binary")) % 5).alias("fold"), "chunk").fillna(2, ["fold"])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

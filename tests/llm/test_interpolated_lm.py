@@ -7,7 +7,9 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
-from farebox.llm.interpolated_lm import Counts, context_level, estimates, learn_weights, score_texts
+from farebox.llm.interpolated_lm import Counts, context_level, estimates, in_chunks, learn_weights, score_texts
+from farebox.llm.places import with_place
+from farebox.session import checkpoint_root
 from tests.llm.rows import documents, prose
 
 
@@ -58,3 +60,12 @@ def test_probabilities_after_a_context_add_up_to_one():
 
 def test_no_documents(spark):
     assert score_texts(documents(spark, []).limit(0)).count() == 0
+
+
+def test_long_texts_that_stand_together_are_cut_into_chunks(spark):
+    checkpoint_root(spark)
+    texts = ["x" * 10] * 300 + ["y" * 900] * 60 + ["x" * 10] * 300
+    placed = with_place(documents(spark, texts).coalesce(1).select("doc_id", "text"))
+    sizes = [row[1] for row in in_chunks(placed, "text", 100, 1000).selectExpr("chunk", "length(text) as size")
+             .groupBy("chunk").sum("size").collect()]
+    assert sum(sizes) == sum(map(len, texts)) and max(sizes) <= 2 * 1000 + 900
