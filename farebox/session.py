@@ -116,6 +116,16 @@ def join_path(base: str, *parts: str) -> str:
 
 
 @contextmanager
+def setting(spark: SparkSession, key: str, value: str):
+    """Give a runtime setting another value for as long as the block runs."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def shuffle_files_removed(spark: SparkSession):
     """Remove the shuffle files of each action in the block as soon as it ends.
 
@@ -123,13 +133,7 @@ def shuffle_files_removed(spark: SparkSession):
     files of earlier steps.  A DataFrame computed in the block must not be
     computed again after it.
     """
-    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+    return setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
 _SHIPPED_KEY = "spark.farebox.pyfile"
