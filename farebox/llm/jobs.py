@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm import (
-    bpe, decontamination, interpolated_lm, license_scan, paragraph_dedup,
-    quality_classifier, simhash_dedup, stream_dedup, token_histogram, url_filters,
+    bpe, decontamination, fill_in_middle, importance_resampling, interpolated_lm, license_scan, line_dedup,
+    paragraph_dedup, quality_classifier, simhash_dedup, stream_dedup, token_histogram, url_filters,
 )
 from farebox.llm.license_texts import NOTICES, PHRASES
 from farebox.sources.files import read_table
@@ -118,6 +118,28 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return paragraph_dedup.repeated_passages(docs).withColumnRenamed("id", "doc_id")
 
 
+def target_like_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Weight of each document by its likeness to the benchmark, and the tenth that is drawn."""
+    drawn = importance_resampling.resample(read_table(spark, sf_dir, "documents", ["doc_id", "text"]),
+                                           read_table(spark, sf_dir, "benchmark", ["text"]))
+    return drawn.select(F.col("id").alias("doc_id"), "n_features", "weight", "score", "rank")
+
+
+def infilling_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of each document rearranged for filling in its middle, and of the text restored from that."""
+    rows = fill_in_middle.rearrange(read_table(spark, sf_dir, "documents", ["doc_id", "text"]))
+    return rows.select(
+        F.col("id").alias("doc_id"), F.col("n_units").alias("n"), "form", F.col("prefix_units").alias("prefix_chars"),
+        F.col("middle_units").alias("middle_chars"), F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def remaining_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Lines that each document loses to an earlier one, and a digest of what remains."""
+    rows = line_dedup.drop_repeated_lines(read_table(spark, sf_dir, "documents", ["doc_id", "text"]))
+    return rows.select(F.col("id").alias("doc_id"), "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality model rejects."""
     return quality_classifier.drop_low_quality(
