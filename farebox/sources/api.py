@@ -72,7 +72,8 @@ def fetch_pages(spark: SparkSession, resources: Sequence[str],
     What the service answers beyond that page has no effect.
     """
     checkpoint_root(spark)
-    empty = (F.col("status") == 200) & (F.coalesce(F.trim("body"), F.lit("")).isin("", "[]"))
+    no_records = (F.coalesce(F.trim("body"), F.lit("")) == "") | (F.json_array_length("body") == 0)
+    empty = (F.col("status") == 200) & F.coalesce(no_records, F.lit(False))
     waves = [spark.createDataFrame([], PAGE_SCHEMA + ", empty boolean")]
     open_resources, first = list(dict.fromkeys(resources)), 1
     while open_resources:
