@@ -5,8 +5,8 @@
     python -m farebox run hourly_zone_revenue --data /data/trips --out /data/reports/hourly \\
         --param since="2021-01-01 00:00:00"
 
-A job is any public function of the plan modules whose first two parameters
-are ``spark`` and ``sf_dir``.  ``--out`` writes the result as Parquet.
+A job is any public function of a module in ``farebox.plans`` that can be called
+with ``spark`` and ``sf_dir`` alone.  ``--out`` writes the result as Parquet.
 """
 
 from __future__ import annotations
@@ -14,23 +14,24 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import pkgutil
 import sys
 from collections.abc import Callable
 
-PLAN_MODULES = ["warehouse", "trip_questions", "batch_reports", "date_window", "loads",
-                "api_ingest", "documents", "stream_reports"]
+from farebox import plans
 
 
 def discover_jobs() -> dict[str, Callable]:
     """Jobs of the plan modules, by function name."""
     found: dict[str, Callable] = {}
-    for name in PLAN_MODULES:
-        module = importlib.import_module(f"farebox.plans.{name}")
+    for info in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
+        module = importlib.import_module(info.name)
         for attr, fn in vars(module).items():
             if attr.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "sf_dir"]:
+            params = inspect.signature(fn).parameters
+            needed = [name for name, p in params.items() if p.default is p.empty and p.kind != p.VAR_KEYWORD]
+            if needed == ["spark", "sf_dir"]:
                 found[attr] = fn
     return found
 

@@ -29,7 +29,8 @@ def with_features(trips: DataFrame) -> DataFrame:
     values = {"vendor": F.col("VendorID"), "hour": F.hour("lpep_pickup_datetime"),
               "weekday": F.dayofweek("lpep_pickup_datetime"), "pickup_zone": F.col("PULocationID"),
               "dropoff_zone": F.col("DOLocationID"),
-              "distance": F.least(F.nanvl("trip_distance", F.lit(None)), F.lit(float(LONGEST_MILES)))}
+              # least() passes over NULL, so missing distances must not reach it.
+              "distance": F.when(F.isnotnull("trip_distance") & ~F.isnan("trip_distance"), F.least("trip_distance", F.lit(float(LONGEST_MILES))))}
     return trips.withColumns({n: F.coalesce(v.cast("double"), F.lit(MISSING)) for n, v in values.items()})
 
 
@@ -47,9 +48,15 @@ def train(trips: DataFrame) -> PipelineModel:
 
 
 def median_error(scored: DataFrame, prediction) -> float | None:
-    """Median of the absolute error in minutes over trips with a distance."""
+    """Median of the absolute error over trips with a distance, to a hundredth of a minute.
+
+    Trips are counted by their rounded error first, so the median is taken over
+    few rows however many trips there are.
+    """
     duration = minutes_between("lpep_pickup_datetime", "lpep_dropoff_datetime")
-    return scored.filter("trip_distance is not null").agg(F.median(F.abs(prediction - duration))).first()[0]
+    counts = (scored.filter("trip_distance is not null").groupBy(F.round(F.abs(prediction - duration), 2).alias("error"))
+              .agg(F.count("*").alias("trips")))
+    return counts.agg(F.percentile("error", F.lit(0.5), F.col("trips"))).first()[0]
 
 
 def trip_duration_model(spark: SparkSession, sf_dir: str, cut_month: str = "2023-07",

@@ -18,7 +18,7 @@ from farebox.operators.dedup import dedup_first
 from farebox.operators.loads import restrict_to_partitions
 from farebox.plans import warehouse
 from farebox.plans.common import Workspace
-from farebox.sinks.tables import overwrite_partitions, read_or_none
+from farebox.sinks.tables import clustered_by_time, read_or_none, write_partitions
 from farebox.sources.files import read_table
 
 FACT_MONTH = "pickup_month"
@@ -34,32 +34,48 @@ def surviving_trips(trips: DataFrame) -> DataFrame:
     return dedup_first(trips, warehouse.TRIP_KEY, order + rest)
 
 
-def arrived_trips(spark: SparkSession, sf_dir: str, month: str) -> DataFrame:
-    """Fact rows of the files that carry ``month`` (``yyyy-MM``), repeats included."""
-    green, yellow = (read_table(spark, sf_dir, f"{service}_trips").filter(F.col("file_name").contains(month))
+def _monthly_files(spark: SparkSession, sf_dir: str) -> dict[str, list[str]]:
+    """Names of the green and yellow files of each month (``yyyy-MM``), in month order."""
+    names = [read_table(spark, sf_dir, f"{s}_trips", ["file_name"]).distinct() for s in ("green", "yellow")]
+    months: dict[str, list[str]] = {}
+    for month, name in sorted(names[0].union(names[1]).select(
+            F.regexp_extract("file_name", r"(\d{4}-\d{2})", 1), "file_name").collect()):
+        months.setdefault(month, []).append(name)
+    return months
+
+
+def arrived_trips(spark: SparkSession, sf_dir: str, files: Sequence[str]) -> DataFrame:
+    """Fact rows of the files, repeats included."""
+    green, yellow = (read_table(spark, sf_dir, f"{service}_trips").filter(F.col("file_name").isin(*files))
                      for service in ("green", "yellow"))
     unioned = warehouse.union_trips(warehouse.stage_green(green), warehouse.stage_yellow(yellow))
     zones = warehouse.zone_dimension(read_table(spark, sf_dir, "taxi_zones"))
     return warehouse.build_fact(warehouse.key_trips(unioned), zones)
 
 
-def load_month(ws: Workspace, sf_dir: str, month: str) -> None:
+def load_month(ws: Workspace, sf_dir: str, month: str, files: Sequence[str]) -> None:
     """Load one month's files into the fact, bring the mart up to date and record
-    the restatements.  Loading a month again changes nothing."""
+    the restatements.
+
+    Loading a month again changes nothing.  The report of a load is written before
+    the mart, so a load that stopped in between finds the same changes again and
+    replaces its own report.
+    """
     spark = ws.spark
     fact_path, mart_path = ws.path("fct_trips"), ws.path("fct_monthly_zone_revenue")
-    arrived = surviving_trips(arrived_trips(spark, sf_dir, month)).withColumn(
+    arrived = surviving_trips(arrived_trips(spark, sf_dir, files)).withColumn(
         FACT_MONTH, F.trunc(F.to_date("pickup_datetime"), "MM")).checkpoint()
     fact, mart = read_or_none(spark, fact_path), read_or_none(spark, mart_path)
     merged = arrived
     if fact is not None:
         merged = surviving_trips(restrict_to_partitions(fact, FACT_MONTH, arrived).unionByName(arrived)).checkpoint()
     after = warehouse.monthly_revenue(merged).checkpoint()
-    if mart is not None:
-        before = restrict_to_partitions(mart, "revenue_month", after)
-        restated(before, after, month).write.mode("append").parquet(ws.path("restatements"))
-    overwrite_partitions(merged, fact_path, [FACT_MONTH])
-    overwrite_partitions(after, mart_path, ["revenue_month"])
+    before = after.limit(0) if mart is None else restrict_to_partitions(mart, "revenue_month", after)
+    changes = restated(before, after, month).checkpoint()
+    if not changes.isEmpty():
+        changes.write.mode("overwrite").parquet(ws.path(f"restatements/load={month}"))
+    write_partitions(clustered_by_time(merged, FACT_MONTH, "pickup_datetime"), fact_path, [FACT_MONTH])
+    write_partitions(after.coalesce(1), mart_path, ["revenue_month"])
 
 
 def restated(before: DataFrame, after: DataFrame, month: str) -> DataFrame:
@@ -82,11 +98,8 @@ def revenue_restatements(spark: SparkSession, sf_dir: str, months: Sequence[str]
     of the lasting tables; by default it is new.
     """
     ws = Workspace(spark, "revenue_restatements", root=target)
-    if months is None:
-        names = [read_table(spark, sf_dir, f"{s}_trips", ["file_name"]) for s in ("green", "yellow")]
-        label = F.regexp_extract("file_name", r"(\d{4}-\d{2})", 1)
-        months = sorted(r[0] for r in names[0].union(names[1]).select(label).distinct().collect())
-    for month in months:
-        load_month(ws, sf_dir, month)
+    files = _monthly_files(spark, sf_dir)
+    for month in files if months is None else months:
+        load_month(ws, sf_dir, month, files.get(month, []))
     stored = read_or_none(spark, ws.path("restatements"))
-    return stored if stored is not None else spark.createDataFrame([], RESTATEMENTS)
+    return stored.drop("load") if stored is not None else spark.createDataFrame([], RESTATEMENTS)

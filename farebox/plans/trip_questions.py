@@ -14,6 +14,7 @@ from farebox.operators.filters import filter_between, filter_day
 from farebox.plans.common import Workspace
 from farebox.sinks.tables import replace_table
 from farebox.sources.files import read_table
+from farebox.sources.schemas import TIME_COLUMNS
 
 
 def _zones(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -189,3 +190,23 @@ def vendors_in_dropoff_range(spark: SparkSession, sf_dir: str, lo: str = "2023-0
         rows = yellow.filter((F.col("tpep_dropoff_datetime") >= start) &
                              (F.col("tpep_dropoff_datetime") < end))
     return rows.select("VendorID").distinct()
+
+
+def zone_pair_fares(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Median fare and duration from one zone to another, over trips with a fare that moved forward in time.
+
+    Medians come from mergeable sketches, so a busy pair is summed up inside each
+    task; at most one value in ten thousand lies between them and the exact ones.
+    """
+    trips = [read_table(spark, sf_dir, f"{service}_trips").select(
+        "PULocationID", "DOLocationID", "fare_amount", F.col(pickup).alias("pickup"), F.col(dropoff).alias("dropoff"))
+        for service in ("green", "yellow") for pickup, dropoff in [TIME_COLUMNS[service]]]
+    minutes = F.timestamp_diff("MICROSECOND", F.col("pickup"), F.col("dropoff")) / 60e6
+    pairs = (trips[0].union(trips[1]).filter("fare_amount > 0 AND NOT isnan(fare_amount) AND dropoff > pickup")
+             .groupBy("PULocationID", "DOLocationID")
+             .agg(F.count("*").alias("trips"), F.percentile_approx("fare_amount", 0.5, 10_000).alias("median_fare"),
+                  F.percentile_approx(minutes, 0.5, 10_000).alias("median_minutes")))
+    zones = _zones(spark, sf_dir)
+    return (pairs.join(zones.select(F.col("LocationID").alias("PULocationID"), F.col("Zone").alias("pickup_zone")), "PULocationID", "left")
+            .join(zones.select(F.col("LocationID").alias("DOLocationID"), F.col("Zone").alias("dropoff_zone")), "DOLocationID", "left")
+            .select("PULocationID", "DOLocationID", "pickup_zone", "dropoff_zone", "trips", "median_fare", "median_minutes"))

@@ -84,8 +84,12 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
 
     ``df`` may be computed from the table: it is checkpointed first.
     """
-    content = df.checkpoint(eager=True)
-    (content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    write_partitions(df.checkpoint(eager=True), path, partition_by)
+
+
+def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """``overwrite_partitions`` for rows that do not depend on the table's files."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 

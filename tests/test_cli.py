@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from farebox import cli
+from pathlib import Path
+
+from farebox import cli, plans
 from farebox.plans import warehouse
 
 
@@ -11,6 +13,10 @@ def test_jobs_are_discovered():
     for name in ("monthly_zone_revenue", "trip_fact_incremental", "paged_trip_ingest",
                  "hourly_zone_revenue", "document_embeddings", "busiest_zone_window"):
         assert name in jobs
+    # Every module with jobs is found, and nothing that needs more than the data folder.
+    modules = {fn.__module__.rsplit(".", 1)[1] for fn in jobs.values()}
+    assert modules == {p.stem for p in Path(plans.__path__[0]).glob("*.py") if "(spark: SparkSession, sf_dir: str" in p.read_text()}
+    assert {"revenue_restatements", "trip_duration_model"} < set(jobs) and "load_month" not in jobs
     assert all(not name.startswith("_") for name in jobs)
 
 

@@ -108,7 +108,7 @@ def test_insert_only_load_prunes_target_partitions(spark, small_dir, tmp_path):
     raw = read_table(spark, small_dir, "yellow_trips").filter(F.col("file_name") == names[3])
     batch = loads.stamp_rows(raw, "yellow").withColumn(
         "pickup_month", F.trunc(F.to_date("tpep_pickup_datetime"), "MM"))
-    text = explain(loads.rows_new_to_target(spark, path, batch, "pickup_month"))
+    text = explain(loads.rows_new_to_target(spark.read.parquet(path), batch, "pickup_month"))
     pruned = [line for line in text.splitlines()
               if line.startswith("PartitionFilters:") and "pickup_month" in line]
     assert pruned and " IN (" in pruned[0], pruned
@@ -140,3 +140,27 @@ def test_window_filter_prunes_month_partitions(spark, small_dir):
     assert pruned and ">=" in pruned[0]
     plain = stored.filter("pickup_datetime >= '2022-06-10' AND pickup_datetime < '2022-07-01'")
     assert window.count() == plain.count() > 0
+
+
+def test_an_insert_only_merge_does_not_shuffle_its_target(spark, small_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from farebox.plans import loads
+    from farebox.session import setting
+    from farebox.sinks.bucketed import read_bucketed
+    from farebox.sources.files import read_table
+
+    path = str(tmp_path / "target")
+    first, second = loads.service_files(spark, small_dir, "green")[:2]
+    loads.load_files(spark, small_dir, path, "green", [first], buckets=3)
+    loads.load_files(spark, small_dir, path, "green", [second])
+    target = read_bucketed(spark, path, [loads.TARGET_PARTITION])
+    raw = read_table(spark, small_dir, "green_trips").filter(F.col("file_name") == second)
+    batch = loads.stamp_rows(raw, "green").withColumn(loads.TARGET_PARTITION, F.trunc("lpep_pickup_datetime", "MM"))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        new = loads.rows_new_to_target(target, batch, loads.TARGET_PARTITION)
+        text = plan_text(new)
+        assert new.count() == 0  # the file was loaded before
+    target_side = text[text.index("SortMergeJoin"):].split("\n   +- ", 1)[1]
+    assert "Bucketed: true" in target_side and "Exchange" not in target_side and "PartitionFilters: [pickup_month" in target_side
+    assert "hashpartitioning(unique_row_id" in text and ", 3)" in text
