@@ -206,21 +206,49 @@ def paragraph_texts(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(find, "content long, line binary")
 
 
+def rarest_shingles(sets: list[np.ndarray], similarity: float) -> list[np.ndarray]:
+    """Of each set, so many of its rarest members that similar sets have one in common.
+
+    Sets of this similarity share all but a few members.  In one order for all
+    sets, at least one shared member is therefore among the first few of both.
+    """
+    sizes = np.array([len(s) for s in sets])
+    _, numbers, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    order = np.lexsort((numbers, counts[numbers], np.repeat(np.arange(len(sets)), sizes)))
+    starts = np.cumsum(sizes) - sizes
+    kept = sizes - np.ceil(similarity * sizes).astype(np.int64) + 1
+    return [numbers[order[a:a + n]] for a, n in zip(starts, kept)]
+
+
 def _similar(lines: list[bytes], similarity: float) -> list[tuple[int, int]]:
     """Links by exact Jaccard similarity that join all lines reachable over such links."""
     sets = [np.unique(shingle_hashes(word_hashes(line.split()))) for line in lines]
-    links, left = [], np.arange(len(lines))
-    while len(left):
-        open_ends, left = [left[0]], left[1:]
-        while open_ends and len(left):
+    rare = rarest_shingles(sets, similarity)
+    holders: dict[int, list[int]] = {}
+    for number, members in enumerate(rare):
+        for member in members.tolist():
+            holders.setdefault(member, []).append(number)
+    links, left = [], np.ones(len(lines), bool)
+    for start in range(len(lines)):
+        open_ends = [start] if left[start] else []
+        left[start] = False
+        while open_ends:
             at = open_ends.pop()
-            sizes = np.array([len(sets[k]) for k in left])
-            shared = np.add.reduceat(np.isin(np.concatenate([sets[k] for k in left]), sets[at]),
+            near = set()
+            for member in rare[at].tolist():
+                # Lines that are linked already need no further link.
+                holders[member] = [k for k in holders[member] if left[k]]
+                near.update(holders[member])
+            if not near:
+                continue
+            found = np.array(sorted(near))
+            sizes = np.array([len(sets[k]) for k in found])
+            shared = np.add.reduceat(np.isin(np.concatenate([sets[k] for k in found]), sets[at]),
                                      np.cumsum(sizes) - sizes, dtype=np.int64)
-            close = shared >= similarity * (sizes + len(sets[at]) - shared)
-            links += ((int(at), int(k)) for k in left[close])
-            open_ends += list(left[close])
-            left = left[~close]
+            close = found[shared >= similarity * (sizes + len(sets[at]) - shared)]
+            links += ((at, int(k)) for k in close)
+            open_ends += close.tolist()
+            left[close] = False
     return links
 
 
@@ -284,26 +312,39 @@ def words_around(hashes: np.ndarray, first: np.ndarray, content: np.ndarray,
 
 
 def open_sides(equal: DataFrame) -> DataFrame:
-    """The sides of equal spans (``id``, ``first``, ``content``) where more words may repeat.
+    """The sides of equal spans (``id``, ``first``, ``content``, ``stays``) where more words may repeat.
 
-    Where the same span adjoins in every copy, that span already covers the side.
+    Where another equal span adjoins, it covers the words in between, unless it stays
+    and this one does not.  Covered sides matter only as the other copy of an open
+    one.  Copies with the same spans next to them have the same words there, so the
+    first and the last of them will do.
     """
     order = Window.partitionBy("id").orderBy("first")
 
     def next_to(step: int) -> F.Column:
         distance = F.lead("first", step).over(order) - F.col("first")
-        return F.when(F.abs(distance) <= SPAN_WORDS, F.xxhash64(F.lead("content", step).over(order), distance))
-
-    beside = equal.distinct().select("*", next_to(-1).alias("before"), next_to(1).alias("after"))
-    sides = beside.groupBy("content").agg(*[
-        ((F.count(c) < F.count("*")) | (F.min(c) < F.max(c))).alias(f"open_{c}") for c in ("before", "after")])
-    return (equal.distinct().join(sides.filter("open_before or open_after").hint("shuffle_hash"), "content")
-            .select("id", "first", "content", F.explode(F.expr(
-                "filter(array(if(open_before, -1, 0), if(open_after, 1, 0)), s -> s != 0)")).alias("side")))
+        covers = F.col("stays") | ~F.lead("stays", step).over(order)
+        near = order.rangeBetween(*sorted((step, 2 * SPAN_WORDS * step)))
+        return F.struct(F.bit_xor("content").over(near).alias("next"),
+                        (covers & (F.abs(distance) <= SPAN_WORDS)).alias("covered"))
+
+    sides = (equal.distinct().select("*", next_to(-1).alias("before"), next_to(1).alias("after"))
+             .select("id", "first", "content", F.explode(F.array(
+                 F.struct(F.lit(-1).alias("side"), F.col("before").alias("beside")),
+                 F.struct(F.lit(1).alias("side"), F.col("after").alias("beside")))).alias("s"))
+             .select("id", "first", "content", "s.side", "s.beside.*"))
+    place = F.struct("id", "first")
+    is_open = F.coalesce(~F.col("covered"), F.lit(True))
+    covered = (sides.filter(~is_open).groupBy("content", "side", "next")
+               .agg(F.min(place).alias("least"), F.max(place).alias("most"))
+               .select("content", "side", F.explode(F.array_distinct(F.array("least", "most"))).alias("place"))
+               .select("place.id", "place.first", "content", "side"))
+    ends = sides.filter(is_open).select("id", "first", "content", "side")
+    return ends.unionByName(covered.join(ends.select("content", "side").distinct(), ["content", "side"], "left_semi"))
 
 
 def edge_words(docs: DataFrame, equal: DataFrame) -> DataFrame:
-    """The words around equal spans (``id``, ``first``, ``content``), by ``content``
+    """The words around equal spans (as for ``open_sides``), by ``content``
     that is equal where all words up to an equal span are."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -362,7 +403,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
          .select("id", "first", (F.col("first") + F.col("size") - 1).alias("last"), (F.col("id") == F.col("least")).alias("stays"),
                  F.when(F.col("bands").isNull(), F.col("content")).alias("equal")).write.parquet(join_path(folder, "members")))
         members = spark.read.parquet(join_path(folder, "members"))
-        equal = members.filter("equal is not null").select("id", "first", F.col("equal").alias("content"))
+        equal = members.filter("equal is not null").select("id", "first", F.col("equal").alias("content"), "stays")
         edge_words(rows, equal).write.parquet(join_path(folder, "edges"))
         edges = spark.read.parquet(join_path(folder, "edges"))
         shared = edges.groupBy("content").agg(F.min("id").alias("least"), F.max("id").alias("most")).filter("most > least")

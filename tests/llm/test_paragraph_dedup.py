@@ -1,6 +1,10 @@
 from __future__ import annotations
 
-from farebox.llm.paragraph_dedup import repeated_passages
+import random
+
+import numpy as np
+
+from farebox.llm.paragraph_dedup import _similar, repeated_passages
 from tests.llm.rows import documents, prose
 
 
@@ -62,3 +66,32 @@ def test_repeats_within_one_document_and_empty_tables(spark):
     docs = documents(spark, [passage + "\n" + passage, prose(4, 80)])
     assert repeated_passages(docs).count() == 0
     assert repeated_passages(docs.limit(0)).count() == 0
+
+
+def reachable(links, count):
+    """Groups of lines joined by links."""
+    group = list(range(count))
+    for a, b in links:
+        old, new = group[a], group[b]
+        group = [new if g == old else g for g in group]
+    return {tuple(n for n in range(count) if group[n] == g) for g in set(group)}
+
+
+def test_similar_lines_are_joined_as_if_all_pairs_were_compared():
+    draw, lines = random.Random(5), []
+    for n in range(40):
+        words = prose(n % 8, 45, 60).split()
+        for at in draw.sample(range(45), draw.randrange(5)):
+            words[at] = f"x{draw.randrange(9)}"
+        lines.append(" ".join(words).encode())
+    sets = [{tuple(w[k:k + 5]) for k in range(len(w) - 4)} for w in (line.split() for line in lines)]
+    pairs = [(a, b) for a in range(40) for b in range(a) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    assert 8 < len(reachable(pairs, 40)) < 40
+    assert reachable(_similar(lines, 0.8), 40) == reachable(pairs, 40)
+
+
+def test_lines_of_one_template_are_not_all_compared(monkeypatch):
+    template, compared = prose(1, 40), []
+    monkeypatch.setattr(np, "isin", lambda found, own, isin=np.isin: compared.append(len(found)) or isin(found, own))
+    lines = [f"{template} {prose(10 + n, 20)}".encode() for n in range(1000)]
+    assert _similar(lines, 0.8) == [] and sum(compared) < 1000 * 60
