@@ -3,18 +3,20 @@
 Words are compared through spaced seeds: masks that take five words of a window
 and ignore the others.  Seeds of the benchmark and of the documents meet in a
 join.  Around each hit the passage is laid over the document, and the equal
-words of its best stretch are counted, so a part of a long passage is found too.  The two masks are chosen so that a passage of 15 words
-or more always keeps a hit when up to a fifth of its words are substituted,
-wherever these stand.
+words of its best stretch are counted, so a part of a long passage is found too.
+The two masks are chosen so that a passage of 15 words or more always keeps a hit
+when up to a fifth of its words are substituted, wherever these stand.
 
 Everything runs on DataFrame functions.  Defined results: null and empty texts
-match nothing; passages of fewer than six words are too short for a seed and
-match nothing; a passage that stands in a document several times is reported
-for each place; repeated benchmark rows count once.
+match nothing; a passage of fewer than six words is too short for a mask and is
+found where exactly its words stand; a passage that stands in a document several
+times is reported for each place; repeated documents are reported each; repeated
+benchmark rows count once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from farebox.llm.places import with_place, without
 
 MASKS = ("111101", "10011101")
+WHOLE = ("1", "11", "111", "1111", "11111")  # for passages that no mask fits
 MIN_SIMILARITY = 0.8
 STRETCH_WORDS = 20  # of a passage that suffice, or all words of a shorter one
 SEEDS_PER_BLOCK = 500_000  # about 25 MB when broadcast
@@ -31,23 +34,21 @@ WORD_HASHES = r"""transform(split(regexp_replace(lower({text}), '^[^\\p{{L}}\\p{
                                  '[^\\p{{L}}\\p{{N}}]+'), w -> xxhash64(w))"""
 
 
-def _seeds(words: str, at: str) -> F.Column:
+def _seeds(words: str, at: str, masks: Sequence[str]) -> F.Column:
     """One hash per mask of the words from position ``at``; null beyond the end."""
     hashes = []
-    for number, mask in enumerate(MASKS):
+    for mask in masks:
         taken = ", ".join(f"{words}[{at} + {k}]" for k, bit in enumerate(mask) if bit == "1")
+        number = (*MASKS, *WHOLE).index(mask)
         hashes.append(f"if({at} + {len(mask)} <= size({words}), xxhash64({number}, {taken}), null)")
     return F.expr(f"array({', '.join(hashes)})")
 
 
-def _positions(words: str) -> F.Column:
-    return F.expr(f"sequence(0, size({words}) - {min(map(len, MASKS))})")
-
-
-def _with_seeds(df: DataFrame, words: str, at: str) -> DataFrame:
-    return (df.filter(F.size(words) >= min(map(len, MASKS)))
-            .withColumn(at, F.explode(_positions(words)))
-            .withColumn("seed", F.explode(_seeds(words, at))))
+def _with_seeds(df: DataFrame, words: str, at: str, masks: Sequence[str] = MASKS) -> DataFrame:
+    shortest = min(map(len, masks))
+    return (df.filter(F.size(words) >= shortest)
+            .withColumn(at, F.explode(F.expr(f"sequence(0, size({words}) - {shortest})")))
+            .withColumn("seed", F.explode(_seeds(words, at, masks))))
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -67,13 +68,18 @@ def _find(rows: DataFrame, benchmark: DataFrame) -> DataFrame:
                 .select("item", F.xxhash64("item", "passage").alias("item_key"),
                         F.array_remove(F.expr(WORD_HASHES.format(text="passage")), F.xxhash64(F.lit("")))
                         .alias("item_words")))
-    seeds = (_with_seeds(passages, "item_words", "item_at").filter("seed is not null")
+    short = (passages.filter(F.size("item_words").between(1, len(WHOLE))).withColumn("item_at", F.lit(0))
+             .withColumn("seed", F.get(_seeds("item_words", "item_at", WHOLE), F.size("item_words") - 1)))
+    seeds = (_with_seeds(passages, "item_words", "item_at").filter("seed is not null").unionByName(short)
              .select("seed", "item_key", "item_at", F.size("item_words").alias("length")))
-    blocks = 1 + seeds.count() // SEEDS_PER_BLOCK
+    found = seeds.agg(F.count("*").alias("n"),
+                      F.collect_set(F.when(F.col("length") <= len(WHOLE), F.col("length"))).alias("short")).first()
+    masks = [*MASKS, *(WHOLE[length - 1] for length in sorted(found.short))]
+    blocks = 1 + found.n // SEEDS_PER_BLOCK
     block = F.pmod(F.xxhash64("item_key", "item_at", "seed"), F.lit(blocks))
 
     places = _with_seeds(rows.select("id", "place", F.expr(WORD_HASHES.format(text="text")).alias("words")),
-                         "words", "at")
+                         "words", "at", masks)
     # The benchmark is a stated set of queries: each block of it is small enough
     # to broadcast and meets all documents.
     hits = reduce(DataFrame.union, [

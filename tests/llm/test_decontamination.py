@@ -41,3 +41,20 @@ def test_contaminated_rows_go(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 3]
     assert drop_contaminated(docs, benchmark.limit(0)).count() == 4
     assert drop_contaminated(docs.limit(0), benchmark).count() == 0
+
+
+def test_short_passages_are_found_where_exactly_their_words_stand(spark):
+    items = [(1, "Yes!"), (2, "north by north west"), (3, "a b c d e"), (4, "?!"), (5, "")]
+    texts = ["well, yes. yes", "north by south west", "go North, by north-west now", "a b c d", "a b c d e f", None]
+    rows = find_passages(documents(spark, texts), spark.createDataFrame(items, "item_id int, text string")).collect()
+    assert sorted((r.id, r.item, r.first_word, r.similarity) for r in rows) == [
+        (0, 1, 1, 1.0), (0, 1, 2, 1.0), (2, 2, 1, 1.0), (4, 3, 0, 1.0)]
+
+
+def test_repeated_documents_and_very_long_texts(spark):
+    passage = prose(11, 20)
+    long_text = prose(12, 40_000) + " " + passage
+    docs = documents(spark, [passage, long_text])
+    benchmark = spark.createDataFrame([(1, passage)], "item_id int, text string")
+    rows = find_passages(docs.union(docs), benchmark).collect()
+    assert sorted((r.id, r.first_word) for r in rows) == [(0, 0), (0, 0), (1, 40_000), (1, 40_000)]
