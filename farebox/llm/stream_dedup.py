@@ -98,11 +98,10 @@ def _groups(rows: DataFrame, digest=sha256, state_folder: str | None = None, tex
     if state_folder:
         own = placed.select("place.file").distinct()
         once = once.join(own, F.col("place.file") == own.file, "left_semi")
-    state.filter("n > 1").write.parquet(join_path(folder, "repeated"))
-    repeated = spark.read.parquet(join_path(folder, "repeated"))
     # Hits are stored with their texts, so that the comparison reads no other rows.
     # One text may make up a large share of all rows: its copies go to several tasks.
-    join_spread(placed, repeated, ["digest"], "place", smallest=COPIES_PER_PART).write.parquet(join_path(folder, "hits"))
+    (join_spread(placed, state.filter("n > 1"), ["digest"], "place", smallest=COPIES_PER_PART)
+     .write.parquet(join_path(folder, "hits")))
     hits = spark.read.parquet(join_path(folder, "hits"))
     retained = hits.filter("place = keep.place").select("digest", "n", "text")
     if state_folder:
