@@ -23,6 +23,8 @@ from farebox.session import ship_package
 
 QUESTIONS_PER_BLOCK = 10_000
 
+SCORES_AT_ONCE = 5_000_000  # 40 MB
+
 CANDIDATE_SCHEMA = "question_id bigint, vec_id bigint, similarity double"
 
 
@@ -45,6 +47,33 @@ def _unit_rows(vectors: pd.Series) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     return out
 
 
+class BestRows:
+    """The ``k`` best rows of each question so far: highest score, then smallest id."""
+
+    def __init__(self, questions: int, k: int):
+        self.k = k
+        self.questions = np.empty(0, np.int64)
+        self.ids = np.empty(0, np.int64)
+        self.scores = np.empty(0)
+        self.least = np.full(questions, -np.inf)  # score that a further row must reach
+
+    def add(self, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Take in rows with their ``scores``, one column per question."""
+        enough = self.least
+        if len(ids) > self.k:
+            enough = np.maximum(enough, np.partition(scores, -self.k, axis=0)[-self.k])
+        rows, questions = np.nonzero(scores >= enough)
+        found = (np.concatenate(pair) for pair in (
+            (self.questions, questions), (self.ids, ids[rows]), (self.scores, scores[rows, questions])))
+        questions, ids, scores = found
+        order = np.lexsort((ids, -scores, questions))
+        rank = np.arange(len(order)) - np.searchsorted(questions[order], questions[order])
+        kept = order[rank < self.k]
+        self.questions, self.ids, self.scores = questions[kept], ids[kept], scores[kept]
+        last = order[rank == self.k - 1]
+        self.least[questions[last]] = scores[last]
+
+
 def top_k_cosine(questions: DataFrame, store: DataFrame, k: int, id_col: str = "vec_id",
                  vec_col: str = "embedding") -> DataFrame:
     """For each question, the ``k`` store rows most similar by cosine.
@@ -70,32 +99,22 @@ def _candidates(questions: DataFrame, store: DataFrame, k: int) -> DataFrame:
     rows = questions.toPandas()
     shipped = store.sparkSession.sparkContext.broadcast((rows["id"].to_numpy(), _unit_rows(rows["vector"])))
 
-    def best_rows(ids: np.ndarray, sims: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` best (similarity desc, id asc) of one question's candidates."""
-        if len(sims) > k:
-            threshold = np.partition(sims, len(sims) - k)[len(sims) - k]
-            keep = sims >= threshold
-            ids, sims = ids[keep], sims[keep]
-        order = np.lexsort((ids, -sims))[:k]
-        return ids[order], sims[order]
-
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         question_ids, groups = shipped.value
-        best: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        best = {length: BestRows(len(asked), k) for length, (_, asked) in groups.items()}
         for batch in batches:
-            ids_here = batch["id"].to_numpy()
+            ids = batch["id"].to_numpy()
             for length, (rows, vectors) in _unit_rows(batch["vector"]).items():
-                if length not in groups:
+                if length not in groups or not len(groups[length][1]):
                     continue
-                positions, asked = groups[length]
-                similarities = vectors @ asked.T
-                for column, position in enumerate(positions.tolist()):
-                    ids, values = ids_here[rows], similarities[:, column]
-                    if position in best:
-                        ids, values = (np.concatenate(x) for x in zip(best[position], (ids, values)))
-                    best[position] = best_rows(ids, values)
-        for position, (ids, values) in best.items():
-            yield pd.DataFrame({"question_id": question_ids[position], "vec_id": ids, "similarity": values})
+                asked = groups[length][1]
+                step = max(1, SCORES_AT_ONCE // len(asked))
+                for start in range(0, len(rows), step):
+                    part = slice(start, start + step)
+                    best[length].add(ids[rows[part]], vectors[part] @ asked.T)
+        for length, found in best.items():
+            yield pd.DataFrame({"question_id": question_ids[groups[length][0][found.questions]],
+                                "vec_id": found.ids, "similarity": found.scores})
 
     return store.mapInPandas(score, CANDIDATE_SCHEMA)
 

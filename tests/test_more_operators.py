@@ -15,7 +15,7 @@ from farebox.operators import retrieval
 from farebox.operators.retrieval import embed_documents, top_k_cosine
 from farebox.operators.scoring import row_transform
 from farebox.plans.loads import DERBY_DRIVER
-from farebox.sinks.jdbc import jdbc_replace_then_append, jdbc_scan
+from farebox.sinks.jdbc import even_cuts, jdbc_replace_then_append, jdbc_scan, jdbc_scan_between
 from farebox.streaming import trips
 from farebox.streaming.jobs import jdbc_batch_writer, run_to_end, stream_to_jdbc
 
@@ -191,3 +191,27 @@ def test_small_sinks_and_sources(spark, tmp_path):
 
     table = external_table(spark, f"ext_{uuid.uuid4().hex[:8]}", out)
     assert table.count() == 100
+
+
+def test_a_table_is_read_in_parts_of_similar_size(spark):
+    # Most times crowd into one hour, one strays far off, and one is missing.
+    crowded = spark.range(998).select("id", F.expr("timestamp_ntz'2022-01-01 00:00:00' + make_dt_interval(0, 0, 0, id)").alias("at"))
+    rows = crowded.unionByName(spark.sql("select 998L as id, timestamp_ntz'2038-01-01 00:00:00' as at union all select 999L, null"))
+    url = "jdbc:derby:memory:parts;create=true"
+    jdbc_replace_then_append(rows, url, "times", driver=DERBY_DRIVER)
+    for column in ("at", "id"):
+        back = jdbc_scan_between(spark, url, "times", f'"{column}"', even_cuts(rows, column, 4), DERBY_DRIVER)
+        sizes = [r[1] for r in back.groupBy(F.spark_partition_id()).count().collect()]
+        assert len(sizes) == 4 and min(sizes) > 200 and back.select("id").distinct().count() == sum(sizes) == 1000
+    assert jdbc_scan_between(spark, url, "times", '"id"', [], DERBY_DRIVER).count() == 1000
+
+
+def test_best_rows_equal_a_full_sort_also_with_ties():
+    draw = np.random.default_rng(1)
+    scores, ids = draw.integers(0, 6, (90, 7)) / 5, draw.permutation(90)
+    best = retrieval.BestRows(7, 4)
+    for start in (0, 2, 40, 41):
+        stop = {0: 2, 2: 40, 40: 41, 41: 90}[start]
+        best.add(ids[start:stop], scores[start:stop])
+    want = [(q, ids[r]) for q in range(7) for r in np.lexsort((ids, -scores[:, q]))[:4]]
+    assert list(zip(best.questions, best.ids)) == want
