@@ -19,6 +19,8 @@ from farebox.session import checkpoint_root, ship_package
 
 PAGE_SCHEMA = "resource string, page int, status int, body string"
 
+TASKS_PER_CORE = 4  # that the requests of a wave are dealt to at most
+
 
 def successful_pages(responses: DataFrame, endpoint: str) -> DataFrame:
     """Successful responses of one endpoint, one per (resource, page).
@@ -59,14 +61,17 @@ def answered_by(fetch: Callable[[str, int], tuple[int, str]]) -> Callable[[DataF
     return answer
 
 
-def fetch_pages(spark: SparkSession, resources: Sequence[str],
+def fetch_pages(spark: SparkSession, resources: Sequence[str] | DataFrame,
                 answer: Callable[[DataFrame], DataFrame], wave_size: int = 8) -> DataFrame:
     """Fetch pages 1, 2, ... of each resource up to its first empty page.
 
+    ``resources`` is a list, or a table with a column ``resource``.
     ``answer`` turns requests (``resource``, ``page``) into responses with a
     status and a body; see ``answered_by`` for a live service.  Each wave asks
     for ``wave_size`` pages per open resource in one Spark job and is
     checkpointed, so every page is fetched once even if a later step fails.
+    The requests of a wave are dealt to a few tasks per core, however many there
+    are, and the open resources stay on the executors.
 
     A status other than 200 before a resource's first empty page fails the job.
     What the service answers beyond that page has no effect.
@@ -75,22 +80,22 @@ def fetch_pages(spark: SparkSession, resources: Sequence[str],
     no_records = (F.coalesce(F.trim("body"), F.lit("")) == "") | (F.json_array_length("body") == 0)
     empty = (F.col("status") == 200) & F.coalesce(no_records, F.lit(False))
     waves = [spark.createDataFrame([], PAGE_SCHEMA + ", empty boolean")]
-    open_resources, first = list(dict.fromkeys(resources)), 1
-    while open_resources:
-        requests = spark.createDataFrame(
-            [(r, p) for r in open_resources for p in range(first, first + wave_size)],
-            "resource string, page int").repartition(len(open_resources) * wave_size)
+    if not isinstance(resources, DataFrame):
+        resources = spark.createDataFrame([(r,) for r in resources], "resource string")
+    open_resources, first = resources.select("resource").distinct().checkpoint(), 1
+    most_tasks = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    while count := open_resources.count():
+        pages = F.explode(F.sequence(F.lit(first), F.lit(first + wave_size - 1))).alias("page")
+        requests = open_resources.select("resource", pages).repartition(min(count * wave_size, most_tasks))
         wave = answer(requests).withColumn("empty", empty).checkpoint(eager=True)
         waves.append(wave)
-        ended = set()
-        for found in wave.groupBy("resource").agg(
-                F.min(F.when(F.col("empty"), F.col("page"))).alias("end"),
-                F.min(F.when(F.col("status") != 200, F.struct("page", "status"))).alias("error")).collect():
-            if found.error and (found.end is None or found.error.page < found.end):
-                raise RuntimeError(f"fetch of {found.resource} page {found.error.page} returned {found.error.status}")
-            if found.end is not None:
-                ended.add(found.resource)
-        open_resources = [r for r in open_resources if r not in ended]
+        found = wave.groupBy("resource").agg(
+            F.min(F.when(F.col("empty"), F.col("page"))).alias("end"),
+            F.min(F.when(F.col("status") != 200, F.struct("page", "status"))).alias("error")).checkpoint()
+        failed = found.filter("error is not null and (end is null or error.page < end)").first()
+        if failed:
+            raise RuntimeError(f"fetch of {failed.resource} page {failed.error.page} returned {failed.error.status}")
+        open_resources = found.filter("end is null").select("resource")
         first += wave_size
     return pages_before_first_empty(reduce(DataFrame.unionByName, waves), F.col("empty")).drop("empty")
 

@@ -281,3 +281,16 @@ def test_fetch_pages_waves_over_several_feeds(spark):
     out = fetch_pages(spark, ["a", "b", "c"], answered_by(fetch), wave_size=2)
     got = sorted((r.resource, r.page) for r in out.collect())
     assert got == [("a", 1), ("a", 2), ("a", 3), ("a", 4), ("a", 5), ("b", 1)]
+
+
+def test_many_feeds_are_asked_by_a_few_tasks(spark):
+    tasks = []
+
+    def answer(requests):
+        # Made-up service: every feed has one page of one record.
+        tasks.append(requests.rdd.getNumPartitions())
+        return requests.selectExpr("resource", "page", "200 as status", "if(page = 1, '[{}]', '[]') as body")
+
+    feeds = spark.range(100).selectExpr("cast(id as string) as resource")
+    assert fetch_pages(spark, feeds.union(feeds), answer).count() == 100
+    assert tasks and max(tasks) <= 4 * spark.sparkContext.defaultParallelism
