@@ -18,7 +18,7 @@ from farebox.operators.dedup import dedup_first
 from farebox.operators.loads import restrict_to_partitions
 from farebox.plans import warehouse
 from farebox.plans.common import Workspace
-from farebox.sinks.tables import clustered_by_time, read_or_none, write_partitions
+from farebox.sinks.tables import clustered_by_time, read_or_none, replace_table, write_partitions
 from farebox.sources.files import read_table
 
 FACT_MONTH = "pickup_month"
@@ -44,18 +44,19 @@ def _monthly_files(spark: SparkSession, sf_dir: str) -> dict[str, list[str]]:
     return months
 
 
-def arrived_trips(spark: SparkSession, sf_dir: str, files: Sequence[str]) -> DataFrame:
-    """Fact rows of the files, repeats included."""
-    green, yellow = (read_table(spark, sf_dir, f"{service}_trips").filter(F.col("file_name").isin(*files))
-                     for service in ("green", "yellow"))
-    unioned = warehouse.union_trips(warehouse.stage_green(green), warehouse.stage_yellow(yellow))
+def delivered_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fact rows of all files with their ``file_name``, repeats included."""
+    green, yellow = (read_table(spark, sf_dir, f"{service}_trips") for service in ("green", "yellow"))
+    unioned = warehouse.union_trips(warehouse.stage_green(green, carry=["file_name"]),
+                                    warehouse.stage_yellow(yellow, carry=["file_name"]))
     zones = warehouse.zone_dimension(read_table(spark, sf_dir, "taxi_zones"))
-    return warehouse.build_fact(warehouse.key_trips(unioned), zones)
+    return warehouse.build_fact(warehouse.key_trips(unioned), zones, extra=["file_name"]).withColumn(
+        FACT_MONTH, F.trunc(F.to_date("pickup_datetime"), "MM"))
 
 
-def load_month(ws: Workspace, sf_dir: str, month: str, files: Sequence[str]) -> None:
-    """Load one month's files into the fact, bring the mart up to date and record
-    the restatements.
+def load_month(ws: Workspace, delivered: DataFrame, month: str, files: Sequence[str]) -> None:
+    """Load one month's files of ``delivered_trips`` into the fact, bring the mart up
+    to date and record the restatements.
 
     Loading a month again changes nothing.  The report of a load is written before
     the mart, so a load that stopped in between finds the same changes again and
@@ -63,12 +64,12 @@ def load_month(ws: Workspace, sf_dir: str, month: str, files: Sequence[str]) ->
     """
     spark = ws.spark
     fact_path, mart_path = ws.path("fct_trips"), ws.path("fct_monthly_zone_revenue")
-    arrived = surviving_trips(arrived_trips(spark, sf_dir, files)).withColumn(
-        FACT_MONTH, F.trunc(F.to_date("pickup_datetime"), "MM")).checkpoint()
+    trips = delivered.filter(F.col("file_name").isin(*files)).drop("file_name")
     fact, mart = read_or_none(spark, fact_path), read_or_none(spark, mart_path)
-    merged = arrived
     if fact is not None:
-        merged = surviving_trips(restrict_to_partitions(fact, FACT_MONTH, arrived).unionByName(arrived)).checkpoint()
+        trips = restrict_to_partitions(fact, FACT_MONTH, trips).unionByName(trips)
+    # Stored once in columns: the mart needs few of them, and the fact's own files are replaced below.
+    merged = replace_table(surviving_trips(trips), Workspace(spark, "merged_trips").path(month))
     after = warehouse.monthly_revenue(merged).checkpoint()
     before = after.limit(0) if mart is None else restrict_to_partitions(mart, "revenue_month", after)
     changes = restated(before, after, month).checkpoint()
@@ -98,8 +99,8 @@ def revenue_restatements(spark: SparkSession, sf_dir: str, months: Sequence[str]
     of the lasting tables; by default it is new.
     """
     ws = Workspace(spark, "revenue_restatements", root=target)
-    files = _monthly_files(spark, sf_dir)
+    files, delivered = _monthly_files(spark, sf_dir), delivered_trips(spark, sf_dir)
     for month in files if months is None else months:
-        load_month(ws, sf_dir, month, files.get(month, []))
+        load_month(ws, delivered, month, files.get(month, []))
     stored = read_or_none(spark, ws.path("restatements"))
     return stored.drop("load") if stored is not None else spark.createDataFrame([], RESTATEMENTS)

@@ -65,6 +65,13 @@ def test_a_load_that_stopped_before_the_mart_reports_once(spark, tmp_path, monke
     assert report(rows) == RESTATED and len(rows) == 2
 
 
+def test_a_load_compares_its_trips_once(spark, tmp_path, monkeypatch):
+    data, compared, survive = raw_tables(spark, tmp_path / "data", green=LATE), [], restatements.surviving_trips
+    monkeypatch.setattr(restatements, "surviving_trips", lambda trips: compared.append(trips) or survive(trips))
+    assert report(restatements.revenue_restatements(spark, data).collect()) == RESTATED
+    assert len(compared) == 2  # for the files of two months
+
+
 def test_missing_distances_have_a_value_of_their_own(spark):
     trips = spark.createDataFrame([(None,), (float("nan"),), (250.0,), (3.0,)], "trip_distance double").selectExpr(
         "*", "1 VendorID", "timestamp_ntz'2022-01-01 10:00:00' lpep_pickup_datetime", "1 PULocationID", "2 DOLocationID",
