@@ -13,6 +13,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farebox.session import join_path, setting
@@ -53,7 +54,9 @@ def append_bucketed(df: DataFrame, path: str, key: str, buckets: int | None = No
     """Add rows to the bucketed table at ``path``, which is created if absent.
 
     The number of buckets is fixed at creation, by default the session's number
-    of shuffle partitions.
+    of shuffle partitions.  In a partitioned table the rows of one bucket are
+    spread over tasks by partition, and those of a large partition over several,
+    so a task writes a bounded part of the rows however few buckets there are.
     """
     spark = df.sparkSession
     layout = bucket_layout(spark, path)
@@ -61,7 +64,12 @@ def append_bucketed(df: DataFrame, path: str, key: str, buckets: int | None = No
     if not layout:
         touch(spark, join_path(path, f"{MARK}_{count}_{key}"))
     with _in_catalog(spark, path, df.schema, key, count, partition_by) as name:
-        writer = df.repartition(count, key).write.format("parquet").mode("append").bucketBy(count, key).sortBy(key)
+        if partition_by:
+            bucket = F.pmod(F.hash(key), F.lit(count))
+            dealt = df.withColumn("__bucket", bucket).hint("rebalance", *map(F.col, partition_by), F.col("__bucket")).drop("__bucket")
+        else:
+            dealt = df.repartition(count, key)
+        writer = dealt.write.format("parquet").mode("append").bucketBy(count, key).sortBy(key)
         (writer.partitionBy(*partition_by) if partition_by else writer).saveAsTable(name)
 
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
+from farebox.session import setting
 from farebox.sinks.bucketed import append_bucketed, bucket_layout, read_bucketed
 
 
@@ -30,3 +33,13 @@ def test_an_empty_table_has_no_rows_yet(spark, tmp_path):
     assert read_bucketed(spark, path, partition_by=["part"]) is None
     append_bucketed(rows(spark, 0, 4), path, "key", partition_by=["part"])
     assert read_bucketed(spark, path, partition_by=["part"]).count() == 4
+
+
+def test_more_tasks_than_buckets_write_a_large_load(spark, tmp_path):
+    path = str(tmp_path / "large")
+    with setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k"):
+        append_bucketed(rows(spark, 0, 20_000), path, "key", buckets=2, partition_by=["part"])
+    files = [name for _, _, names in os.walk(path) for name in names if name.endswith(".parquet")]
+    assert len({name.split("-")[1] for name in files}) > 8
+    table = read_bucketed(spark, path, partition_by=["part"])
+    assert table.count() == table.select("key").distinct().count() == 20_000
