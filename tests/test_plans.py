@@ -164,3 +164,17 @@ def test_an_insert_only_merge_does_not_shuffle_its_target(spark, small_dir, tmp_
     target_side = text[text.index("SortMergeJoin"):].split("\n   +- ", 1)[1]
     assert "Bucketed: true" in target_side and "Exchange" not in target_side and "PartitionFilters: [pickup_month" in target_side
     assert "hashpartitioning(unique_row_id" in text and ", 3)" in text
+
+
+def test_a_large_load_is_written_by_more_tasks_than_buckets(spark, small_dir, tmp_path):
+    import os
+
+    from farebox.plans import loads
+    from farebox.session import setting
+
+    path = str(tmp_path / "target")
+    with (setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+          setting(spark, "spark.sql.shuffle.partitions", "40")):
+        loads.monthly_insert_only_load(spark, small_dir, target=path)
+    files = [name for _, _, names in os.walk(path) for name in names if name.endswith(".parquet")]
+    assert len({name.split("-")[1] for name in files}) > loads.TARGET_BUCKETS
