@@ -34,6 +34,7 @@ from farebox.session import ship_package
 NO_MERGE = 1 << 30
 SHORT_WORD = 48  # parts; above this a scan per merge costs more than a heap
 CACHED_WORDS = 200_000
+BATCH_BYTES = 1 << 20  # of text encoded at once; its words take many times that
 
 # Below U+0300, letters, digits and lower case are the same in every Unicode
 # version, so texts within it can be split here.  Other texts, and those with
@@ -227,7 +228,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, text_col: str = "text",
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = WordBpe(shared.value)
         for batch in batches:
-            for part in bounded_batches(batch, 0):
+            for part in bounded_batches(batch, 0, BATCH_BYTES):
                 ids = bpe.encode_all(part.column(0).to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[1:], pa.array([np.array(i, "<u4").tobytes() for i in ids], pa.binary()),

@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -52,3 +53,13 @@ def test_every_row_is_encoded(spark, vocabulary, both):
     assert rows[2].decoded == "hello</w> world</w>" and rows[0].decoded == "" and rows[0].place == "somewhere"
     assert np.frombuffer(rows[4].token_ids, "<u4").tolist() == both[0].encode(prose(1, 50))
     assert encode_texts(docs.limit(0), vocabulary).count() == 0
+
+
+def test_a_task_encodes_a_large_batch_in_small_parts(spark, vocabulary, both, monkeypatch):
+    docs = documents(spark, [""]).select("text")
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda self, task, schema: task)
+    text = "Hello world " * 50_000
+    parts = list(encode_texts(docs, vocabulary)(iter([pa.RecordBatch.from_pydict({"encoded text": [text] * 3})])))
+    assert [part.num_rows for part in parts] == [1, 1, 1]
+    ids = [np.frombuffer(part.column(0)[0].as_py(), "<u4").tolist() for part in parts]
+    assert ids == [both[0].encode(text)] * 3

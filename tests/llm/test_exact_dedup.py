@@ -57,3 +57,10 @@ def test_copies_of_one_text_are_dealt_to_several_tasks(spark):
         dealt = join_spread(rows, entries, ["digest"], "place", smallest=COPIES_PER_PART)
         sizes = [r[1] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 20_000 and max(sizes) < 15_000
+
+
+def test_all_state_stores_share_a_bounded_memory(spark, monkeypatch):
+    sessions, new = [], type(spark).newSession
+    monkeypatch.setattr(type(spark), "newSession", lambda self: sessions.append(new(self)) or sessions[-1])
+    assert duplicate_groups(documents(spark, ["a", "b", "a"])).count() == 3
+    assert [s.conf.get("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage", "false") for s in sessions] == ["true"]
