@@ -3,6 +3,8 @@ are pruned, and duplicate removal limits rows before the shuffle."""
 
 from __future__ import annotations
 
+import pytest
+
 from farebox.plans import trip_questions, warehouse
 
 
@@ -178,3 +180,27 @@ def test_a_large_load_is_written_by_more_tasks_than_buckets(spark, small_dir, tm
         loads.monthly_insert_only_load(spark, small_dir, target=path)
     files = [name for _, _, names in os.walk(path) for name in names if name.endswith(".parquet")]
     assert len({name.split("-")[1] for name in files}) > loads.TARGET_BUCKETS
+
+
+@pytest.mark.parametrize("load", ["load_files", "cloud_load_files"])
+def test_ranking_tasks_grow_in_number_with_the_load(spark, small_dir, tmp_path, monkeypatch, load):
+    from pyspark.sql import functions as F
+
+    from farebox.plans import loads
+    from farebox.session import setting
+    from farebox.sources.files import read_table
+
+    needed = 9
+    files = loads.service_files(spark, small_dir, "yellow")[:2]
+    rows = read_table(spark, small_dir, "yellow_trips").filter(F.col("file_name").isin(files)).count()
+    monkeypatch.setattr(loads, "TASK_ROWS", rows / needed)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", load)
+    with (setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+          setting(spark, "spark.sql.shuffle.partitions", "2")):
+        getattr(loads, load)(spark, small_dir, str(tmp_path / "target"), "yellow", files)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = {s for j in tracker.getJobIdsForGroup(load) for s in tracker.getJobInfo(j).stageIds}
+    tasks = [info.numTasks for s in stages if (info := tracker.getStageInfo(s))]
+    assert tasks.count(needed) >= 2, tasks  # they rank the trips, then write them
