@@ -54,20 +54,28 @@ def delivered_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
         FACT_MONTH, F.trunc(F.to_date("pickup_datetime"), "MM"))
 
 
-def load_month(ws: Workspace, delivered: DataFrame, month: str, files: Sequence[str]) -> None:
+def picked_up_months(delivered: DataFrame, files: Sequence[str]) -> DataFrame:
+    """Pickup months of the trips in each of ``files``, from one pass over ``delivered_trips``."""
+    return delivered.filter(F.col("file_name").isin(*files)).select("file_name", FACT_MONTH).distinct().checkpoint()
+
+
+def load_month(ws: Workspace, delivered: DataFrame, picked_up: DataFrame, month: str, files: Sequence[str]) -> None:
     """Load one month's files of ``delivered_trips`` into the fact, bring the mart up
     to date and record the restatements.
 
+    ``picked_up`` has the ``picked_up_months`` of these files, and maybe of others.
+
     Loading a month again changes nothing.  The report of a load is written before
     the mart, so a load that stopped in between finds the same changes again and
     replaces its own report.
     """
     spark = ws.spark
     fact_path, mart_path = ws.path("fct_trips"), ws.path("fct_monthly_zone_revenue")
-    trips = delivered.filter(F.col("file_name").isin(*files)).drop("file_name")
+    loaded = F.col("file_name").isin(*files)
+    trips = delivered.filter(loaded).drop("file_name")
     fact, mart = read_or_none(spark, fact_path), read_or_none(spark, mart_path)
     if fact is not None:
-        trips = restrict_to_partitions(fact, FACT_MONTH, trips).unionByName(trips)
+        trips = restrict_to_partitions(fact, FACT_MONTH, picked_up.filter(loaded)).unionByName(trips)
     # Stored once in columns: the mart needs few of them, and the fact's own files are replaced below.
     merged = replace_table(surviving_trips(trips), Workspace(spark, "merged_trips").path(month))
     after = warehouse.monthly_revenue(merged).checkpoint()
@@ -100,7 +108,9 @@ def revenue_restatements(spark: SparkSession, sf_dir: str, months: Sequence[str]
     """
     ws = Workspace(spark, "revenue_restatements", root=target)
     files, delivered = _monthly_files(spark, sf_dir), delivered_trips(spark, sf_dir)
-    for month in files if months is None else months:
-        load_month(ws, delivered, month, files.get(month, []))
+    months = list(files) if months is None else months
+    picked_up = picked_up_months(delivered, [name for month in months for name in files.get(month, [])])
+    for month in months:
+        load_month(ws, delivered, picked_up, month, files.get(month, []))
     stored = read_or_none(spark, ws.path("restatements"))
     return stored.drop("load") if stored is not None else spark.createDataFrame([], RESTATEMENTS)

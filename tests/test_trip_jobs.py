@@ -72,6 +72,25 @@ def test_a_load_compares_its_trips_once(spark, tmp_path, monkeypatch):
     assert len(compared) == 2  # for the files of two months
 
 
+def test_loads_find_the_stored_months_without_reading_the_files_again(spark, tmp_path, monkeypatch):
+    data, months, restrict = raw_tables(spark, tmp_path / "data", green=LATE), [], restatements.restrict_to_partitions
+    monkeypatch.setattr(restatements, "restrict_to_partitions",
+                        lambda table, part, values: months.append((part, values)) or restrict(table, part, values))
+    assert report(restatements.revenue_restatements(spark, data).collect()) == RESTATED
+    touched = [values for part, values in months if part == restatements.FACT_MONTH]
+    assert [{str(r.pickup_month) for r in values.collect()} for values in touched] == [{"2022-01-01", "2022-02-01"}]
+    assert not any(values.inputFiles() for values in touched)
+
+
+def test_loads_keep_repeated_trips_once_and_trips_without_a_pickup_time(spark, tmp_path):
+    lacking = {"lpep_pickup_datetime": None, "total_amount": 2.0}
+    data = raw_tables(spark, tmp_path / "data", green=[*LATE, *LATE, ("2022-01", LATE[0][1], None, lacking)])
+    target = str(tmp_path / "target")
+    assert report(restatements.revenue_restatements(spark, data, target=target).collect()) == RESTATED
+    fact = spark.read.parquet(f"{target}/fct_trips")
+    assert fact.count() == 5 and fact.filter("pickup_datetime IS NULL").count() == 1
+
+
 def test_missing_distances_have_a_value_of_their_own(spark):
     trips = spark.createDataFrame([(None,), (float("nan"),), (250.0,), (3.0,)], "trip_distance double").selectExpr(
         "*", "1 VendorID", "timestamp_ntz'2022-01-01 10:00:00' lpep_pickup_datetime", "1 PULocationID", "2 DOLocationID",
