Shuffle only staged columns when the trip fact is built

Symptom: trips_in_month shuffled about ten times the size of the trip files it read.
Evidence: over 0.06 GB of trips it wrote 642 MB of shuffle data. Both large shuffles, for removing duplicates and for storing by month, carried the hashed trip id and the payment label; the second also carried borough and zone names.
Fix: these columns follow from others, so they are now added after the shuffles. Tasks that widen the rows get fewer of them, so that they need no more memory.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 718 -> 643 s, shuffle 6.33 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.99 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 503 -> 403 MB; at 6 GB of input CPU 3434 -> 2910 s, shuffle 37.76 -> 18.90 GB, spill 11.12 -> 0.00 GB, read 5.88 -> 5.90 GB, longest task 33 -> 21 s, peak JVM execution memory of a task 906 -> 738 MB; with hot keys, at 1 GB of input CPU 632 -> 649 s, shuffle 6.25 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 503 -> 403 MB.

@@ -11,11 +11,12 @@ The models are lazy functions of DataFrames.  The jobs write the fact once
 (partitioned by pickup month) and build the mart from the stored fact.  The
 shuffles are the deduplication on the trip key, the layout of the stored fact by
 month, and the final aggregate, which combines hot zones inside each task first.
+The first two move only staged columns; ids, labels and zone names come after.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.casts import safe_cast, to_money
@@ -31,8 +32,9 @@ from farebox.operators.loads import (
     add_new_columns, newer_than_target, restrict_to_partitions, upsert_rows,
 )
 from farebox.plans.common import Workspace, record_checks
+from farebox.session import smaller_tasks
 from farebox.sinks.tables import (
-    check_contract, clustered_by_time, overwrite_partitions, read_or_none, replace_table,
+    brought_together, check_contract, clustered_by_time, overwrite_partitions, read_or_none, replace_table,
 )
 from farebox.sources.files import read_table
 from farebox.sources.schemas import struct
@@ -158,19 +160,34 @@ def key_trips(unioned: DataFrame) -> DataFrame:
                   map_codes("payment_type", PAYMENT_DESCRIPTIONS, default="Unknown"))
 
 
-def clean_trips(unioned: DataFrame) -> DataFrame:
-    """Key, label and deduplicate unioned trips.
+def clean_trips(unioned: DataFrame, by_month: bool = False) -> DataFrame:
+    """Deduplicate, key and label unioned trips.
 
     One row per (vendor, pickup time, pickup zone, service): the earliest
     drop-off survives, NULL last; remaining columns break ties so the
-    survivor is deterministic.
+    survivor is deterministic.  With ``by_month`` the trips of a pickup month
+    are brought together.
+
+    The id and the description follow from other columns, so they are added
+    after the shuffles instead of being moved by them.
     """
     extra = [c for c in unioned.columns if c not in CLEAN_COLUMNS]
+    derived = ["trip_id", "payment_type_description"]
     tie_breakers = [c for c in CLEAN_COLUMNS + extra
-                    if c not in TRIP_KEY + ["trip_id", "dropoff_datetime"]]
+                    if c not in TRIP_KEY + derived + ["dropoff_datetime"]]
     order = [F.col("dropoff_datetime").asc_nulls_last()] + \
             [F.col(c).asc_nulls_last() for c in tie_breakers]
-    return dedup_first(key_trips(unioned), TRIP_KEY, order).select(*CLEAN_COLUMNS, *extra)
+    # A missing payment type counts as 0 when trips are compared, too.
+    paid = unioned.withColumn("payment_type", F.coalesce(F.col("payment_type"), F.lit(0)))
+    trips = dedup_first(paid, TRIP_KEY, order)
+    if by_month:
+        trips = brought_together(trips.withColumn("pickup_month", pickup_month()), "pickup_month")
+    return key_trips(trips).select(*CLEAN_COLUMNS, *extra)
+
+
+def pickup_month() -> Column:
+    """First day of the month of the pickup, by which the stored fact is partitioned."""
+    return F.trunc(F.to_date("pickup_datetime"), "MM")
 
 
 def zone_dimension(zones: DataFrame) -> DataFrame:
@@ -324,30 +341,37 @@ def vendor_dimension_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stored
 
 
-def fact_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The trip fact as a lazy plan (not written)."""
-    return build_fact(clean_trips(_unioned(spark, sf_dir)), _zones(spark, sf_dir))
+def fact_rows(spark: SparkSession, sf_dir: str, by_month: bool = False) -> DataFrame:
+    """The trip fact as a lazy plan (not written).
+
+    With ``by_month`` the trips of a pickup month are brought together before
+    zone names and other derived columns widen them, ready for ``write_fact``.
+    """
+    return build_fact(clean_trips(_unioned(spark, sf_dir), by_month), _zones(spark, sf_dir))
 
 
-def write_fact(ws: Workspace, fact: DataFrame) -> DataFrame:
+def write_fact(ws: Workspace, fact: DataFrame, by_month: bool = False) -> DataFrame:
     """Enforce the fact's column contract, write it partitioned by pickup
     month, and return the stored table.
 
     Each month gets few files, busy months are split over tasks, and row groups
-    are ordered by pickup time so time filters skip them.
+    are ordered by pickup time so time filters skip them.  Set ``by_month`` for
+    rows that are already brought together by pickup month.
     """
     check_contract(fact, FACT_SCHEMA)
     path = ws.path("fct_trips")
-    clustered_by_time(fact.withColumn("pickup_month", F.trunc(F.to_date("pickup_datetime"), "MM")),
-                      "pickup_month", "pickup_datetime") \
-        .write.mode("overwrite").partitionBy("pickup_month").parquet(path)
+    rows = clustered_by_time(fact.withColumn("pickup_month", pickup_month()), "pickup_month", "pickup_datetime",
+                             together=by_month)
+    # The id, the label and the names more than double the width of rows that were shuffled without them.
+    with smaller_tasks(ws.spark, 3 if by_month else 1):
+        rows.write.mode("overwrite").partitionBy("pickup_month").parquet(path)
     return ws.spark.read.parquet(path).select(*FACT_SCHEMA.fieldNames())
 
 
 def trip_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build, contract-check, write and test the 27-column trip fact."""
     ws = Workspace(spark, "trip_fact")
-    stored = write_fact(ws, fact_rows(spark, sf_dir))
+    stored = write_fact(ws, fact_rows(spark, sf_dir, by_month=True), by_month=True)
     record_checks(ws, "fct_trips", stored, fact_checks(_zones(spark, sf_dir)))
     return stored
 
@@ -355,13 +379,13 @@ def trip_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
 def fact_quality_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Report of the fact's declared tests (relationships to the zone dimension)."""
     ws = Workspace(spark, "fact_quality_checks")
-    stored = write_fact(ws, fact_rows(spark, sf_dir))
+    stored = write_fact(ws, fact_rows(spark, sf_dir, by_month=True), by_month=True)
     return q.run_checks(stored, fact_checks(_zones(spark, sf_dir)))
 
 
 def _build_mart(spark: SparkSession, sf_dir: str, ws: Workspace) -> DataFrame:
     """Stage, union, clean and write the fact, then write the monthly mart."""
-    fact = write_fact(ws, fact_rows(spark, sf_dir))
+    fact = write_fact(ws, fact_rows(spark, sf_dir, by_month=True), by_month=True)
     mart = monthly_revenue(fact)
     return replace_table(mart, ws.path("fct_monthly_zone_revenue"))
 

@@ -126,6 +126,18 @@ def setting(spark: SparkSession, key: str, value: str):
         spark.conf.set(key, before)
 
 
+def smaller_tasks(spark: SparkSession, parts: int):
+    """Let adaptive execution give each task a ``parts``-th of the usual shuffled
+    bytes, for rows that become that much wider after their shuffle.
+
+    A task then holds about as many rows, and as much memory, as if the wide rows
+    had been shuffled.
+    """
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    usual = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(key))
+    return setting(spark, key, f"{usual // parts}b")
+
+
 def shuffle_files_removed(spark: SparkSession):
     """Remove the shuffle files of each action in the block as soon as it ends.
 

@@ -68,15 +68,22 @@ def append_table(df: DataFrame, path: str, partition_by: Sequence[str] | None =
     writer.parquet(path)
 
 
-def clustered_by_time(df: DataFrame, partition_col: str, order_col: str) -> DataFrame:
+def brought_together(df: DataFrame, partition_col: str) -> DataFrame:
+    """Bring the rows of one value of ``partition_col`` together; adaptive
+    execution splits busy values over several tasks and merges small ones."""
+    return df.hint("rebalance", F.col(partition_col))
+
+
+def clustered_by_time(df: DataFrame, partition_col: str, order_col: str, together: bool = False) -> DataFrame:
     """Lay rows out for a write partitioned by ``partition_col``.
 
-    Rows of one partition value are brought together, so each value gets few
-    files; adaptive execution splits busy values over several tasks and merges
-    small ones.  Rows are sorted by ``order_col``, so filters on it skip row
-    groups.
+    Rows of one partition value are ``brought_together``, so each value gets few
+    files.  Rows are sorted by ``order_col``, so filters on it skip row groups.
+    Set ``together`` when the rows were brought together before, for instance
+    ahead of lookups that widen them.
     """
-    return df.hint("rebalance", F.col(partition_col)).sortWithinPartitions(partition_col, order_col)
+    dealt = df if together else brought_together(df, partition_col)
+    return dealt.sortWithinPartitions(partition_col, order_col)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:

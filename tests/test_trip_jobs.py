@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from farebox.plans import duration_model, restatements, sql_functions, trip_accounts, trip_questions
+from farebox.plans import duration_model, restatements, sql_functions, trip_accounts, trip_questions, warehouse
 from farebox.sources.schemas import RAW_SCHEMAS, TIME_COLUMNS
 
 
@@ -91,6 +91,25 @@ def test_loads_keep_repeated_trips_once_and_trips_without_a_pickup_time(spark, t
     assert fact.count() == 5 and fact.filter("pickup_datetime IS NULL").count() == 1
 
 
+def test_the_stored_fact_shuffles_no_derived_columns(spark, small_dir):
+    rows = warehouse.fact_rows(spark, small_dir, by_month=True)
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("AS trip_id") < plan.index("RebalancePartitions") < plan.index("Window ")
+    below = plan[plan.index("RebalancePartitions"):plan.index("Window ")]
+    assert not any(name in below for name in ("trip_id", "pickup_zone", "payment_type_description"))
+    assert rows.schema == warehouse.fact_rows(spark, small_dir).schema
+
+
+def test_a_missing_payment_type_counts_as_zero_among_copies_of_a_trip(spark, tmp_path):
+    start, end = "2022-01-05 10:00:00", "2022-01-05 10:10:00"
+    data = raw_tables(spark, tmp_path, yellow=[
+        ("2022-01", start, end, {"payment_type": 1}), ("2022-01", start, end, {"payment_type": None}),
+        ("2022-01", start, None, {"VendorID": 2, "PULocationID": None}), ("2022-01", start, end, {"VendorID": 2, "PULocationID": None})])
+    rows = warehouse.trip_fact(spark, data).orderBy("vendor_id").collect()
+    assert [(r.vendor_id, r.payment_type, r.payment_type_description) for r in rows] == [(1, 0, "Unknown"), (2, 0, "Unknown")]
+    assert str(rows[1].dropoff_datetime) == end and len({r.trip_id for r in rows}) == 2
+
+
 def test_missing_distances_have_a_value_of_their_own(spark):
     trips = spark.createDataFrame([(None,), (float("nan"),), (250.0,), (3.0,)], "trip_distance double").selectExpr(
         "*", "1 VendorID", "timestamp_ntz'2022-01-01 10:00:00' lpep_pickup_datetime", "1 PULocationID", "2 DOLocationID",
