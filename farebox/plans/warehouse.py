@@ -369,10 +369,16 @@ def write_fact(ws: Workspace, fact: DataFrame, by_month: bool = False) -> DataFr
 
 
 def trip_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Build, contract-check, write and test the 27-column trip fact."""
+    """Build, contract-check, write and test the 27-column trip fact.
+
+    Rows are tested while they are written; only the uniqueness of the trip id
+    takes a scan of the stored fact.
+    """
     ws = Workspace(spark, "trip_fact")
-    stored = write_fact(ws, fact_rows(spark, sf_dir, by_month=True), by_month=True)
-    record_checks(ws, "fct_trips", stored, fact_checks(_zones(spark, sf_dir)))
+    checks = fact_checks(_zones(spark, sf_dir))
+    fact, seen = q.count_while_written(fact_rows(spark, sf_dir, by_month=True), checks)
+    stored = write_fact(ws, fact, by_month=True)
+    record_checks(ws, "fct_trips", stored, checks, seen=seen)
     return stored
 
 

@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from farebox.operators import quality
 from farebox.plans import duration_model, restatements, sql_functions, trip_accounts, trip_questions, warehouse
 from farebox.sources.schemas import RAW_SCHEMAS, TIME_COLUMNS
 
@@ -110,6 +111,19 @@ def test_a_missing_payment_type_counts_as_zero_among_copies_of_a_trip(spark, tmp
     assert str(rows[1].dropoff_datetime) == end and len({r.trip_id for r in rows}) == 2
 
 
+def test_the_fact_is_tested_while_it_is_written(spark, tmp_path, monkeypatch):
+    start, end = "2022-01-05 10:00:00", "2022-01-05 10:10:00"
+    data = raw_tables(spark, tmp_path, yellow=[
+        ("2022-01", start, end, {"PULocationID": 999}), ("2022-01", start, end, {"DOLocationID": None, "total_amount": 3.0})])
+    reports, record = [], warehouse.record_checks
+    monkeypatch.setattr(warehouse, "record_checks", lambda ws, name, table, checks, **more: reports.append(
+        (record(ws, name, table, checks, **more).collect(), quality.run_checks(table, checks).collect(), more["seen"].get)))
+    warehouse.trip_fact(spark, data)
+    (written, scanned, counted), = reports
+    assert sorted(written) == sorted(scanned) and sum(r.failures for r in written) == 2
+    assert len(counted) == len(written) - 1  # all but uniqueness
+
+
 def test_missing_distances_have_a_value_of_their_own(spark):
     trips = spark.createDataFrame([(None,), (float("nan"),), (250.0,), (3.0,)], "trip_distance double").selectExpr(
         "*", "1 VendorID", "timestamp_ntz'2022-01-01 10:00:00' lpep_pickup_datetime", "1 PULocationID", "2 DOLocationID",
